@@ -100,5 +100,5 @@ def frequent_infraction_sets(inspections: DataFrame, one_in: int = ONE_BASKET_IN
         F.array_join(F.sort_array("items"), ",").alias("codes"),
         F.array_size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
     )

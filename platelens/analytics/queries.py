@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.analytics import infractions, scores, sketches, visits
-from platelens.operators.queries import clean_feed, inspection_visits, premise_scores
+from platelens.datasets import clean_feed, feed_visits, premise_scores
 from platelens.operators.scoring import score_venues
 from platelens.session import work_folder
 from platelens.settings import REPORT_TIME
@@ -18,29 +18,29 @@ AUDIT_DRAW = "2025-08"
 
 def closure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period that a premise stayed closed, and the visit that let it reopen."""
-    return visits.closure_spells(inspection_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.closure_spells(feed_visits(spark, data_dir), REPORT_TIME.date())
 
 
 def followup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which result follows each kind of visit, and after how many days."""
-    return visits.followup_outcomes(inspection_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.followup_outcomes(feed_visits(spark, data_dir), REPORT_TIME.date())
 
 
 def approx_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the long waits for the next inspection, by year and result."""
-    return visits.visit_gap_quantiles(inspection_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.visit_gap_quantiles(feed_visits(spark, data_dir), REPORT_TIME.date())
 
 
 def overdue_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of premises that are past due for a visit, most urgent first."""
     return visits.overdue_premises(
-        inspection_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME.date()
+        feed_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME.date()
     )
 
 
 def result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, premises and failure rates by month, by year and overall."""
-    return visits.result_rollup(inspection_visits(spark, data_dir))
+    return visits.result_rollup(feed_visits(spark, data_dir))
 
 
 def repeat_infractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def frequent_infraction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores by visit beside scores by row, showing whom repeated rows and resends penalise."""
     return scores.visit_scores(
-        inspection_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME
+        feed_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME
     )
 
 

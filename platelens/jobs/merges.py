@@ -22,7 +22,7 @@ def merge_reload(inspections: DataFrame, table: KeyedTable, quarantine: KeyedTab
 
 
 def venues_as_of(inspections: DataFrame, as_of: datetime, years: int) -> DataFrame:
-    """The venues that a build at ``as_of`` would have published, from the rows delivered by then."""
+    """The venues that a build at ``as_of`` would publish, from the rows delivered by then."""
     seen = cleaning.drop_unnamed(inspections).where(F.col("delivered_at") <= instant_literal(as_of))
     venues = scoring.score_venues(cleaning.trailing_years(seen, years, as_of), as_of)
     return venues.select(*scoring.VENUE_COLUMNS)

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platelens.datasets import clean_feed, named_feed, raw_feed
 from platelens.jobs import daily, exports, merges, per_source, release
 from platelens.operators import cleaning, days, scoring
-from platelens.operators.queries import WINDOW_YEARS, clean_feed, named_feed, raw_feed
 from platelens.plans.staging import materialize
 from platelens.session import work_folder
-from platelens.settings import QUARANTINE, REPORT_TIME, BuildSettings
+from platelens.settings import QUARANTINE, REPORT_TIME, WINDOW_YEARS, BuildSettings
 from platelens.sinks import metadata
 from platelens.sinks.csv_files import read_inspections
 from platelens.sinks.geojson_files import read_features

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platelens.datasets import feed_page_rows, feed_places
 from platelens.lookup import clicks, history, places, search, suggestions, typeahead
-from platelens.operators.queries import raw_feed
 from platelens.session import work_folder
 from platelens.sources.published import published_records
 from platelens.sources.tables import read_table
@@ -11,16 +11,6 @@ from platelens.sources.tables import read_table
 EXAMPLE_SEARCH = "ÄR"
 
 
-def feed_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the main feed that the lookup can show."""
-    return places.page_rows(raw_feed(spark, data_dir))
-
-
-def feed_places(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The places of the main feed, with the given fields of their latest rows."""
-    return places.latest_by_place(feed_page_rows(spark, data_dir), fields)
-
-
 def _requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.requested_keys(read_table(spark, data_dir, "history_requests"))
 

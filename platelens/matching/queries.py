@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.lookup.queries import feed_page_rows
+from platelens.datasets import clean_feed, feed_page_rows, premise_scores
 from platelens.matching import entities, identities, near_duplicates
-from platelens.operators.queries import clean_feed, premise_scores
 from platelens.settings import REPORT_TIME
 
 

@@ -4,13 +4,18 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.models import failed_visits, field_maps, same_business, severity, topics
-from platelens.models import weekly_visits
+from platelens.datasets import clean_feed, feed_visits, parsed_feed_files, raw_feed
+from platelens.models import (
+    failed_visits,
+    field_maps,
+    same_business,
+    severity,
+    topics,
+    weekly_visits,
+)
 from platelens.operators.fields import conform_feed
-from platelens.operators.queries import clean_feed, inspection_visits, raw_feed
 from platelens.settings import REPORT_TIME
 from platelens.sources.landed import judge_files
-from platelens.sources.queries import parsed_feed_files
 
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 HOLD_OUT_PREMISES_FROM = datetime(2024, 9, 1, tzinfo=timezone.utc)
@@ -19,7 +24,7 @@ FIRST_FORECAST_WEEK = date(2025, 5, 5)
 
 def predict_failed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each premise's chance of failing its first visit of 2025, and whether it did."""
-    visits = inspection_visits(spark, data_dir)
+    visits = feed_visits(spark, data_dir)
     return failed_visits.predict_failed_visits(visits, TRAIN_BEFORE.date(), REPORT_TIME.date())
 
 
@@ -35,7 +40,7 @@ def match_premises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_weekly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve weeks of forecast visits by result, beside what really happened."""
-    visits = inspection_visits(spark, data_dir)
+    visits = feed_visits(spark, data_dir)
     return weekly_visits.forecast_weekly_visits(visits, FIRST_FORECAST_WEEK)
 
 

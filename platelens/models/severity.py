@@ -37,7 +37,8 @@ def predict_severity(conformed: DataFrame, train_before: datetime) -> DataFrame:
         return others.select("src_seq", "label", F.lit(SEVERITIES[lowest or 0]).alias("predicted"))
     learner = LogisticRegression(labelCol="rank", weightCol="count", regParam=0.01, maxIter=15)
     predicted = F.get(F.lit(SEVERITIES), F.col("prediction").cast("int")).alias("predicted")
-    return learner.fit(examples).transform(_with_terms(others)).select("src_seq", "label", predicted)
+    model = learner.fit(examples)
+    return model.transform(_with_terms(others)).select("src_seq", "label", predicted)
 
 
 def _with_terms(findings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _HARMONICS = (1, 2)
 
 
 def forecast_weekly_visits(visits: DataFrame, first_week: date, weeks: int = 12) -> DataFrame:
-    """Forecast ``weeks`` weeks from the day ``first_week``, beside the actual counts and a baseline.
+    """Forecast ``weeks`` weeks from the day ``first_week``, with actual counts and a baseline.
 
     The baseline is the mean of the last year. The model learns, from up to three years before
     ``first_week``, by what share each result runs above or below its year's mean in each season,

@@ -4,40 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platelens.datasets import clean_feed, named_feed, raw_feed, typed_feed
 from platelens.operators import cleaning, days, scoring, visits
-from platelens.operators.fields import conform_feed
-from platelens.settings import REPORT_TIME, BuildSettings
+from platelens.settings import REPORT_TIME, WINDOW_YEARS, BuildSettings
 from platelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-WINDOW_YEARS = 2
-
-
-def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main feed as it was delivered."""
-    return read_table(spark, data_dir, "inspection_feed")
-
-
-def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main feed parsed, with the rows that have a bad date still in it."""
-    return cleaning.type_fields(conform_feed(raw_feed(spark, data_dir)))
-
-
-def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean inspections of the main feed."""
-    return cleaning.clean_inspections(raw_feed(spark, data_dir))
-
-
-def named_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean inspections that can be published, having both a name and an address."""
-    return cleaning.drop_unnamed(clean_feed(spark, data_dir))
-
-
-def premise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters, score and bucket of each premise in the main feed."""
-    return scoring.score_premises(clean_feed(spark, data_dir), REPORT_TIME)
-
 
 def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows with premise ids and canonical results; logs how many had a bad date."""

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platelens.datasets import clean_feed, named_feed, parsed_feed_files, raw_feed, typed_feed
 from platelens.operators.fields import conform_feed
-from platelens.operators.queries import clean_feed, named_feed, raw_feed, typed_feed
 from platelens.quality import deliveries, premises, rows, venue_rules
 from platelens.session import work_folder
 from platelens.settings import REPORT_TIME
 from platelens.sinks.tables import KeyedTable
-from platelens.sources.queries import parsed_feed_files
 from platelens.sources.tables import FEED_TEXT_COLUMNS, read_table
 
 

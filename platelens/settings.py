@@ -4,8 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-# The moment that the named queries report on. Jobs and operators take theirs as an argument.
+# The moment that the named queries report on, and the window of those that have one.
+# Jobs and operators take both as arguments.
 REPORT_TIME = datetime(2025, 8, 29, 12, tzinfo=timezone.utc)
+WINDOW_YEARS = 2
 
 FAIL = "fail"
 QUARANTINE = "quarantine"

@@ -2,22 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platelens.datasets import parsed_feed_files
 from platelens.operators.cleaning import drop_unnamed
 from platelens.sources import landed, published
 from platelens.sources.feed import CSV, GEOJSON
 from platelens.sources.tables import read_table
 
 
-def parsed_feed_files(
-    spark: SparkSession, data_dir: str, feed_format: str | None = None
-) -> DataFrame:
-    """The landed files, parsed under their sources' settings; optionally one format only."""
-    sources = read_table(spark, data_dir, "feed_sources")
-    if feed_format:
-        sources = landed.sources_in_format(sources, feed_format)
-    return landed.parse_files(read_table(spark, data_dir, "feed_files"), sources)
-
-
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable CSV file under its header, with missing values as null."""
     return landed.file_cells(parsed_feed_files(spark, data_dir, CSV))

@@ -29,7 +29,8 @@ def nearest_safe_venues(venues: DataFrame, k: int = 3, within_m: int = 500) -> D
     position = to_space(F.col("lat"), F.col("lon")).alias("position")
     to_avoid = venues.where(F.col("bucket") == AVOID)
     safe = top_per_key(venues.where(F.col("bucket") == SAFE), _POINT, ["premise_id"], k, "_rank")
-    safe = materialize(safe.select(F.struct("premise_id", "score", *_POINT).alias("safe"), position))
+    offer = F.struct("premise_id", "score", *_POINT).alias("safe")
+    safe = materialize(safe.select(offer, position))
 
     # A cube's diagonal, plus what rounding to whole metres can bring level with it.
     radii = {side: math.ceil(side * math.sqrt(3)) + 1 for side in _COUNTED_SIDES}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.operators.queries import clean_feed
+from platelens.datasets import clean_feed
 from platelens.operators.scoring import score_venues
 from platelens.settings import REPORT_TIME
 from platelens.spatial import grids, hotspots, nearest, zones

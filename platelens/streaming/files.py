@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from platelens.jobs.per_source import clean_records
 from platelens.operators.cleaning import canonical_inspections
@@ -15,35 +16,41 @@ INSPECTIONS = "inspections"
 QUARANTINE = "quarantine"
 FILE_LOG = "file_log"
 
-
-def _clean_rows(judged: DataFrame) -> DataFrame:
-    return canonical_inspections(clean_records(judged), "source_id", "file_id", "record_no")
-
-
-# What each table gets from an increment of judged files. A file is logged once it is ingested.
-_TABLES = {
-    INSPECTIONS: _clean_rows,
-    QUARANTINE: landed.rejected_files,
-    FILE_LOG: landed.file_report,
+_SCHEMAS = {
+    INSPECTIONS: (
+        "source_id bigint, file_id bigint, record_no bigint, premise_id string, name string, "
+        "address string, inspection_date timestamp, result string, violation string, "
+        "action string, severity string, code string, critical_cnt bigint, noncritical_cnt bigint"
+    ),
+    QUARANTINE: (
+        "file_id bigint, source_id bigint, file_name string, status string, reason string, "
+        "file_text string"
+    ),
+    FILE_LOG: (
+        "file_id bigint, source_id bigint, status string, missing_fields string, records bigint"
+    ),
 }
 
 
 def stream_feed_files(files: DataFrame, sources: DataFrame, output: StreamOutput) -> StreamingQuery:
-    """Append the clean rows of accepted files, quarantine the others whole, and log them all.
+    """Append the clean rows of accepted files, quarantine the others whole, and then log them all.
 
     Each table commits an increment once, so a stop between two of them doubles nothing.
     """
-    judged = landed.judge_files(landed.parse_files(files, sources))
-    for name, rows_for in _TABLES.items():
-        AppendTable(files.sparkSession, output.path(name)).create(rows_for(judged).schema)
+    for table, schema in _SCHEMAS.items():
+        AppendTable(files.sparkSession, output.path(table)).create(StructType.fromDDL(schema))
+
+    def ingest(arrived: DataFrame, increment: str) -> None:
+        def append(table: str, rows: DataFrame) -> None:
+            AppendTable(arrived.sparkSession, output.path(table)).append(rows, increment)
 
-    def ingest(judged_files: DataFrame, increment: str) -> None:
-        with cached(judged_files):
-            for name, rows_for in _TABLES.items():
-                table = AppendTable(judged_files.sparkSession, output.path(name))
-                table.append(rows_for(judged_files), increment)
+        with cached(landed.judge_files(landed.parse_files(arrived, sources))) as judged:
+            origin = ("source_id", "file_id", "record_no")
+            append(INSPECTIONS, canonical_inspections(clean_records(judged), *origin))
+            append(QUARANTINE, landed.rejected_files(judged))
+            append(FILE_LOG, landed.file_report(judged))
 
-    return output.start(judged, ingest)
+    return output.start(files, ingest)
 
 
 def ingestion_summary(spark: SparkSession, output: StreamOutput) -> DataFrame:
