@@ -8,6 +8,8 @@ however long a cell is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
+
 # Cell values that publishers use for "no value".
 MISSING_MARKS = (
     "",
@@ -42,11 +44,13 @@ _QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
 _SOUND_FILE = rf"\A{_BYTE_ORDER_MARK}?+{_SOUND_CELL}(?:(?:,|\r?\n){_SOUND_CELL})*+\z"
 
 
+@reusable
 def csv_records(text: Column | str) -> Column:
     """The text of each record of a file, header first. Empty lines are not records."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
+@reusable
 def csv_cells(record: Column | str) -> Column:
     """The cells of one record, unquoted and untrimmed.
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
 from platelens.settings import as_utc
 
 DAY_SECONDS = 86_400
@@ -23,6 +24,7 @@ _YEAR_FIRST = rf"\A({_YEAR})/(\d\d?)/(\d\d?)\z"
 _LONGEST_WINDOW_YEARS = 1000
 
 
+@reusable
 def to_instant(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """Parse ``M/d/yyyy``, ``yyyy/M/d`` or an ISO day with optional time and zone; else null.
 
@@ -49,6 +51,7 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+@reusable
 def utc_day(instant: Column | str) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(time_slot(instant, DAY_SECONDS).cast("int"))
@@ -69,6 +72,7 @@ def instant_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+@reusable
 def years_before(as_of: datetime, years: Column | int) -> Column:
     """Go back whole calendar years, keeping the time of day; 29 February may become the 28th."""
     as_of = as_utc(as_of)

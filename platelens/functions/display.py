@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
 from platelens.functions.text import non_empty, or_empty, text_or
 
 # Fixed texts that visitors see.
@@ -19,6 +20,7 @@ def shown_day(date_text: Column | str) -> Column:
     return F.substring(or_empty(date_text), 1, 10)
 
 
+@reusable
 def detail_line(
     code: Column | str, violation: Column | str, action: Column | str, severity: Column | str
 ) -> Column:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
 from platelens.functions.text import fold_text, strip
 
 SEPARATOR = "|"
@@ -18,6 +19,7 @@ _NULL_SPELLING = "nan"
 _ID_DIGITS = 16
 
 
+@reusable
 def premise_id(
     name: Column | str, address: Column | str, source_id: Column | str | None = None
 ) -> Column:
@@ -27,6 +29,7 @@ def premise_id(
     return hashed if source_id is None else F.coalesce(source_id, hashed)
 
 
+@reusable
 def place_key(name: Column | str, address: Column | str) -> Column:
     """The folded name and the folded address, joined by a bar."""
     return F.concat_ws(SEPARATOR, fold_text(name), fold_text(address))
@@ -34,4 +37,9 @@ def place_key(name: Column | str, address: Column | str) -> Column:
 
 def content_digest(texts: Sequence[Column | str]) -> Column:
     """A 32-byte stand-in for a row of text, far cheaper to shuffle; null differs from ``''``."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    # Each text that is not null comes with its position and length, so no two rows read alike.
+    parts = [
+        F.concat(F.lit(f"{position}:"), F.octet_length(text).cast("string"), F.lit(":"), text)
+        for position, text in enumerate(texts)
+    ]
+    return F.unhex(F.sha2(F.concat_ws("", *parts), 256))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
 from platelens.functions.text import or_empty
 
 PASS = "PASS"
@@ -30,6 +31,7 @@ def _by_first_word(text: Column | str, words: Sequence[tuple[str, str]], default
     return F.coalesce(*(F.when(lowered.contains(word), label) for word, label in words), default)
 
 
+@reusable
 def canonical_result(outcome: Column | str) -> Column:
     """PASS, CONDITIONAL PASS or CLOSED; any other outcome upper-cased, and ``''`` for null."""
     return _by_first_word(outcome, RESULT_WORDS, F.upper(or_empty(outcome)))
@@ -40,6 +42,7 @@ def is_known_outcome(outcome: Column | str) -> Column:
     return _by_first_word(outcome, RESULT_WORDS, F.lit(None)).isNotNull()
 
 
+@reusable
 def status_class(outcome: Column | str, conditional_first: bool = False) -> Column:
     """The badge of an outcome: ``ok``, ``warn``, ``bad`` or ``none``.
 

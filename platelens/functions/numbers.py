@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
+
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _SIZE_LIMIT = 1e15
 
 
+@reusable
 def to_number(text: Column | str) -> Column:
     """Parse decimal text below 1e15 in size. Anything else, such as ``NaN`` or ``1,5``, is null."""
     text = F.trim(text)
@@ -14,9 +17,11 @@ def to_number(text: Column | str) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(value) < _SIZE_LIMIT), value)
 
 
+@reusable
 def to_count(text: Column | str) -> Column:
     """Parse an infraction count: truncated toward zero, negatives kept, 0 if not a number."""
-    return F.coalesce(to_number(text).cast("long"), F.lit(0))
+    # Most counts are "0", which needs no parsing.
+    return F.zeroifnull(F.when(F.trim(text) != "0", to_number(text)).cast("long"))
 
 
 def total(value: Column | str) -> Column:

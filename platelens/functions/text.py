@@ -6,6 +6,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelens.functions.reuse import reusable
+
 # Unicode white space, whose last member is U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -15,9 +17,18 @@ _ACCENTS = "[\u0300-\u036f]"
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
+@reusable
 def strip(text: Column | str) -> Column:
     """Remove all kinds of white space from both ends; Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.trim(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_stripped = _starts_visibly(text) & _starts_visibly(last_byte)
+    return F.when(is_stripped, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A quick test that spares most texts the slow trimming of a whole set of characters."""
+    return text.between("!", "~")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -35,11 +46,14 @@ def text_or(text: Column | str, default: str) -> Column:
     return F.coalesce(non_empty(text), F.lit(default))
 
 
+@reusable
 def is_blank(text: Column | str) -> Column:
     """True for null, ``''`` and text made only of white space."""
-    return F.ltrim(or_empty(text), F.lit(WHITE_SPACE)) == ""
+    text = or_empty(text)
+    return ~_starts_visibly(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
+@reusable
 def fold_text(text: Column | str) -> Column:
     """Make text comparable regardless of case and accents: lower-case, NFKD, drop the accents.
 

@@ -1,9 +1,75 @@
 """Themes in the free text of infractions, for feeds that carry no codes."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-TOPICS = 10
+from platelens.functions.text import is_blank
+from platelens.models.words import words
+from platelens.operators.visits import VISIT_KEY, visit_rows
+from platelens.plans.joins import lookup_join
+from platelens.plans.staging import materialize, spread
 
+TOPICS = 16
+NO_TOPIC = 0
 
-def violation_topics(inspections: DataFrame, topics: int = TOPICS) -> DataFrame:
-    raise NotImplementedError
+_VOCABULARY_SIZE = 1 << 15
+_WORDS_IN_LABEL = 5
+
+
+def violation_topics(inspections: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFrame:
+    """Each premise's number and share of findings in each theme, with the theme's main words.
+
+    A finding is a distinct text at a visit, so repeated and resent rows count once.
+    """
+    described = visit_rows(inspections).where(~is_blank("violation"))
+    findings = materialize(described.select(*VISIT_KEY, "violation").distinct())
+    themes = text_topics(findings.groupBy("violation").count(), topics, seed)
+    mix = (
+        lookup_join(findings, themes, ["violation"], spread_by="visit_date")
+        .groupBy("premise_id", "topic_no", "topic_words")
+        .agg(F.count("*").alias("findings"))
+    )
+    all_findings = F.sum("findings").over(Window.partitionBy("premise_id"))
+    return mix.withColumn("share", F.col("findings") / all_findings)
+
+
+def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFrame:
+    """Give each distinct ``violation``, which was found ``count`` times, its theme.
+
+    An infraction is a line or two about one thing, too short for a mixture model such as LDA.
+    The texts are therefore clustered, by k-means on their unit TF-IDF vectors. Themes are numbered
+    from 1 in the order of their labels, and a text without any word gets ``NO_TOPIC``.
+    """
+    # Sorting fixes the order in which the seeded k-means meets the texts.
+    texts = spread(texts, "violation").sortWithinPartitions("violation")
+    texts = materialize(texts.withColumn("words", words("violation")))
+    has_words = F.array_size("words") > 0
+    wordless = texts.where(~has_words).select(
+        "violation", F.lit(NO_TOPIC).alias("topic_no"), F.lit("").alias("topic_words")
+    )
+    worded = texts.where(has_words)
+    if worded.isEmpty():
+        return wordless
+
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="has", binary=True, vocabSize=_VOCABULARY_SIZE),
+        IDF(inputCol="has", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=topics, weightCol="count", maxIter=10, seed=seed),
+    ]
+    model = Pipeline(stages=stages).fit(worded)
+    vocabulary = np.array(model.stages[0].vocabulary, dtype=object)
+    labels = [_label(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
+    label = F.get(F.lit(labels), "prediction")
+    number = F.array_position(F.lit(sorted(set(labels))), label).cast("int")
+    return wordless.union(model.transform(worded).select("violation", number, label))
+
+
+def _label(centre: np.ndarray, vocabulary: np.ndarray) -> str:
+    present = centre > 0
+    heaviest = sorted(zip(-centre[present].round(9), vocabulary[present]))[:_WORDS_IN_LABEL]
+    return " ".join(word for _, word in heaviest)

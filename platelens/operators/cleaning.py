@@ -49,8 +49,8 @@ def type_fields(conformed: DataFrame, date_formats: Sequence[str] = ()) -> DataF
                 "result": canonical_result("result"),
                 "critical_cnt": to_count("critical_cnt"),
                 "noncritical_cnt": to_count("noncritical_cnt"),
-                "lat": to_number(lat),
-                "lon": to_number(lon),
+                "lat": to_number("lat"),
+                "lon": to_number("lon"),
             }
         )
         .withColumns({"lat": F.when(lon.isNotNull(), lat), "lon": F.when(lat.isNotNull(), lon)})

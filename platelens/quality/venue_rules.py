@@ -3,13 +3,14 @@
 The same feature rules check documents from elsewhere and this library's venues before a write.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelens.errors import ValidationError
 from platelens.functions import json_text
+from platelens.functions.reuse import reusable
 from platelens.operators.scoring import PUBLISHED_COUNTS
 from platelens.plans.staging import compute_once
 
@@ -19,57 +20,62 @@ TEXT_PROPERTIES = ("premise_id", "name", "address", "latest_result", "latest_dat
 _EXAMPLES_IN_ERROR = 5
 
 
-def _violation(path: str, problem: Column) -> Column:
-    return F.struct(F.lit(path).alias("path"), problem.alias("problem"))
-
-
-def _member_rule(
-    owner: str, path: str, is_valid: Callable[[Column], Column], required: bool = True
+def _problem(
+    owner: str, name: str, is_valid: Callable[[Column], Column], required: bool = True
 ) -> Column:
-    """Check the last member of ``path`` in the object ``owner``, if that is an object at all."""
-    value = F.col(owner)[path.rpartition(".")[2]]
+    """What is wrong with a member of the object in the column ``owner``, if that is an object."""
+    value = F.col(owner)[name]
     problem = F.when(value.isNull(), "missing" if required else None)
-    problem = problem.when(~is_valid(value), "invalid")
-    return _violation(path, F.when(F.col(owner).isNotNull(), problem))
+    return F.when(F.col(owner).isNotNull(), problem.when(~is_valid(value), "invalid"))
+
+
+def _root_rules(type_name: str) -> dict[str, Column]:
+    return {
+        "$": F.when(F.col("members").isNull(), "invalid"),
+        "type": _problem("members", "type", lambda value: F.to_json(value) == f'"{type_name}"'),
+    }
 
 
-def _root_rules(type_name: str) -> list[Column]:
-    return [
-        _violation("$", F.when(F.col("members").isNull(), "invalid")),
-        _member_rule("members", "type", lambda value: F.to_json(value) == f'"{type_name}"'),
-    ]
+def _as_map(rules: Mapping[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
 
 
-def _broken(rows: DataFrame, keys: Sequence[str], rules: Sequence[Column]) -> DataFrame:
-    return rows.select(*keys, F.inline(F.array(*rules))).where(F.col("problem").isNotNull())
+@reusable
+def _document_problems() -> Column:
+    features = _problem("members", "features", lambda _: F.isnotnull("features"))
+    return _as_map({**_root_rules("FeatureCollection"), "features": features})
+
+
+@reusable
+def _feature_problems() -> Column:
+    rules = _root_rules("Feature")
+    rules["geometry"] = _problem("members", "geometry", _is_geometry)
+    rules["properties"] = _problem("members", "properties", lambda _: F.isnotnull("properties"))
+    for name in TEXT_PROPERTIES:
+        rules[f"properties.{name}"] = _problem("properties", name, json_text.is_string)
+    rules["properties.score"] = _problem("properties", "score", json_text.is_number)
+    counts = "properties.counts_12mo"
+    rules[counts] = _problem("properties", "counts_12mo", lambda _: F.isnotnull("counts"), False)
+    for name in PUBLISHED_COUNTS:
+        rules[f"{counts}.{name}"] = _problem("counts", name, json_text.is_whole_number, False)
+    return _as_map(rules)
 
 
 def _is_geometry(value: Column) -> Column:
     return F.is_variant_null(value) | json_text.as_object(value).isNotNull()
 
 
+def _broken(rows: DataFrame, keys: Sequence[str], problems: Column) -> DataFrame:
+    found = F.map_filter(problems, lambda _, problem: problem.isNotNull())
+    return rows.select(*keys, F.explode(found).alias("path", "problem"))
+
+
 def feature_violations(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, ``path`` and ``problem`` for each rule that the variant ``feature`` breaks."""
     features = compute_once(features, members=json_text.as_object(F.col("feature")))
     features = compute_once(features, properties=json_text.as_object(F.col("members.properties")))
     features = compute_once(features, counts=json_text.as_object(F.col("properties.counts_12mo")))
-    counts_path = "properties.counts_12mo"
-    rules = [
-        *_root_rules("Feature"),
-        _member_rule("members", "geometry", _is_geometry),
-        _member_rule("members", "properties", lambda _: F.col("properties").isNotNull()),
-        *(
-            _member_rule("properties", f"properties.{name}", json_text.is_string)
-            for name in TEXT_PROPERTIES
-        ),
-        _member_rule("properties", "properties.score", json_text.is_number),
-        _member_rule("properties", counts_path, lambda _: F.col("counts").isNotNull(), False),
-        *(
-            _member_rule("counts", f"{counts_path}.{name}", json_text.is_whole_number, False)
-            for name in PUBLISHED_COUNTS
-        ),
-    ]
-    return _broken(features, keys, rules)
+    return _broken(features, keys, _feature_problems())
 
 
 def document_violations(documents: DataFrame) -> DataFrame:
@@ -82,13 +88,10 @@ def document_violations(documents: DataFrame) -> DataFrame:
     documents = compute_once(documents, members=json_text.as_object(root))
     documents = compute_once(documents, features=json_text.as_array(F.col("members.features")))
     keys = ["document_id", "feature_no"]
-    own_rules = [
-        *_root_rules("FeatureCollection"),
-        _member_rule("members", "features", lambda _: F.col("features").isNotNull()),
-    ]
     features = documents.select("document_id", F.posexplode("features").alias("index", "feature"))
     features = features.withColumn("feature_no", F.col("index").cast("long") + 1)
-    own = _broken(documents.withColumn("feature_no", F.lit(0).cast("long")), keys, own_rules)
+    documents = documents.withColumn("feature_no", F.lit(0).cast("long"))
+    own = _broken(documents, keys, _document_problems())
     return own.unionByName(feature_violations(features, keys))
 
 
