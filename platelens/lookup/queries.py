@@ -31,6 +31,12 @@ def result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.result_cards(feed_places(spark, data_dir, *places.CARD_FIELDS))
 
 
+def search_places(spark: SparkSession, data_dir: str, text: str = EXAMPLE_SEARCH) -> DataFrame:
+    """The cards of the 50 most recently inspected places in the feed that match one search."""
+    hits = search.search_places(feed_places(spark, data_dir, *places.CARD_FIELDS), text)
+    return places.result_cards(hits, "hit_no")
+
+
 def search_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most recently inspected matches of every logged search."""
     searches = read_table(spark, data_dir, "search_requests")

@@ -6,7 +6,7 @@ literally. Hits are ranked by recency alone.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.text import fold_string, fold_text
@@ -21,15 +21,19 @@ log = logging.getLogger(__name__)
 
 MAX_HITS = 50
 
-_HEAD_LENGTH = 4
+# A needle is indexed by its first bytes: as many as the greatest of these sizes that it reaches.
+_HEAD_SIZES = [1, 2, 4, 8]
 
 
 def match_places(places: DataFrame, search: str | None) -> DataFrame:
     """The places that match a search. One that folds to nothing matches nothing."""
+    found = _holds("folded_name", search) | _holds("folded_address", search)
+    return place_list.with_folded_text(places).where(found).select(*places.columns)
+
+
+def _holds(folded: str, search: str | None) -> Column:
     needle = fold_string(search)
-    found = F.col("folded_name").contains(needle) | F.col("folded_address").contains(needle)
-    matching = place_list.with_folded_text(places).where(found & F.lit(bool(needle)))
-    return matching.select(*places.columns)
+    return F.col(folded).contains(needle) if needle else F.lit(False)
 
 
 def search_places(places: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
@@ -47,9 +51,8 @@ def lookup(rows: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
 
     Only rows whose key holds the needle can belong to a hit, so the rest never leave the scan.
     """
-    needle = fold_string(search)
     keyed = place_list.with_place_key(rows)
-    relevant = materialize(keyed.where(F.col("place_key").contains(needle) & F.lit(bool(needle))))
+    relevant = materialize(keyed.where(_holds("place_key", search)))
     hits = search_places(place_list.latest_by_place(relevant, place_list.CARD_FIELDS), search, k)
     cards = measure(place_list.result_cards(hits, "hit_no").drop("detail"))
     of_hits = lookup_join(relevant, cards, ["place_key"], "left_semi", spread_by="src_seq")
@@ -59,16 +62,16 @@ def lookup(rows: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
 
 def lookup_published(records: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
     """``lookup`` on ``published_records``, logging what was loaded on the way through."""
+    if not fold_string(search):
+        return lookup(records, search, k)
     load = Observation()
     records = records.observe(
         load,
         F.count_if(is_named(drop_empty=True)).alias("loaded"),
         F.count_if("malformed").alias("malformed"),
     )
-    rows = drop_unnamed(records, drop_empty=True)
-    answer = lookup(rows.withColumn("src_seq", F.struct("file_id", "record_no")), search, k)
-    if fold_string(search):
-        log.warning("loaded %(loaded)s rows; %(malformed)s records were malformed", load.get)
+    answer = lookup(drop_unnamed(records, drop_empty=True), search, k)
+    log.warning("loaded %(loaded)s rows; %(malformed)s records were malformed", load.get)
     return answer
 
 
@@ -87,34 +90,42 @@ def search_many(places: DataFrame, searches: DataFrame, k: int = MAX_HITS) -> Da
 
 
 def needle_matches(places: DataFrame, needles: DataFrame) -> DataFrame:
-    """Each pair of a needle and a place that holds it, exactly once."""
-    needle, text, start = F.col("needle"), F.col("text"), F.col("start")
-    lengths_by_head = needles.groupBy(F.substring(needle, 1, _HEAD_LENGTH).alias("head")).agg(
-        F.collect_set(F.length(needle)).alias("lengths")
+    """Each pair of a distinct ``needle`` and a place that holds it, exactly once.
+
+    Texts are cut as UTF-8 bytes, which takes constant time at any offset and is just as exact,
+    since no character's bytes occur inside another's.
+    """
+    text, start, length = F.col("bytes"), F.col("start"), F.col("length")
+    needles = measure(needles.select("needle", F.col("needle").cast("binary").alias("bytes")))
+    size = F.length(text)
+    head_size = F.array_max(F.filter(F.lit(_HEAD_SIZES), lambda head: head <= size))
+    lengths_by_head = needles.table.groupBy(F.substring(text, 1, head_size).alias("head")).agg(
+        F.collect_set(size).alias("lengths")
     )
+
     texts = place_list.with_folded_text(places).select(
-        "place_key",
-        "inspected_at",
-        "src_seq",
-        "folded_name",
-        F.posexplode(F.array("folded_name", "folded_address")).alias("text_no", "text"),
+        "*", F.posexplode(F.array("folded_name", "folded_address")).alias("text_no", "text")
     )
-    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_HEAD_LENGTH}}}))."), 1)
+    fits = start + length <= size + 1
     heads = (
-        texts.select("*", F.posexplode(windows).alias("offset", "window"))
-        .withColumn("start", F.col("offset") + 1)
-        .withColumn("head_length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-        .withColumn("head", F.substring("window", 1, F.col("head_length")))
+        texts.withColumn("bytes", F.col("text").cast("binary"))
+        .where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+        .withColumn("length", F.explode(F.lit(_HEAD_SIZES)))
+        .where(fits)
+        .withColumn("head", F.substring(text, start, length))
     )
     proposed = (
         lookup_join(heads, lengths_by_head, ["head"], spread_by="src_seq")
         .withColumn("length", F.explode("lengths"))
-        .withColumn("needle", F.substring(text, start, F.col("length")))
-        .where(F.length(needle) == F.col("length"))
+        .where(fits)
+        .withColumn("bytes", F.substring(text, start, length))
     )
-    found = lookup_join(proposed, needles, ["needle"], "left_semi", spread_by="src_seq")
+    found = lookup_join(proposed, needles, ["bytes"], spread_by="src_seq")
+
     # Keeping only a needle's first occurrence in a place spares a shuffle to remove repeats.
-    is_first = (F.instr(text, needle) == start) & (
-        (F.col("text_no") == 0) | ~F.col("folded_name").contains(needle)
+    just_short = F.substring(F.col("text").cast("binary"), 1, start + length - 2)
+    found_before = F.contains(just_short, text) | (
+        (F.col("text_no") > 0) & F.contains("folded_name", "needle")
     )
-    return found.where(is_first).select("needle", "place_key", "inspected_at", "src_seq")
+    return found.where(~found_before).select("needle", "place_key", "inspected_at", "src_seq")

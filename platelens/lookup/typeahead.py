@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platelens.functions.text import character_runs, fold_string
 from platelens.lookup.places import newest_first, with_folded_text
 from platelens.lookup.search import MAX_HITS
+from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import top_per_key
 from platelens.plans.staging import materialize, spread
 from platelens.sinks.tables import PartitionedTable
@@ -19,17 +20,37 @@ SHARDS = 16
 def typeahead_index(places: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """For every run of up to three characters: its ``k`` newest places and how many hold it.
 
-    A letter such as "e" is in nearly every place. Its count and its best ``k`` are both reduced
-    inside each task, so no more than that is shuffled.
+    A letter such as "e" is in nearly every place, and sorting them all for its best ``k`` would
+    dominate the job. The pass that counts a fragment therefore also finds a time before which no
+    place can rank, and the second pass sorts only the few that are newer.
     """
     texts = ("folded_name", "folded_address")
     places = with_folded_text(spread(places, "place_key"))
     places = materialize(places.select("place_key", "inspected_at", "src_seq", *texts))
     runs = [character_runs(text, n + 1) for text in texts for n in range(MAX_FRAGMENT_LENGTH)]
     held = places.withColumn("fragment", F.explode(F.array_distinct(F.concat(*runs))))
-    counts = held.groupBy("fragment").agg(F.count("*").alias("matches"))
-    hits = top_per_key(held, ["fragment"], newest_first(), k, "hit_no")
-    return hits.join(counts, "fragment").select("fragment", "hit_no", "place_key", "matches")
+    contenders = lookup_join(held, _fragment_summary(held, k), ["fragment"], spread_by="src_seq")
+    contenders = contenders.where(F.isnull("cutoff") | (F.col("inspected_at") >= F.col("cutoff")))
+    hits = top_per_key(contenders, ["fragment"], newest_first(), k, "hit_no")
+    return hits.select("fragment", "hit_no", "place_key", "matches")
+
+
+def _fragment_summary(held: DataFrame, k: int) -> DataFrame:
+    """Each fragment's ``matches``, and a ``cutoff`` that ``k`` of its places are known to reach.
+
+    The places are dealt into at least ``2k`` lanes. The newest of each lane are different places,
+    so the ``k``-th newest of those is such a time. It is null if fewer lanes have a dated place.
+    """
+    lane = F.pmod(F.hash("place_key"), F.lit(1 << (2 * k - 1).bit_length()))
+    return (
+        held.groupBy("fragment", lane)
+        .agg(F.count("*").alias("matches"), F.max("inspected_at").alias("newest"))
+        .groupBy("fragment")
+        .agg(
+            F.sum("matches").alias("matches"),
+            F.get(F.sort_array(F.collect_list("newest"), asc=False), k - 1).alias("cutoff"),
+        )
+    )
 
 
 class StoredIndex:

@@ -16,6 +16,9 @@ CROWDED_BUCKET = 128
 _RELATED_SIMILARITY = 0.35
 _RELATED_PER_BAND = 16
 
+# Hashes are cut to 56 bits, so that sums of their multiples cannot overflow.
+_HASH_MASK = (1 << 56) - 1
+
 
 def band_shape(keys: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The hashes per band and the number of bands.
@@ -58,13 +61,20 @@ def near_duplicate_places(
 
 
 def _buckets(keys: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """Each key's bucket in each band. A key's rows stay in one task, so they are not shuffled."""
+    """Each key's bucket in each band. A key's rows stay in one task, so they are not shuffled.
+
+    A band's hashes of a trigram are derived from two real ones, as ``start + n * step``.
+    """
     trigrams = spread(keys, "id").select("id", F.explode(character_runs("place_key", 3)))
-    salted = trigrams.select("id", F.xxhash64("col").alias("trigram")).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band")
+    start, step = F.col("start"), F.col("step")
+    hashed = (
+        trigrams.select("id", F.xxhash64("col").alias("trigram"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("start", F.xxhash64("trigram", "band").bitwiseAND(_HASH_MASK))
+        .withColumn("step", F.xxhash64(start).bitwiseAND(_HASH_MASK))
     )
-    minima = [F.min(F.xxhash64("trigram", F.col("band") * hashes + no)) for no in range(hashes)]
-    return salted.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    minima = [F.min((start + step * n).bitwiseAND(_HASH_MASK)) for n in range(hashes)]
+    return hashed.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
 def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platelens.datasets import clean_feed, named_feed, raw_feed, typed_feed
 from platelens.operators import cleaning, days, scoring, visits
@@ -30,6 +31,35 @@ def venue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.venue_scores(raw_feed(spark, data_dir), BuildSettings(REPORT_TIME))
 
 
+def trailing_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean inspections that a build with a two-year window keeps."""
+    kept = cleaning.trailing_years(clean_feed(spark, data_dir), WINDOW_YEARS, REPORT_TIME)
+    return cleaning.canonical_inspections(kept, "src_seq")
+
+
+def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed row that each venue is published from, with its source position."""
+    latest = scoring.latest_inspection(clean_feed(spark, data_dir))
+    return cleaning.canonical_inspections(latest, "src_seq")
+
+
+def recent_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve-month counts of each premise that was inspected in that time."""
+    return scoring.recent_counters(clean_feed(spark, data_dir), REPORT_TIME)
+
+
+def attach_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored premise with its recent counts in the feed; zeros show that it went quiet."""
+    stored = read_table(spark, data_dir, "stored_days")
+    premises = stored.groupBy("premise_id").agg(F.max("inspection_date").alias("last_stored_day"))
+    return scoring.attach_counters(premises, recent_counters(spark, data_dir))
+
+
+def one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch that a full reload offers the keyed table: one row per premise and day."""
+    return days.one_per_day(named_feed(spark, data_dir))
+
+
 def latest_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each premise's latest stored day, also exposed as the view of this name."""
     return days.latest_by_premise(read_table(spark, data_dir, "stored_days"))
@@ -37,8 +67,8 @@ def latest_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a full reload: which stored days are new, changed, the same or not resent."""
-    batch = days.one_per_day(named_feed(spark, data_dir))
-    return days.reconcile_days(read_table(spark, data_dir, "stored_days"), batch)
+    stored = read_table(spark, data_dir, "stored_days")
+    return days.reconcile_days(stored, one_per_day(spark, data_dir))
 
 
 def inspection_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,8 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that a publisher added or dropped from one file to the next."""
     return deliveries.header_drift(parsed_feed_files(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that a publisher sent again unchanged, whose rows would count twice in its scores."""
+    return deliveries.resent_files(read_table(spark, data_dir, "feed_files"))

@@ -3,15 +3,15 @@
 Nothing here stops on a bad record, and no word stands for a missing value.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.csv_text import after_header, csv_cells, csv_records
 from platelens.functions.text import non_empty
-from platelens.operators.fields import header_column
 from platelens.plans.staging import compute_once
+from platelens.sources.feed import MISFIT, Paths, read_csv_cells
 
 # The headers that may hold each field of the lookup, in order of preference. Case matters.
 PAGE_HEADERS = {
@@ -58,7 +58,8 @@ def scan_published(files: DataFrame) -> DataFrame:
 def published_records(files: DataFrame) -> DataFrame:
     """Every record as the eight fields of the lookup, each file read by its own header.
 
-    ``malformed`` marks a record with fewer or more cells than its header.
+    ``src_seq`` holds its ``file_id`` and ``record_no``, and ``malformed`` marks a record with
+    fewer or more cells than its header.
     """
     positions = F.transform(F.lit(_KNOWN_HEADERS), lambda h: F.array_position("header", h) - 1)
     files = compute_once(_split(files), positions=positions, width=F.array_size("header"))
@@ -69,22 +70,26 @@ def published_records(files: DataFrame) -> DataFrame:
         return F.get("cells", F.col("positions")[_KNOWN_HEADERS.index(header)].cast("int"))
 
     return records.select(
-        "file_id",
-        (F.col("pos").cast("long") + 1).alias("record_no"),
+        F.struct("file_id", (F.col("pos").cast("long") + 1).alias("record_no")).alias("src_seq"),
         *_first_filled(cell_under),
         (F.array_size("cells") != F.col("width")).alias("malformed"),
     )
 
 
-def coalesce_aliases(table: DataFrame) -> DataFrame:
-    """The eight fields of the lookup from a table whose columns are published headers.
+def read_published(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``published_records`` for files that share one header and are too large to hold in a row."""
+    headers, cells = read_csv_cells(spark, paths)
+    records = coalesce_aliases(cells, headers)
+    return records.withColumn("malformed", F.isnotnull(MISFIT)).drop(MISFIT)
 
-    Columns that are no such header, ``src_seq`` for one, pass through.
-    """
-    present = table.columns
-    others = [header_column(c) for c in present if c.lower() not in map(str.lower, _KNOWN_HEADERS)]
-    fields = _first_filled(lambda h: header_column(h) if h in present else F.lit(""))
-    return table.select(*others, *fields)
+
+def coalesce_aliases(table: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Turn a table's leading columns, published under ``headers``, into the lookup's fields."""
+
+    def cell_under(header: str) -> Column:
+        return table[headers.index(header)] if header in headers else F.lit("")
+
+    return table.select(*table.columns[len(headers) :], *_first_filled(cell_under))
 
 
 def _first_filled(cell_under: Callable[[str], Column]) -> list[Column]:

@@ -48,4 +48,4 @@ def scan_published(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named records of the published files, whatever their layout, as the lookup's fields."""
     records = published.published_records(read_table(spark, data_dir, "published_files"))
-    return drop_unnamed(records, drop_empty=True).drop("malformed")
+    return drop_unnamed(records, drop_empty=True).select("src_seq.*", *published.PAGE_HEADERS)
