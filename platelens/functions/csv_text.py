@@ -57,7 +57,8 @@ def csv_cells(record: Column | str) -> Column:
     A quote that never closes runs to the end, and text after a closing quote joins its cell.
     """
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_CELL})"), 1)
-    return F.transform(as_written, _unquoted)
+    has_quotes = F.contains(record, F.lit('"'))
+    return F.when(has_quotes, F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(cell: Column) -> Column:

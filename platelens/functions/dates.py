@@ -32,20 +32,27 @@ def to_instant(text: Column | str, formats: Sequence[str] = ()) -> Column:
     The shape is checked before casting, since a bare cast accepts ``12:30`` and ``2025``.
     """
     text = F.trim(text)
-    with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
-    with_zone = F.regexp_replace(with_seconds, r"\A(.{16}[:.\d]*)\z", "$1Z")
     slashed_day = F.when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     ).when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3"))
     built_in = (
         F.when(text.rlike(_ISO_DAY), day_start(text.try_cast("date")))
-        .when(text.rlike(_ISO_TIME), with_zone.try_cast("timestamp"))
+        .when(text.rlike(_ISO_TIME), _with_seconds_and_zone(text).try_cast("timestamp"))
         .otherwise(day_start(slashed_day.try_cast("date")))
     )
     custom = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{p} X")) for p in formats]
     return F.coalesce(built_in, *custom)
 
 
+def _with_seconds_and_zone(iso_time: Column) -> Column:
+    """Spell an ISO time out in full; Spark would read one without a zone in the session's."""
+    after_minutes = len("yyyy-MM-dd HH:mm") + 1
+    has_seconds = F.substring(iso_time, after_minutes, 1) == ":"
+    has_zone = iso_time.endswith("Z") | F.substring(iso_time, -len("+HH:mm"), 1).isin("+", "-")
+    with_seconds = F.overlay(iso_time, F.when(has_seconds, "").otherwise(":00"), after_minutes, 0)
+    return F.concat(with_seconds, F.when(has_zone, "").otherwise("Z"))
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the ``seconds``-long slot since the epoch in which an instant falls."""
     return F.floor(F.unix_seconds(instant) / seconds)

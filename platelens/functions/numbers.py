@@ -20,8 +20,9 @@ def to_number(text: Column | str) -> Column:
 @reusable
 def to_count(text: Column | str) -> Column:
     """Parse an infraction count: truncated toward zero, negatives kept, 0 if not a number."""
-    # Most counts are "0", which needs no parsing.
-    return F.zeroifnull(F.when(F.trim(text) != "0", to_number(text)).cast("long"))
+    # Nearly all counts are "0" or "1", which need no parsing.
+    usual = F.when(F.trim(text) == "0", 0).when(F.trim(text) == "1", 1)
+    return F.coalesce(usual, to_number(text).cast("long"), F.lit(0))
 
 
 def total(value: Column | str) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from platelens.functions.dates import instant_literal
 from platelens.functions.numbers import total
 from platelens.operators import scoring
-from platelens.operators.cleaning import drop_unnamed
+from platelens.operators.cleaning import drop_unnamed, with_point
 from platelens.plans.staging import materialize
-from platelens.quality.venue_rules import require_valid
+from platelens.quality.venue_rules import validated
 from platelens.sinks.geojson_files import read_features, write_features
 from platelens.sinks.metadata import run_metadata, write_metadata
 from platelens.sinks.versions import VersionedFolder
@@ -105,12 +105,11 @@ def _venues_of_run(totals: DataFrame, run_no: int) -> DataFrame:
             *(total(F.when(recent, F.col(name))).alias(name) for name in scoring.COUNTERS),
         )
     )
-    return scoring.with_score(premises.select("*", "latest.*"))
+    return scoring.with_score(with_point(premises.select("*", "latest.*")))
 
 
 def _publish(venues: DataFrame, as_of: datetime, source: str, out: str) -> None:
-    features = materialize(scoring.venue_features(venues, extra=[_ROWS_SEEN]))
-    require_valid(features)
+    features = validated(scoring.venue_features(venues, extra=[_ROWS_SEEN]))
     releases = _releases(venues.sparkSession, out, as_of.date())
     subfolder = releases.new_subfolder("release")
     write_features(features, f"{releases.path(subfolder)}/venues")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from platelens.operators.cleaning import slim_inspections
 from platelens.operators.scoring import venue_features
-from platelens.plans.staging import materialize
-from platelens.quality.venue_rules import require_valid
+from platelens.quality.venue_rules import validated
 from platelens.sinks.csv_files import write_inspections, write_slim
 from platelens.sinks.geojson_files import write_features
 from platelens.sinks.metadata import write_metadata
@@ -24,9 +23,7 @@ def export_inspections(inspections: DataFrame, out: str) -> str:
 
 def export_venues(venues: DataFrame, out: str) -> str:
     """Publish fully described venues as GeoJSON. If any is invalid, nothing is written."""
-    features = materialize(venue_features(venues))
-    require_valid(features)
-    return _replace(out, "venues", features, write_features)
+    return _replace(out, "venues", validated(venue_features(venues)), write_features)
 
 
 def export_metadata(metadata: DataFrame, out: str) -> str:

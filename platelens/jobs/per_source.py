@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.operators import cleaning, days, scoring
-from platelens.plans.staging import cached, materialize, run_together
-from platelens.quality.venue_rules import require_valid
+from platelens.plans.staging import cached, run_together
+from platelens.quality.venue_rules import validated
 from platelens.sinks.csv_files import write_inspections
 from platelens.sinks.geojson_files import COLLECTION_SCHEMA, flatten_features, write_features
 from platelens.sinks.metadata import METADATA_SCHEMA, metadata_columns
@@ -78,6 +78,9 @@ def build_sources(
     """Build every source from its landed files and publish the results as one release."""
     spark = files.sparkSession
     releases = VersionedFolder(spark, out)
+    stored_days = None
+    if releases.version:
+        stored_days = SourcesRelease(spark, releases.current_path()).days()
     subfolder = releases.new_subfolder("release")
     path = releases.path(subfolder)
 
@@ -86,13 +89,8 @@ def build_sources(
     with cached(records.drop("window_years")) as clean:
         named = cleaning.drop_unnamed(clean).withColumn("src_seq", F.struct("file_id", "record_no"))
         venues = scoring.score_venues(named, as_of, scoring.FULL_DESCRIPTION, _VENUE_KEY)
-        features = materialize(scoring.venue_features(venues, keep=_SOURCE))
-        require_valid(features)
-
-        merged_days = days.one_per_day(named, _SOURCE)
-        if releases.version:
-            stored_days = SourcesRelease(spark, releases.current_path()).days()
-            merged_days = days.upsert_days(stored_days, merged_days, _SOURCE)
+        features = validated(scoring.venue_features(venues, keep=_SOURCE))
+        merged_days = days.upsert_days(stored_days, named, _SOURCE)
         metadata = _metadata(sources, features, as_of)
         rejected, unnamed = landed.rejected_files(judged), cleaning.unnamed_rows(clean)
         run_together(

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from platelens.errors import ValidationError
 from platelens.functions.numbers import total
 from platelens.operators import cleaning, days, scoring
-from platelens.plans.staging import cached, materialize, run_together
-from platelens.quality.venue_rules import require_valid
+from platelens.plans.staging import cached, run_together
+from platelens.quality.venue_rules import validated
 from platelens.settings import FAIL, BuildSettings
 from platelens.sinks.csv_files import read_inspections, write_inspections
 from platelens.sinks.geojson_files import read_features, write_features
@@ -132,12 +132,8 @@ def publish_feed(
         if settings.mode == FAIL:
             _require_none(unnamed)
         venues = scoring.score_venues(named, settings.as_of, scoring.FULL_DESCRIPTION)
-        features = materialize(scoring.venue_features(venues))
-        require_valid(features)
-
-        merged_days = days.one_per_day(named)
-        if stored_days is not None:
-            merged_days = days.upsert_days(stored_days, merged_days)
+        features = validated(scoring.venue_features(venues))
+        merged_days = days.upsert_days(stored_days, named)
         run_together(
             spark,
             lambda: write_features(features, f"{path}/venues"),

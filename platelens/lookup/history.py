@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from platelens.functions.display import NO_HISTORY, detail_line, history_line
 from platelens.functions.identity import place_key
-from platelens.lookup.places import newest_first, with_instant, with_place_key
+from platelens.lookup.places import CARD_FIELDS, newest_first, with_instant, with_place_key
 from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import number_rows_per_key
+from platelens.plans.staging import materialize
 
 PAGE_LINES = 1000
 
@@ -28,8 +29,10 @@ def history_order(keyed_rows: DataFrame) -> DataFrame:
 
 def place_history(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Every history line, repeats included, of the places whose ``place_key`` is in ``keys``."""
-    keyed = with_place_key(rows)
-    return history_order(lookup_join(keyed, keys, ["place_key"], "left_semi", spread_by="src_seq"))
+    keyed = with_place_key(rows).select("place_key", "src_seq", *CARD_FIELDS)
+    wanted = lookup_join(keyed, keys, ["place_key"], "left_semi", spread_by="src_seq")
+    # Numbering a hot place takes several passes, and only the first should be over the whole feed.
+    return history_order(materialize(wanted))
 
 
 def history_timeline(rows: DataFrame, keys: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from platelens.functions.text import fold_text
 from platelens.lookup.search import needle_matches
 from platelens.plans.ranking import first_per_key
-from platelens.plans.staging import materialize, spread
+from platelens.plans.staging import materialize, measure, spread
 
 MAX_EDITS = 2
 
-_BLOCKS = 10
+_FEWEST_BLOCKS = 6
 
 
 def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
@@ -41,30 +41,32 @@ def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
 def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
     """Join texts whose edit distance is at most two, giving ``edits``. A pair may be repeated.
 
-    A target is cut into up to ten blocks. Two edits touch at most two of them, so the rest of the
-    target occurs unchanged in the probe. Both sides therefore emit a signature of what remains
-    for each choice of two blocks, and an equi-join on it finds every near pair. A signature
-    covers four fifths of its text, so texts that merely share a word do not meet.
+    A target is cut into blocks. Two edits touch at most two of them, so the rest of the target
+    occurs unchanged in the probe. Both sides therefore emit a signature of what remains for each
+    choice of two blocks, and an equi-join on it finds every near pair. Ten times the targets get
+    one block more, so that signatures cover more of a text and those that merely share a word stay
+    apart.
     """
-    unchanged = F.lit(0)
-    signed_targets = _signatures(spread(targets, target), target, unchanged, unchanged)
-    growth = F.explode(F.lit([-1, 0, 1]))
-    probes = spread(probes, probe).withColumn("growth_1", growth).withColumn("growth_2", growth)
-    signed_probes = _signatures(probes, probe, F.col("growth_1"), F.col("growth_2"))
-    signed_probes = signed_probes.drop("growth_1", "growth_2")
+    counted = measure(targets)
+    blocks = max(len(str(counted.rows)) + 1, _FEWEST_BLOCKS)
+    signed_targets = _signatures(spread(counted.table, target), target, blocks, growths=[0])
+    signed_probes = _signatures(spread(probes, probe), probe, blocks, growths=[-1, 0, 1])
     pairs = signed_targets.join(signed_probes.hint("merge"), "signature").drop("signature")
     measured = pairs.withColumn("edits", F.levenshtein(probe, target, MAX_EDITS))
     return measured.where(F.col("edits") >= 0)
 
 
-def _signatures(rows: DataFrame, text: str, growth_1: Column, growth_2: Column) -> DataFrame:
-    """Hash the text without two blocks, which are longer than the target's by the growths."""
+def _signatures(rows: DataFrame, text: str, most_blocks: int, growths: list[int]) -> DataFrame:
+    """Hash the text without two blocks, each longer than the target's by one of ``growths``."""
+    growth_1, growth_2 = F.col("_growth_1"), F.col("_growth_2")
     length, blocks = F.col("_length"), F.col("_blocks")
     first, second = F.col("_first"), F.col("_second")
     chosen = (
-        rows.withColumn("_length", F.length(text) - growth_1 - growth_2)
+        rows.withColumn("_growth_1", F.explode(F.lit(growths)))
+        .withColumn("_growth_2", F.explode(F.lit(growths)))
+        .withColumn("_length", F.length(text) - growth_1 - growth_2)
         .where(length >= 0)
-        .withColumn("_blocks", F.greatest(F.least(length, F.lit(_BLOCKS)), F.lit(2)))
+        .withColumn("_blocks", F.greatest(F.least(length, F.lit(most_blocks)), F.lit(2)))
         .withColumn("_second", F.explode(F.sequence(F.lit(1), blocks - 1)))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), second - 1)))
     )

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,6 @@ CROWDED_BUCKET = 128
 _RELATED_SIMILARITY = 0.35
 _RELATED_PER_BAND = 16
 
-# Hashes are cut to 56 bits, so that sums of their multiples cannot overflow.
-_HASH_MASK = (1 << 56) - 1
-
 
 def band_shape(keys: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The hashes per band and the number of bands.
@@ -44,9 +43,11 @@ def near_duplicate_places(
     keys = with_place_key(rows.select("name", "address").distinct()).select("place_key").distinct()
     keys = measure(keys.withColumn("id", F.xxhash64("place_key")))
     buckets = materialize(_buckets(keys.table, *band_shape(keys.rows, threshold, miss_rate)))
-    buckets = _split_crowded(buckets, keys, threshold, crowded_bucket)
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = materialize(lookup_join(buckets, sizes, ["bucket"], spread_by="id"))
+    shared = _split_crowded(shared, keys, threshold, crowded_bucket)
 
-    pairs = candidate_pairs(buckets, "bucket", "id").drop("bucket")
+    pairs = candidate_pairs(shared, "bucket", "id").drop("bucket")
     pairs = spread(pairs, "id_a", "id_b").distinct()
     for own, other in ("ab", "ba"):
         named = keys.renamed(f"text_{own}", f"id_{own}")
@@ -61,20 +62,28 @@ def near_duplicate_places(
 
 
 def _buckets(keys: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """Each key's bucket in each band. A key's rows stay in one task, so they are not shuffled.
+    """Each key's bucket in each band: the least of its trigrams under each of the band's orders.
 
-    A band's hashes of a trigram are derived from two real ones, as ``start + n * step``.
+    An order is a multiplication by an odd number modulo 2 ** 64. There are hundreds of them, and
+    NumPy applies each to a whole batch of keys at once.
     """
-    trigrams = spread(keys, "id").select("id", F.explode(character_runs("place_key", 3)))
-    start, step = F.col("start"), F.col("step")
-    hashed = (
-        trigrams.select("id", F.xxhash64("col").alias("trigram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("start", F.xxhash64("trigram", "band").bitwiseAND(_HASH_MASK))
-        .withColumn("step", F.xxhash64(start).bitwiseAND(_HASH_MASK))
-    )
-    minima = [F.min((start + step * n).bitwiseAND(_HASH_MASK)) for n in range(hashes)]
-    return hashed.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype="uint64") | 1
+
+    @F.arrow_udf("array<bigint>")
+    def min_hashes(trigram_sets: pa.Array) -> pa.Array:
+        values = trigram_sets.flatten().to_numpy().view("uint64")
+        sizes = trigram_sets.value_lengths().to_numpy()
+        starts = sizes.cumsum() - sizes
+        buckets = [
+            sum(np.minimum.reduceat(values * multiplier, starts) for multiplier in band)
+            for band in multipliers
+        ]
+        per_key = np.column_stack(buckets).view("int64").ravel()
+        return pa.FixedSizeListArray.from_arrays(per_key, bands).cast(pa.list_(pa.int64()))
+
+    trigrams = F.transform(character_runs("place_key", 3), lambda trigram: F.xxhash64(trigram))
+    with_trigrams = spread(keys.where(F.length("place_key") >= 3), "id")
+    return with_trigrams.select("id", F.explode(min_hashes(trigrams)).alias("bucket"))
 
 
 def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit: int) -> DataFrame:
@@ -84,11 +93,11 @@ def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit:
     two share one of their first few. What crowds a bucket, such as a chain's name, is commonest
     within it and comes last.
     """
-    crowded = measure(buckets.groupBy("bucket").count().where(F.col("count") > limit))
-    if not crowded.rows:
-        return buckets
-    members = lookup_join(buckets, crowded, ["bucket"], "left_semi", spread_by="id")
-    members = lookup_join(members, keys, ["id"], spread_by="bucket").select(
+    crowded = buckets.where(F.col("size") > limit)
+    roomy = buckets.where(F.col("size") <= limit).select("id", "bucket")
+    if crowded.isEmpty():
+        return roomy
+    members = lookup_join(crowded, keys, ["id"], spread_by="bucket").select(
         "id", "bucket", F.explode(character_runs("place_key", 3)).alias("trigram")
     )
     frequency = members.groupBy("bucket", "trigram").count()
@@ -101,5 +110,4 @@ def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit:
         .where("is_rare")
         .select("id", F.xxhash64("bucket", "trigram").alias("bucket"))
     )
-    roomy = lookup_join(buckets, crowded, ["bucket"], "left_anti", spread_by="id")
     return materialize(roomy.unionByName(split))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platelens.functions.dates import instant_literal
 from platelens.functions.text import is_blank, strip
 from platelens.models.words import word_pairs, words
+from platelens.plans.joins import lookup_join
 from platelens.plans.staging import materialize
 
 SEVERITIES = ["minor", "significant", "crucial"]
@@ -20,25 +21,27 @@ _HASHED_TERMS = 1 << 14
 def predict_severity(conformed: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the labelled infractions delivered before a moment, and predict all the others.
 
-    Inspectors reuse their wording, so the model trains on distinct texts weighted by their rows.
-    Terms are hashed, which bounds the model's size, and predicting needs no shuffle.
+    Inspectors reuse their wording, so the model trains on distinct texts weighted by their rows,
+    and reads each text to predict once. Terms are hashed, which bounds the model's size.
     """
     severity = F.lower(strip("severity"))
     findings = conformed.where(~is_blank("violation")).withColumn(
         "label", F.when(severity.isin(SEVERITIES), severity)
     )
     trains = F.col("label").isNotNull() & (F.col("delivered_at") < instant_literal(train_before))
-    rank = (F.array_position(F.lit(SEVERITIES), F.col("label")) - 1).alias("rank")
-    examples = materialize(_with_terms(findings.where(trains).groupBy("violation", rank).count()))
+    rank = F.when(trains, F.array_position(F.lit(SEVERITIES), F.col("label")) - 1).alias("rank")
+    texts = materialize(_with_terms(findings.groupBy("violation", rank).count()).drop("terms"))
     others = findings.where(~trains)
 
-    lowest, highest = examples.agg(F.min("rank"), F.max("rank")).first()
+    lowest, highest = texts.agg(F.min("rank"), F.max("rank")).first()
     if lowest == highest:
         return others.select("src_seq", "label", F.lit(SEVERITIES[lowest or 0]).alias("predicted"))
     learner = LogisticRegression(labelCol="rank", weightCol="count", regParam=0.01, maxIter=15)
+    model = learner.fit(texts.where(F.isnotnull("rank")))
     predicted = F.get(F.lit(SEVERITIES), F.col("prediction").cast("int")).alias("predicted")
-    model = learner.fit(examples)
-    return model.transform(_with_terms(others)).select("src_seq", "label", predicted)
+    answers = model.transform(texts.where(F.isnull("rank"))).select("violation", predicted)
+    answered = lookup_join(others, answers, ["violation"], spread_by="src_seq")
+    return answered.select("src_seq", "label", "predicted")
 
 
 def _with_terms(findings: DataFrame) -> DataFrame:

@@ -36,27 +36,27 @@ SLIM_HEADERS = {
 
 
 def type_fields(conformed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Parse the thirteen text fields and give each row its ``premise_id``.
+    """Parse the date, result and counts, and give each row its ``premise_id``.
 
-    A bad date becomes null. ``lat`` and ``lon`` are both null unless both are numbers.
+    A bad date becomes null. ``lat`` and ``lon`` stay text until ``with_point``, since most jobs
+    need them from one row of a premise at most.
     """
     dated = compute_once(conformed, inspection_date=to_instant("inspection_date", date_formats))
+    typed = {
+        "premise_id": premise_id("name", "address", "id"),
+        "result": canonical_result("result"),
+        "critical_cnt": to_count("critical_cnt"),
+        "noncritical_cnt": to_count("noncritical_cnt"),
+    }
+    return dated.withColumns(typed).withColumnRenamed("infraction_code", "code").drop("id")
+
+
+def with_point(rows: DataFrame) -> DataFrame:
+    """Turn ``lat`` and ``lon`` into numbers. Both are null unless both are numbers."""
     lat, lon = F.col("lat"), F.col("lon")
-    return (
-        dated.withColumns(
-            {
-                "premise_id": premise_id("name", "address", "id"),
-                "result": canonical_result("result"),
-                "critical_cnt": to_count("critical_cnt"),
-                "noncritical_cnt": to_count("noncritical_cnt"),
-                "lat": to_number("lat"),
-                "lon": to_number("lon"),
-            }
-        )
-        .withColumns({"lat": F.when(lon.isNotNull(), lat), "lon": F.when(lat.isNotNull(), lon)})
-        .withColumnRenamed("infraction_code", "code")
-        .drop("id")
-    )
+    parsed = rows.withColumns({"lat": to_number("lat"), "lon": to_number("lon")})
+    is_whole = lat.isNotNull() & lon.isNotNull()
+    return parsed.withColumns({"lat": F.when(is_whole, lat), "lon": F.when(is_whole, lon)})
 
 
 def drop_undated(typed: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def drop_undated(typed: DataFrame) -> DataFrame:
 def clean_inspections(
     raw: DataFrame, field_map: Mapping[str, str] | None = None, date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """A raw feed as ``INSPECTION_COLUMNS``, ``lat``, ``lon`` and its provenance columns."""
+    """A raw feed as ``INSPECTION_COLUMNS``, its coordinates as text and its provenance columns."""
     return drop_undated(type_fields(conform_feed(raw, field_map), date_formats))
 
 

@@ -34,10 +34,18 @@ def one_per_day(inspections: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return rows.select(*within, *INSPECTION_COLUMNS)
 
 
-def upsert_days(current: DataFrame, batch: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Lay a ``one_per_day`` batch over a table: it replaces whole rows and deletes none."""
-    untouched = current.join(batch, [*DAY_KEY, *within], "left_anti")
-    return batch.unionByName(untouched.select(*batch.columns))
+def upsert_days(
+    stored: DataFrame | None, inspections: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Lay ``one_per_day`` of a reload over a table, if any: whole rows are replaced, none deleted.
+
+    Stored rows compete for their day with the lowest standing, so one shuffle does both steps.
+    """
+    rows = by_day(inspections).select(*within, *INSPECTION_COLUMNS, standing().alias("standing"))
+    if stored is not None:
+        stored = stored.select(*within, *INSPECTION_COLUMNS)
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return first_per_key(rows, [*DAY_KEY, *within], [F.desc("standing")]).drop("standing")
 
 
 def latest_by_premise(days: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from platelens.functions.labels import CLOSED, CONDITIONAL
 from platelens.functions.numbers import total
 from platelens.functions.risk import risk_bucket, risk_score
 from platelens.functions.text import or_empty
-from platelens.operators.cleaning import DETAIL_COLUMNS, clean_inspections, trailing_years
+from platelens.operators.cleaning import (
+    DETAIL_COLUMNS,
+    clean_inspections,
+    trailing_years,
+    with_point,
+)
 from platelens.plans.ranking import first_per_key
 from platelens.settings import BuildSettings
 
@@ -109,7 +114,8 @@ def score_venues(
     """
     latest = latest_row(describe, recency(inspections))
     totals = inspections.groupBy(*keys).agg(latest, *count_rows(is_recent(as_of)))
-    return with_score(totals.select(*keys, "latest.*", *COUNTERS)).drop("recent_rows")
+    venues = with_score(totals.select(*keys, "latest.*", *COUNTERS)).drop("recent_rows")
+    return with_point(venues) if "lat" in describe else venues
 
 
 def venue_scores(raw: DataFrame, settings: BuildSettings) -> DataFrame:

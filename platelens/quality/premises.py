@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions.geo import distance_m, is_usable_point
+from platelens.operators.cleaning import with_point
 from platelens.operators.days import DAY_KEY, by_day, standing
 from platelens.operators.scoring import recency
 from platelens.plans.ranking import first_per_key
@@ -44,7 +45,8 @@ def coordinate_audit(inspections: DataFrame, moved_beyond_m: int = MOVED_BEYOND_
     point = F.struct(lat, lon)
     commonest_first = F.when(is_usable_point(lat, lon), F.struct(-F.col("rows"), lat, lon))
     premises = (
-        inspections.groupBy("premise_id", lat, lon)
+        with_point(inspections)
+        .groupBy("premise_id", lat, lon)
         .agg(F.count("*").alias("rows"), F.max(recency(inspections)).alias("recency"))
         .groupBy("premise_id")
         .agg(

@@ -1,49 +1,80 @@
 """The rules of the published venue GeoJSON, as a table of violations.
 
-The same feature rules check documents from elsewhere and this library's venues before a write.
+Documents from elsewhere are checked as JSON. This library's own venues are checked before they are
+written, while they are still typed columns.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from platelens.errors import ValidationError
 from platelens.functions import json_text
 from platelens.functions.reuse import reusable
 from platelens.operators.scoring import PUBLISHED_COUNTS
-from platelens.plans.staging import compute_once
+from platelens.plans.staging import compute_once, materialize
 
 # The properties that every feature must have as strings.
 TEXT_PROPERTIES = ("premise_id", "name", "address", "latest_result", "latest_date", "bucket")
 
+_PROPERTY_TYPES = {
+    **dict.fromkeys(TEXT_PROPERTIES, StringType),
+    "score": NumericType,
+    **{f"counts_12mo.{name}": IntegralType for name in PUBLISHED_COUNTS},
+}
 _EXAMPLES_IN_ERROR = 5
 
 
-def _problem(
-    owner: str, name: str, is_valid: Callable[[Column], Column], required: bool = True
-) -> Column:
-    """What is wrong with a member of the object in the column ``owner``, if that is an object."""
-    value = F.col(owner)[name]
-    problem = F.when(value.isNull(), "missing" if required else None)
-    return F.when(F.col(owner).isNotNull(), problem.when(~is_valid(value), "invalid"))
+def validated(features: DataFrame) -> DataFrame:
+    """Materialize the rows of ``venue_features``, and raise unless every one keeps the rules."""
+    features = materialize(features)
+    examples = venue_violations(features).orderBy("premise_id", "path").take(_EXAMPLES_IN_ERROR)
+    if examples:
+        listed = "; ".join(f"{row.premise_id}: {row.path} is {row.problem}" for row in examples)
+        raise ValidationError(f"venues break the published rules, for example {listed}")
+    return features
 
 
-def _root_rules(type_name: str) -> dict[str, Column]:
-    return {
-        "$": F.when(F.col("members").isNull(), "invalid"),
-        "type": _problem("members", "type", lambda value: F.to_json(value) == f'"{type_name}"'),
-    }
+def venue_violations(features: DataFrame) -> DataFrame:
+    """Every property of ``venue_features`` that is null or of the wrong type."""
+    values = features.select(*(f"feature.properties.{path}" for path in _PROPERTY_TYPES))
+    rules = {}
+    for (path, expected), field in zip(_PROPERTY_TYPES.items(), values.schema):
+        is_mistyped = F.lit(not isinstance(field.dataType, expected))
+        rules[f"properties.{path}"] = F.when(is_mistyped | F.isnull(field.name), "invalid")
+    return values.select("premise_id", F.explode(_broken(rules)).alias("path", "problem"))
 
 
-def _as_map(rules: Mapping[str, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
+def document_violations(documents: DataFrame) -> DataFrame:
+    """Every rule that each ``document_text`` breaks; ``feature_no`` is 0 for the document's own.
+
+    Nothing below a missing or invalid member is reported. Each document is parsed once: it stands
+    as a null ahead of its features, and that row takes the document's own problems.
+    """
+    json_text.allow_repeated_members(documents.sparkSession)
+    root = json_text.parse_document("document_text")
+    rows = compute_once(documents, members=json_text.as_object(root))
+    rows = compute_once(rows, features=json_text.as_array(F.col("members.features")))
+    rows = compute_once(rows, own=_document_problems())
+
+    parts = F.array_prepend(F.coalesce("features", F.array()), None)
+    rows = rows.select("document_id", "own", F.posexplode(parts).alias("feature_no", "feature"))
+    rows = compute_once(rows, members=json_text.as_object(F.col("feature")))
+    rows = compute_once(rows, properties=json_text.as_object(F.col("members.properties")))
+    rows = compute_once(rows, counts=json_text.as_object(F.col("properties.counts_12mo")))
+    feature_no = F.col("feature_no")
+    problems = F.when(feature_no == 0, F.col("own")).otherwise(_feature_problems())
+    return rows.select(
+        "document_id", feature_no.cast("long"), F.explode(problems).alias("path", "problem")
+    )
 
 
 @reusable
 def _document_problems() -> Column:
     features = _problem("members", "features", lambda _: F.isnotnull("features"))
-    return _as_map({**_root_rules("FeatureCollection"), "features": features})
+    return _broken({**_root_rules("FeatureCollection"), "features": features})
 
 
 @reusable
@@ -58,54 +89,30 @@ def _feature_problems() -> Column:
     rules[counts] = _problem("properties", "counts_12mo", lambda _: F.isnotnull("counts"), False)
     for name in PUBLISHED_COUNTS:
         rules[f"{counts}.{name}"] = _problem("counts", name, json_text.is_whole_number, False)
-    return _as_map(rules)
-
-
-def _is_geometry(value: Column) -> Column:
-    return F.is_variant_null(value) | json_text.as_object(value).isNotNull()
+    return _broken(rules)
 
 
-def _broken(rows: DataFrame, keys: Sequence[str], problems: Column) -> DataFrame:
-    found = F.map_filter(problems, lambda _, problem: problem.isNotNull())
-    return rows.select(*keys, F.explode(found).alias("path", "problem"))
-
-
-def feature_violations(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, ``path`` and ``problem`` for each rule that the variant ``feature`` breaks."""
-    features = compute_once(features, members=json_text.as_object(F.col("feature")))
-    features = compute_once(features, properties=json_text.as_object(F.col("members.properties")))
-    features = compute_once(features, counts=json_text.as_object(F.col("properties.counts_12mo")))
-    return _broken(features, keys, _feature_problems())
-
+def _root_rules(type_name: str) -> dict[str, Column]:
+    return {
+        "$": F.when(F.col("members").isNull(), "invalid"),
+        "type": _problem("members", "type", lambda value: json_text.is_word(value, type_name)),
+    }
 
-def document_violations(documents: DataFrame) -> DataFrame:
-    """Every rule that each ``document_text`` breaks; ``feature_no`` is 0 for the document's own.
 
-    Nothing below a missing or invalid member is reported.
-    """
-    json_text.allow_repeated_members(documents.sparkSession)
-    root = json_text.parse_document("document_text")
-    documents = compute_once(documents, members=json_text.as_object(root))
-    documents = compute_once(documents, features=json_text.as_array(F.col("members.features")))
-    keys = ["document_id", "feature_no"]
-    features = documents.select("document_id", F.posexplode("features").alias("index", "feature"))
-    features = features.withColumn("feature_no", F.col("index").cast("long") + 1)
-    documents = documents.withColumn("feature_no", F.lit(0).cast("long"))
-    own = _broken(documents, keys, _document_problems())
-    return own.unionByName(feature_violations(features, keys))
+def _is_geometry(value: Column) -> Column:
+    return F.is_variant_null(value) | json_text.as_object(value).isNotNull()
 
 
-def venue_violations(features: DataFrame) -> DataFrame:
-    """Every rule that the rows of ``venue_features`` would break once written."""
-    as_json = features.select(
-        "feature.properties.premise_id", F.to_variant_object("feature").alias("feature")
-    )
-    return feature_violations(as_json, ["premise_id"])
+def _problem(
+    owner: str, name: str, is_valid: Callable[[Column], Column], required: bool = True
+) -> Column:
+    """What is wrong with a member of the object in the column ``owner``, if that is an object."""
+    value = F.col(owner)[name]
+    problem = F.when(value.isNull(), "missing" if required else None)
+    return F.when(F.col(owner).isNotNull(), problem.when(~is_valid(value), "invalid"))
 
 
-def require_valid(features: DataFrame) -> None:
-    """Raise unless every row of ``venue_features`` keeps the rules."""
-    examples = venue_violations(features).orderBy("premise_id", "path").take(_EXAMPLES_IN_ERROR)
-    if examples:
-        listed = "; ".join(f"{row.premise_id}: {row.path} is {row.problem}" for row in examples)
-        raise ValidationError(f"venues break the published rules, for example {listed}")
+def _broken(rules: Mapping[str, Column]) -> Column:
+    """A map from path to problem, for the paths that have one."""
+    problems = F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
+    return F.map_filter(problems, lambda _, problem: problem.isNotNull())
