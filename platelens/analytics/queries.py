@@ -1,6 +1,6 @@
 """Named reports on visits, infractions, scores and searches."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,25 +16,31 @@ LAST_SNAPSHOT = date(2025, 8, 1)
 AUDIT_DRAW = "2025-08"
 
 
-def closure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_spells(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Each period that a premise stayed closed, and the visit that let it reopen."""
-    return visits.closure_spells(feed_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.closure_spells(feed_visits(spark, data_dir), as_of.date())
 
 
-def followup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def followup_outcomes(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Which result follows each kind of visit, and after how many days."""
-    return visits.followup_outcomes(feed_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.followup_outcomes(feed_visits(spark, data_dir), as_of.date())
 
 
-def approx_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_visit_gaps(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """The usual and the long waits for the next inspection, by year and result."""
-    return visits.visit_gap_quantiles(feed_visits(spark, data_dir), REPORT_TIME.date())
+    return visits.visit_gap_quantiles(feed_visits(spark, data_dir), as_of.date())
 
 
-def overdue_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_premises(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """The work list of premises that are past due for a visit, most urgent first."""
     return visits.overdue_premises(
-        feed_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME.date()
+        feed_visits(spark, data_dir), premise_scores(spark, data_dir, as_of), as_of.date()
     )
 
 
@@ -58,34 +64,49 @@ def frequent_infraction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return infractions.frequent_infraction_sets(clean_feed(spark, data_dir))
 
 
-def visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Scores by visit beside scores by row, showing whom repeated rows and resends penalise."""
     return scores.visit_scores(
-        feed_visits(spark, data_dir), premise_scores(spark, data_dir), REPORT_TIME
+        feed_visits(spark, data_dir), premise_scores(spark, data_dir, as_of), as_of
     )
 
 
-def score_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each premise's score at the start of each of the last 36 months, and return them."""
+def score_history(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first: date = FIRST_SNAPSHOT,
+    last: date = LAST_SNAPSHOT,
+) -> DataFrame:
+    """Store each premise's score at the start of each month in a range, and return them."""
     out = out or work_folder(spark, "score-history")
-    return scores.backfill_scores(clean_feed(spark, data_dir), FIRST_SNAPSHOT, LAST_SNAPSHOT, out)
+    return scores.backfill_scores(clean_feed(spark, data_dir), first, last, out)
 
 
-def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_transitions(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT
+) -> DataFrame:
     """How many premises move between risk buckets from one month to the next."""
-    history = scores.score_history(clean_feed(spark, data_dir), FIRST_SNAPSHOT, LAST_SNAPSHOT)
-    return scores.bucket_transitions(history, FIRST_SNAPSHOT)
+    history = scores.score_history(clean_feed(spark, data_dir), first, last)
+    return scores.bucket_transitions(history, first)
 
 
-def chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_outlook(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The day on which each warning will change by itself, as the findings behind it age out."""
+    return scores.bucket_outlook(clean_feed(spark, data_dir), as_of)
+
+
+def chain_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """How the businesses that trade under one name at three or more addresses compare."""
-    venues = score_venues(clean_feed(spark, data_dir), REPORT_TIME, ["name", "address"])
+    venues = score_venues(clean_feed(spark, data_dir), as_of, ["name", "address"])
     return scores.chain_scorecard(venues)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, draw: str = AUDIT_DRAW) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, draw: str = AUDIT_DRAW, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """A repeatable sample of venues to audit, weighted toward the riskier buckets."""
-    return scores.audit_sample(premise_scores(spark, data_dir), draw)
+    return scores.audit_sample(premise_scores(spark, data_dir, as_of), draw)
 
 
 def approx_premises_inspected(spark: SparkSession, data_dir: str) -> DataFrame:

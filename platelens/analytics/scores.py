@@ -1,14 +1,14 @@
-"""Risk scores seen other ways: by visit, by month, by chain, and sampled for audit."""
+"""Risk scores seen other ways: by visit, by month, ahead, by chain, and sampled for audit."""
 
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platelens.functions.dates import utc_day, years_before
-from platelens.functions.risk import AVOID, CAUTION, SAFE
+from platelens.functions.dates import micros_of_day, utc_day, years_before
+from platelens.functions.risk import AVOID, CAUTION, FULL_SCORE, NOT_RECENT_PENALTY, SAFE
 from platelens.functions.text import fold_text, strip
-from platelens.operators.scoring import COUNTERS, count_rows, with_score
+from platelens.operators.scoring import COUNTERS, count_rows, is_recent, with_score
 from platelens.plans.ranking import number_rows
 from platelens.sinks.tables import PartitionedTable
 
@@ -114,6 +114,40 @@ def bucket_transitions(history: DataFrame, first: date) -> DataFrame:
     return moves.withColumn("share", F.col("premises") / leaving)
 
 
+def bucket_outlook(inspections: DataFrame, as_of: datetime) -> DataFrame:
+    """When each venue that is not safe will next be rated differently, if no more rows arrive.
+
+    Builds are taken to run daily at the time of ``as_of``. Rows are counted by the day on which
+    they age out, so a premise's window is bounded by the calendar.
+    """
+    leaving = (
+        inspections.where(is_recent(as_of))
+        .groupBy("premise_id", _ages_out_on(as_of).alias("changes_on"))
+        .agg(*count_rows(F.lit(True)))
+    )
+    backwards = Window.partitionBy("premise_id").orderBy(F.desc("changes_on"))
+    until_then = with_score(leaving.withColumns({c: F.sum(c).over(backwards) for c in COUNTERS}))
+    steps = until_then.withColumns(
+        {
+            "next_score": F.lag("score", 1, FULL_SCORE - NOT_RECENT_PENALTY).over(backwards),
+            "next_bucket": F.lag("bucket", 1, SAFE).over(backwards),
+        }
+    )
+    step = F.struct("changes_on", "next_score", "next_bucket")
+    premises = steps.groupBy("premise_id").agg(
+        F.min_by(F.struct("score", "bucket"), "changes_on").alias("now"),
+        F.min(F.when(F.col("next_bucket") != F.col("bucket"), step)).alias("change"),
+    )
+    return premises.select("premise_id", "now.*", "change.*").where(F.col("bucket") != SAFE)
+
+
+def _ages_out_on(as_of: datetime) -> Column:
+    """The first day whose build no longer counts a row; a year from 29 February is 1 March."""
+    micros = F.unix_micros("inspection_date") - micros_of_day(as_of)
+    next_build = F.date_add(utc_day(F.timestamp_micros(micros)), 1)
+    return F.date_add(F.add_months(F.trunc(next_build, "month"), 12), F.day(next_build) - 1)
+
+
 def bucket_counts() -> list[Column]:
     """Aggregates: how many venues of a group are rated ``caution`` and ``avoid for now``."""
     return [

@@ -1,4 +1,7 @@
-"""Run the inspection jobs and named queries from the command line or with spark-submit."""
+"""Run the inspection jobs and named queries from the command line or with spark-submit.
+
+``@FILE`` stands for the arguments in that file, one per line, so a feed's settings can be kept.
+"""
 
 import argparse
 import inspect
@@ -8,14 +11,15 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.catalog import named_queries
+from platelens.catalog import Query, named_queries
 from platelens.datasets import clean_feed
 from platelens.errors import CommitConflict, FeedError, ValidationError
 from platelens.jobs import daily, exports, per_source, release
 from platelens.lookup.search import lookup_published
 from platelens.operators.fields import FIELDS
 from platelens.session import build_session
-from platelens.settings import FAIL, MODES, BuildSettings
+from platelens.settings import FAIL, MODES, BuildSettings, as_utc
+from platelens.sinks.versions import VersionedFolder
 from platelens.sources import feed, published
 from platelens.sources.tables import read_table
 
@@ -69,18 +73,32 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search published CSV files by name or address, and list each hit's history."""
+    files = options.files
+    if VersionedFolder(spark, files).version:
+        files = release.Release.current(spark, files).inspections_path
     if options.mixed_headers:
-        records = published.published_records(feed.read_whole_files(spark, options.files))
+        records = published.published_records(feed.read_whole_files(spark, files))
     else:
-        records = published.read_published(spark, options.files)
+        records = published.read_published(spark, files)
     _deliver(lookup_published(records, options.search).orderBy("hit_no", "line_no"), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on the warehouse tables."""
     query = named_queries()[options.name]
-    extra = {"out": options.out} if "out" in options else {}
-    _deliver(query(spark, options.tables, **extra), options)
+    chosen = {option.name: getattr(options, option.name) for option in _options_of(query)}
+    _deliver(query(spark, options.tables, **chosen), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the subfolders of an output that earlier or stopped runs left, and that can expire."""
+    for path in VersionedFolder(spark, options.out).unused_paths():
+        print(path)
+
+
+def _options_of(query: Query) -> list[inspect.Parameter]:
+    """The parameters of a named query after its session and its tables."""
+    return list(inspect.signature(query).parameters.values())[2:]
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -90,6 +108,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=120)
 
 
+def _moment(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
 def _field_entry(text: str) -> tuple[str, str]:
     field, _, header = text.partition("=")
     if field not in FIELDS or not header:
@@ -105,13 +127,13 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line", action="store_true", help="every record is one line, so files can be split"
     )
     tables.add_argument("tables", help="the folder of the warehouse tables")
-    out.add_argument("out", help="the folder to publish to")
+    out.add_argument("out", help="the output folder")
     now = datetime.now(timezone.utc).replace(microsecond=0)
-    as_of.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="default: now")
+    as_of.add_argument("--as-of", type=_moment, default=now, help="default: now")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print if not")
 
-    parser = argparse.ArgumentParser(prog="platelens", description=__doc__)
+    parser = argparse.ArgumentParser("platelens", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser):
@@ -132,13 +154,20 @@ def _parser() -> argparse.ArgumentParser:
     for end in ("first", "last"):
         rebuild.add_argument(end, type=date.fromisoformat, help=f"the {end} run date")
     lookup = add("lookup", _lookup, result)
-    lookup.add_argument("files", help="published CSV files: a file, a folder or a pattern")
+    lookup.add_argument("files", help="a folder of releases, or a CSV file, folder or pattern")
     lookup.add_argument("search")
     lookup.add_argument("--mixed-headers", action="store_true", help="the files' headers differ")
+    add("unused", _unused, out)
 
+    readers = {datetime: _moment, date: date.fromisoformat, int: int}
     names = add("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in named_queries().items():
         subparser = names.add_parser(name, parents=[tables, result], help=query.__doc__)
-        if "out" in inspect.signature(query).parameters:
-            subparser.add_argument("--out", help="the folder for the job's tables and progress")
+        for option in _options_of(query):
+            subparser.add_argument(
+                "--" + option.name.replace("_", "-"),
+                type=readers.get(option.annotation, str),
+                default=option.default,
+                help="default: %(default)s",
+            )
     return parser

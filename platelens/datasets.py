@@ -1,11 +1,12 @@
 """The datasets that many named queries start from, as lazy plans over the warehouse tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.lookup import places
 from platelens.operators import cleaning, scoring, visits
 from platelens.operators.fields import conform_feed
-from platelens.settings import REPORT_TIME
 from platelens.sources import landed
 from platelens.sources.tables import read_table
 
@@ -35,9 +36,9 @@ def feed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.inspection_visits(clean_feed(spark, data_dir))
 
 
-def premise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def premise_scores(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The counters, score and bucket of each premise in the main feed."""
-    return scoring.score_premises(clean_feed(spark, data_dir), REPORT_TIME)
+    return scoring.score_premises(clean_feed(spark, data_dir), as_of)
 
 
 def feed_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        """The names of the files and folders in a folder, in order."""
+        entries = self._files.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()

@@ -79,11 +79,16 @@ def instant_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def micros_of_day(moment: datetime) -> int:
+    """The microseconds from the start of a moment's UTC day."""
+    moment = as_utc(moment)
+    midnight = moment.replace(hour=0, minute=0, second=0, microsecond=0)
+    return (moment - midnight) // timedelta(microseconds=1)
+
+
 @reusable
 def years_before(as_of: datetime, years: Column | int) -> Column:
     """Go back whole calendar years, keeping the time of day; 29 February may become the 28th."""
-    as_of = as_utc(as_of)
-    time_of_day = as_of - as_of.replace(hour=0, minute=0, second=0, microsecond=0)
     months = F.least(F.lit(years), F.lit(_LONGEST_WINDOW_YEARS)) * -12
-    midnight = day_start(F.add_months(F.lit(as_of.date()), months))
-    return F.timestamp_micros(F.unix_micros(midnight) + time_of_day // timedelta(microseconds=1))
+    midnight = day_start(F.add_months(F.lit(as_utc(as_of).date()), months))
+    return F.timestamp_micros(F.unix_micros(midnight) + micros_of_day(as_of))

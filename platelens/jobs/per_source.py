@@ -85,8 +85,10 @@ def build_sources(
     path = releases.path(subfolder)
 
     judged = landed.judge_files(landed.parse_files(files, sources))
-    records = cleaning.trailing_years(clean_records(judged), F.col("window_years"), as_of)
-    with cached(records.drop("window_years")) as clean:
+    with (
+        cached(landed.without_accepted_text(judged)) as judged,
+        cached(_in_own_window(clean_records(judged), as_of)) as clean,
+    ):
         named = cleaning.drop_unnamed(clean).withColumn("src_seq", F.struct("file_id", "record_no"))
         venues = scoring.score_venues(named, as_of, scoring.FULL_DESCRIPTION, _VENUE_KEY)
         features = validated(scoring.venue_features(venues, keep=_SOURCE))
@@ -103,6 +105,10 @@ def build_sources(
     return SourcesRelease(spark, path)
 
 
+def _in_own_window(records: DataFrame, as_of: datetime) -> DataFrame:
+    return cleaning.trailing_years(records, F.col("window_years"), as_of).drop("window_years")
+
+
 def _metadata(sources: DataFrame, features: DataFrame, as_of: datetime) -> DataFrame:
     counted = sources.join(features.groupBy(*_SOURCE).count(), _SOURCE, "left")
     source, years = F.col("source_url"), F.col("window_years")

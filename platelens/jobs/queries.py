@@ -23,36 +23,46 @@ from platelens.sources.tables import read_table
 
 SOURCE_NAME = "inspection_feed"
 FIRST_RUN_DATE = date(2025, 8, 27)
+LAST_RUN_DATE = REPORT_TIME.date()
 PREVIOUS_REPORT_TIME = datetime(2025, 7, 29, 12, tzinfo=timezone.utc)
 
 
-def publish_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def publish_release(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Run the whole build, quarantining unnamed rows, and measure each output of the release."""
     return release.publish_feed(
         raw_feed(spark, data_dir),
         SOURCE_NAME,
         out or work_folder(spark, "releases"),
-        BuildSettings(REPORT_TIME, mode=QUARANTINE),
+        BuildSettings(as_of, mode=QUARANTINE),
         read_table(spark, data_dir, "stored_days"),
     ).summary()
 
 
-def build_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_sources(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Build every publisher's landed files under its own settings, and return all the venues."""
     return per_source.build_sources(
         read_table(spark, data_dir, "feed_sources"),
         read_table(spark, data_dir, "feed_files"),
-        REPORT_TIME,
+        as_of,
         out or work_folder(spark, "sources"),
     ).venues()
 
 
-def daily_rebuild(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the venues for each of the last three days, and summarise each release by bucket."""
+def daily_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first: date = FIRST_RUN_DATE,
+    last: date = LAST_RUN_DATE,
+) -> DataFrame:
+    """Publish the venues for each day in a range, and summarise each release by bucket."""
     out = out or work_folder(spark, "daily")
-    period = (FIRST_RUN_DATE, REPORT_TIME.date())
-    daily.daily_rebuild(clean_feed(spark, data_dir), *period, SOURCE_NAME, out)
-    return daily.release_summary(spark, *period, out)
+    daily.daily_rebuild(clean_feed(spark, data_dir), first, last, SOURCE_NAME, out)
+    return daily.release_summary(spark, first, last, out)
 
 
 def export_inspections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -62,10 +72,12 @@ def export_inspections(spark: SparkSession, data_dir: str, out: str | None = Non
     return read_inspections(spark, path, row_number="row_no")
 
 
-def export_venue_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_venue_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Publish the scored venues as validated GeoJSON, and read the features back."""
     inspections = named_feed(spark, data_dir)
-    venues = scoring.score_venues(inspections, REPORT_TIME, scoring.FULL_DESCRIPTION)
+    venues = scoring.score_venues(inspections, as_of, scoring.FULL_DESCRIPTION)
     return read_features(spark, exports.export_venues(venues, out or work_folder(spark, "venues")))
 
 
@@ -76,18 +88,24 @@ def slim_export(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return cleaning.slim_inspections(raw)
 
 
-def run_metadata(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Record a run over all years and a run over the last two, and read both records back."""
+def run_metadata(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    years: int = WINDOW_YEARS,
+) -> DataFrame:
+    """Record a run over all years and a run over the last few, and read both records back."""
     out = out or work_folder(spark, "metadata")
     latest = F.max("inspection_date").alias("inspection_date")
     premises = materialize(named_feed(spark, data_dir).groupBy("premise_id").agg(latest))
 
-    def record(years: int) -> DataFrame:
-        venues = cleaning.trailing_years(premises, years, REPORT_TIME)
-        run = metadata.run_metadata(venues, SOURCE_NAME, years, REPORT_TIME)
-        path = exports.export_metadata(run, f"{out}/years={years}")
+    def record(window: int) -> DataFrame:
+        venues = cleaning.trailing_years(premises, window, as_of)
+        run = metadata.run_metadata(venues, SOURCE_NAME, window, as_of)
+        path = exports.export_metadata(run, f"{out}/years={window}")
         return metadata.read_metadata(spark, path).select(
-            F.lit(years).alias("window_years"),
+            F.lit(window).alias("window_years"),
             "updated_at",
             "source_url",
             "total_venues",
@@ -95,7 +113,7 @@ def run_metadata(spark: SparkSession, data_dir: str, out: str | None = None) ->
             F.col("window.end").alias("window_end"),
         )
 
-    return reduce(DataFrame.unionByName, map(record, (0, WINDOW_YEARS)))
+    return reduce(DataFrame.unionByName, map(record, (0, years)))
 
 
 def upsert_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -117,11 +135,18 @@ def day_versions(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return table.read()
 
 
-def merge_venue_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def merge_venue_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    previous: datetime = PREVIOUS_REPORT_TIME,
+    years: int = WINDOW_YEARS,
+) -> DataFrame:
     """Bring last month's venue table up to date, and report each insert, update and delete."""
     inspections = clean_feed(spark, data_dir)
     table = KeyedTable(spark, out or work_folder(spark, "venue-table"), scoring.PREMISE)
     if not table.exists():
-        table.replace(merges.venues_as_of(inspections, PREVIOUS_REPORT_TIME, WINDOW_YEARS))
-    current = merges.venues_as_of(inspections, REPORT_TIME, WINDOW_YEARS)
+        table.replace(merges.venues_as_of(inspections, previous, years))
+    current = merges.venues_as_of(inspections, as_of, years)
     return merges.merge_venue_changes(table, current)

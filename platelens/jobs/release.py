@@ -12,15 +12,17 @@ It comes into force with a single commit after all of these exist, so a run that
 point leaves the previous release whole.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.errors import ValidationError
 from platelens.functions.numbers import total
 from platelens.operators import cleaning, days, scoring
+from platelens.operators.fields import conform_feed
 from platelens.plans.staging import cached, run_together
 from platelens.quality.venue_rules import validated
 from platelens.settings import FAIL, BuildSettings
@@ -31,6 +33,12 @@ from platelens.sinks.versions import VersionedFolder
 from platelens.sources.feed import CSV, read_feed
 from platelens.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+_COUNTS_MESSAGE = (
+    "read %(raw_rows)s rows: %(bad_date_rows)s had a bad date and %(too_old_rows)s were too old"
+)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -44,13 +52,18 @@ class Release:
         """The release that is in force in an output folder."""
         return cls(spark, VersionedFolder(spark, out).current_path())
 
+    @property
+    def inspections_path(self) -> str:
+        """The folder of the inspection CSV, which the lookup is served from."""
+        return f"{self.path}/inspections"
+
     def venues(self) -> DataFrame:
         """The venue features, flattened."""
         return read_features(self.spark, f"{self.path}/venues")
 
     def inspections(self) -> DataFrame:
         """The rows of the inspection CSV."""
-        return read_inspections(self.spark, f"{self.path}/inspections")
+        return read_inspections(self.spark, self.inspections_path)
 
     def days(self) -> DataFrame:
         """The keyed table."""
@@ -126,13 +139,14 @@ def publish_feed(
     subfolder = releases.new_subfolder("release")
     path = releases.path(subfolder)
 
-    inspections = cleaning.clean_inspections(raw, settings.field_map, settings.date_formats)
-    with cached(cleaning.trailing_years(inspections, settings.years, settings.as_of)) as clean:
+    counts = Observation()
+    with cached(_clean(raw, settings, counts)) as clean:
         named, unnamed = cleaning.drop_unnamed(clean), cleaning.unnamed_rows(clean)
         if settings.mode == FAIL:
             _require_none(unnamed)
         venues = scoring.score_venues(named, settings.as_of, scoring.FULL_DESCRIPTION)
         features = validated(scoring.venue_features(venues))
+        log.warning(_COUNTS_MESSAGE, counts.get)
         merged_days = days.upsert_days(stored_days, named)
         run_together(
             spark,
@@ -149,6 +163,13 @@ def publish_feed(
     return release
 
 
+def _clean(raw: DataFrame, settings: BuildSettings, counts: Observation) -> DataFrame:
+    """The clean rows in the build's window. ``counts`` learns what became of the others."""
+    typed = cleaning.type_fields(conform_feed(raw, settings.field_map), settings.date_formats)
+    typed = typed.observe(counts, *cleaning.count_by_date(settings.years, settings.as_of))
+    return cleaning.trailing_years(cleaning.drop_undated(typed), settings.years, settings.as_of)
+
+
 def _require_none(unnamed: DataFrame) -> None:
     found = unnamed.agg(F.count("*").alias("rows"), F.min("src_seq").alias("first_seq")).first()
     if found.rows:

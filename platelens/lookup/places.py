@@ -50,18 +50,13 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
     return totals.select(*keys, "latest.*", "row_count")
 
 
-def latest_by_spelling(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The latest page row, and the number of rows, for each exact name and address."""
-    counted = with_instant(rows).withColumn("row_count", F.lit(1))
-    return keep_latest(counted, ["name", "address"], fields)
-
-
 def latest_by_place(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """One row per ``place_key``: name, address, ``fields``, instant and position of its latest row.
 
     Rows are first reduced by exact spelling, so folding runs once per spelling, not per row.
     """
-    spellings = with_place_key(latest_by_spelling(rows, fields))
+    counted = with_instant(rows).withColumn("row_count", F.lit(1))
+    spellings = with_place_key(keep_latest(counted, ["name", "address"], fields))
     return keep_latest(spellings, ["place_key"], ["name", "address", *fields])
 
 

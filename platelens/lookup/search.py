@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 from platelens.functions.text import fold_string, fold_text
 from platelens.lookup import places as place_list
 from platelens.lookup.history import history_order
+from platelens.lookup.substrings import needle_matches, searchable
 from platelens.operators.cleaning import drop_unnamed, is_named
 from platelens.plans.joins import lookup_join
-from platelens.plans.ranking import top_per_key
-from platelens.plans.staging import materialize, measure, spread
+from platelens.plans.staging import materialize, measure
 
 log = logging.getLogger(__name__)
 
 MAX_HITS = 50
 
-# A needle is indexed by its first bytes: as many as the greatest of these sizes that it reaches.
-_HEAD_SIZES = [1, 2, 4, 8]
-
 
 def match_places(places: DataFrame, search: str | None) -> DataFrame:
     """The places that match a search. One that folds to nothing matches nothing."""
@@ -76,56 +73,21 @@ def lookup_published(records: DataFrame, search: str | None, k: int = MAX_HITS)
 
 
 def search_many(places: DataFrame, searches: DataFrame, k: int = MAX_HITS) -> DataFrame:
-    """``search_places`` for every distinct ``q``, without pairing searches with places.
+    """``search_places`` for every distinct ``q``. Searches that fold alike are answered once.
 
-    A place proposes only those of its substrings that start like some needle and are as long as
-    it, and these are looked up by equality. The work per place is thus bounded by its own text,
-    however many searches there are.
+    Matches are ranked by instant and source position alone, and only the hits get their key back.
     """
+    places = searchable(places)
     typed = searches.select("q").distinct().withColumn("needle", fold_text("q"))
     typed = materialize(typed.where(F.col("needle") != ""))
-    matches = needle_matches(spread(places, "place_key"), typed.select("needle").distinct())
-    hits = top_per_key(matches, ["needle"], place_list.newest_first(), k, "hit_no")
-    return hits.join(typed, "needle").select("q", "hit_no", "place_key", "inspected_at")
-
-
-def needle_matches(places: DataFrame, needles: DataFrame) -> DataFrame:
-    """Each pair of a distinct ``needle`` and a place that holds it, exactly once.
-
-    Texts are cut as UTF-8 bytes, which takes constant time at any offset and is just as exact,
-    since no character's bytes occur inside another's.
-    """
-    text, start, length = F.col("bytes"), F.col("start"), F.col("length")
-    needles = measure(needles.select("needle", F.col("needle").cast("binary").alias("bytes")))
-    size = F.length(text)
-    head_size = F.array_max(F.filter(F.lit(_HEAD_SIZES), lambda head: head <= size))
-    lengths_by_head = needles.table.groupBy(F.substring(text, 1, head_size).alias("head")).agg(
-        F.collect_set(size).alias("lengths")
-    )
-
-    texts = place_list.with_folded_text(places).select(
-        "*", F.posexplode(F.array("folded_name", "folded_address")).alias("text_no", "text")
-    )
-    fits = start + length <= size + 1
-    heads = (
-        texts.withColumn("bytes", F.col("text").cast("binary"))
-        .where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("length", F.explode(F.lit(_HEAD_SIZES)))
-        .where(fits)
-        .withColumn("head", F.substring(text, start, length))
-    )
-    proposed = (
-        lookup_join(heads, lengths_by_head, ["head"], spread_by="src_seq")
-        .withColumn("length", F.explode("lengths"))
-        .where(fits)
-        .withColumn("bytes", F.substring(text, start, length))
-    )
-    found = lookup_join(proposed, needles, ["bytes"], spread_by="src_seq")
-
-    # Keeping only a needle's first occurrence in a place spares a shuffle to remove repeats.
-    just_short = F.substring(F.col("text").cast("binary"), 1, start + length - 2)
-    found_before = F.contains(just_short, text) | (
-        (F.col("text_no") > 0) & F.contains("folded_name", "needle")
+    # A dense rank gives one number to all occurrences of a needle in one place.
+    hit_no = F.dense_rank().over(Window.partitionBy("needle").orderBy(*place_list.newest_first()))
+    hits = (
+        needle_matches(places, typed.select("needle"))
+        .withColumn("hit_no", hit_no)
+        .where(F.col("hit_no") <= k)
+        .select("needle", "hit_no", "src_seq")
+        .distinct()
     )
-    return found.where(~found_before).select("needle", "place_key", "inspected_at", "src_seq")
+    answers = hits.join(typed, "needle").join(places, "src_seq")
+    return answers.select("q", "hit_no", "place_key", "inspected_at")

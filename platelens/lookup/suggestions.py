@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions.text import fold_text
-from platelens.lookup.search import needle_matches
+from platelens.lookup.substrings import needle_matches, searchable
 from platelens.plans.ranking import first_per_key
 from platelens.plans.staging import materialize, measure, spread
 
@@ -18,7 +18,7 @@ def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
 
     Among equally near names, the one that more places have wins, then the lowest.
     """
-    places = materialize(spread(places, "place_key"))
+    places = searchable(places)
     asked = materialize(
         requests.select("request_id", fold_text("q").alias("needle"))
         .where(F.col("needle") != "")
@@ -27,7 +27,7 @@ def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
     )
     answered = needle_matches(places, asked.select("needle")).select("needle").distinct()
     missed = materialize(asked.join(answered, "needle", "left_anti"))
-    names = places.select(fold_text("name").alias("suggestion")).groupBy("suggestion").count()
+    names = places.groupBy(F.col("folded_name").alias("suggestion")).count()
     nearest = first_per_key(
         within_two_edits(missed.select("needle"), "needle", names, "suggestion"),
         ["needle"],

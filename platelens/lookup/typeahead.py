@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.text import fold_string
-from platelens.lookup.places import newest_first, with_folded_text
+from platelens.lookup.places import newest_first
 from platelens.lookup.search import MAX_HITS
+from platelens.lookup.substrings import fragments, searchable
 from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import top_per_key
-from platelens.plans.staging import materialize, spread
 from platelens.sinks.tables import PartitionedTable
 
-MAX_FRAGMENT_LENGTH = 3
 SHARDS = 16
 
-_TEXTS = ("folded_name", "folded_address")
-_PLACE = ("place_key", "inspected_at", "src_seq")
-
 
 def typeahead_index(places: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """For every run of up to three characters: its ``k`` newest places and how many hold it.
@@ -27,33 +23,13 @@ def typeahead_index(places: DataFrame, k: int = MAX_HITS) -> DataFrame:
     dominate the job. The pass that counts a fragment therefore also finds a time before which no
     place can rank, and the second pass sorts only the few that are newer.
     """
-    places = with_folded_text(spread(places, "place_key"))
-    held = _held_fragments(materialize(places.select(*_PLACE, *_TEXTS)))
+    held = fragments(searchable(places))
     contenders = lookup_join(held, _fragment_summary(held, k), ["fragment"], spread_by="src_seq")
     contenders = contenders.where(F.isnull("cutoff") | (F.col("inspected_at") >= F.col("cutoff")))
     hits = top_per_key(contenders, ["fragment"], newest_first(), k, "hit_no")
     return hits.select("fragment", "hit_no", "place_key", "matches")
 
 
-def _held_fragments(places: DataFrame) -> DataFrame:
-    """One row per place and distinct ``fragment`` in it.
-
-    Every fragment begins the longest one at its position. Once those are sorted, equal beginnings
-    lie together, so a fragment is new exactly if the entry before does not begin with it.
-    """
-    at_each_position = F.lit(f"(?s)(?=(.{{1,{MAX_FRAGMENT_LENGTH}}})).")
-    in_order = F.sort_array(F.concat(*(F.regexp_extract_all(t, at_each_position) for t in _TEXTS)))
-    neighbours = F.arrays_zip("longest", F.array_prepend("longest", "").alias("before"))
-    return (
-        places.withColumn("longest", in_order)
-        .select(*_PLACE, F.inline(neighbours))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("longest"))))
-        .withColumn("fragment", F.left("longest", "length"))
-        .where(~F.startswith("before", "fragment"))
-        .select(*_PLACE, "fragment")
-    )
-
-
 def _fragment_summary(held: DataFrame, k: int) -> DataFrame:
     """Each fragment's ``matches``, and a ``cutoff`` that ``k`` of its places are known to reach.
 

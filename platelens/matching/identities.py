@@ -1,15 +1,18 @@
 """How premise ids relate to place keys and to licences."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.identity import premise_id
 from platelens.functions.risk import worst_bucket
-from platelens.lookup.places import latest_by_spelling, with_place_key
+from platelens.lookup.places import with_place_key
+from platelens.operators import scoring
 from platelens.operators.cleaning import drop_unnamed
-from platelens.operators.scoring import recency
 from platelens.operators.visits import visit_rows
 from platelens.plans.ranking import first_per_key
+from platelens.plans.staging import materialize
 
 
 def identity_crosswalk(inspections: DataFrame) -> DataFrame:
@@ -27,23 +30,33 @@ def identity_crosswalk(inspections: DataFrame) -> DataFrame:
     )
 
 
-def scored_places(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each place of the page rows, with the worst score and bucket among its premises."""
-    # A spelling's latest row has a date exactly if any of its rows has one.
-    premise = F.when(F.col("inspected_at").isNotNull(), premise_id("name", "address"))
-    spellings = with_place_key(latest_by_spelling(rows))
-    # Undated spellings join on their place key, which matches no id and spreads them evenly.
-    spellings = spellings.withColumn("wanted", F.coalesce(premise, "place_key"))
-    latest = F.max_by(F.struct("name", "address"), recency(rows, "inspected_at"))
+def scored_places(typed: DataFrame, as_of: datetime) -> DataFrame:
+    """Each place in a typed feed, with the worst score and bucket among its premises.
+
+    Both identities follow from the name and address, so the feed is read once and reduced by
+    spelling. A spelling has a premise only if one of its rows has a date.
+    """
+    spellings = typed.groupBy("name", "address").agg(
+        F.max(scoring.recency(typed)).alias("recency"),
+        *scoring.count_rows(scoring.is_recent(as_of)),
+    )
+    spellings = materialize(spellings.withColumn("premise_id", premise_id("name", "address")))
+    scores = scoring.with_score(spellings.groupBy("premise_id").agg(*scoring.add_counters()))
+
+    def if_dated(column: str) -> Column:
+        return F.when(F.isnotnull("recency.inspection_date"), F.col(column))
+
+    latest = F.max_by(F.struct("name", "address"), "recency")
     return (
-        spellings.join(scores, F.col("wanted") == F.col("premise_id"), "left")
+        with_place_key(drop_unnamed(spellings, drop_empty=True))
+        .join(scores.select("premise_id", "score", "bucket"), "premise_id")
         .groupBy("place_key")
         .agg(
             latest["name"].alias("name"),
             latest["address"].alias("address"),
-            F.count_distinct("premise_id").alias("premises"),
-            F.min("score").alias("lowest_score"),
-            worst_bucket(F.col("bucket")).alias("worst_bucket"),
+            F.count_distinct(if_dated("premise_id")).alias("premises"),
+            F.min(if_dated("score")).alias("lowest_score"),
+            worst_bucket(if_dated("bucket")).alias("worst_bucket"),
         )
     )
 

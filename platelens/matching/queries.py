@@ -1,8 +1,10 @@
 """Named queries on the identity of businesses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.datasets import clean_feed, feed_page_rows, premise_scores
+from platelens.datasets import clean_feed, feed_page_rows, typed_feed
 from platelens.matching import entities, identities, near_duplicates
 from platelens.settings import REPORT_TIME
 
@@ -12,10 +14,9 @@ def identity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.identity_crosswalk(clean_feed(spark, data_dir))
 
 
-def scored_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_places(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Every searchable place with the worst score and bucket of the premises behind it."""
-    rows = feed_page_rows(spark, data_dir)
-    return identities.scored_places(rows, premise_scores(spark, data_dir))
+    return identities.scored_places(typed_feed(spark, data_dir), as_of)
 
 
 def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,11 @@ def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.establishment_history(clean_feed(spark, data_dir))
 
 
-def resolve_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_premises(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Premise ids joined into businesses across respellings, renamings and new licences."""
-    return entities.resolve_premises(clean_feed(spark, data_dir), REPORT_TIME)
+    return entities.resolve_premises(clean_feed(spark, data_dir), as_of)
 
 
 def near_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def _counted_cells(judged: DataFrame) -> DataFrame:
     )
     unbound = F.col("field").isNull()
     context = [F.when(unbound, F.col(name)).alias(name) for name in (*_COLUMN, "free")]
-    wanted = (F.col("cell") != "") & (~unbound | (F.col("status") == MISSING_FIELDS))
+    # A field map cannot name an empty header.
+    mappable = (F.col("status") == MISSING_FIELDS) & (F.col("header") != "")
+    wanted = (F.col("cell") != "") & (~unbound | mappable)
     return cells.where(wanted).groupBy("field", "cell", *context).count()
 
 

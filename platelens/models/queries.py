@@ -22,26 +22,37 @@ HOLD_OUT_PREMISES_FROM = datetime(2024, 9, 1, tzinfo=timezone.utc)
 FIRST_FORECAST_WEEK = date(2025, 5, 5)
 
 
-def predict_failed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each premise's chance of failing its first visit of 2025, and whether it did."""
+def predict_failed_visits(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Each premise's chance of failing its first visit after training, and whether it did."""
     visits = feed_visits(spark, data_dir)
-    return failed_visits.predict_failed_visits(visits, TRAIN_BEFORE.date(), REPORT_TIME.date())
+    return failed_visits.predict_failed_visits(visits, train_before.date(), as_of.date())
 
 
-def predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely severity of each infraction that has none or was delivered in 2025."""
-    return severity.predict_severity(conform_feed(raw_feed(spark, data_dir)), TRAIN_BEFORE)
+def predict_severity(
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
+    """The likely severity of each infraction that has none or was delivered after training."""
+    return severity.predict_severity(conform_feed(raw_feed(spark, data_dir)), train_before)
 
 
-def match_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_premises(
+    spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_PREMISES_FROM
+) -> DataFrame:
     """How likely two premises at one address are to be one business, judged without licences."""
-    return same_business.match_premises(clean_feed(spark, data_dir), HOLD_OUT_PREMISES_FROM)
+    return same_business.match_premises(clean_feed(spark, data_dir), hold_out_from)
 
 
-def forecast_weekly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_weekly_visits(
+    spark: SparkSession, data_dir: str, first_week: date = FIRST_FORECAST_WEEK
+) -> DataFrame:
     """Twelve weeks of forecast visits by result, beside what really happened."""
     visits = feed_visits(spark, data_dir)
-    return weekly_visits.forecast_weekly_visits(visits, FIRST_FORECAST_WEEK)
+    return weekly_visits.forecast_weekly_visits(visits, first_week)
 
 
 def violation_topics(spark: SparkSession, data_dir: str) -> DataFrame:

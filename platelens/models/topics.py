@@ -59,7 +59,8 @@ def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFr
         CountVectorizer(inputCol="words", outputCol="has", binary=True, vocabSize=_VOCABULARY_SIZE),
         IDF(inputCol="has", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, weightCol="count", maxIter=10, seed=seed),
+        # The block solver fails if there are fewer distinct vectors than centres.
+        KMeans(k=topics, weightCol="count", maxIter=10, seed=seed, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(worded)
     vocabulary = np.array(model.stages[0].vocabulary, dtype=object)

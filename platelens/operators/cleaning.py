@@ -112,15 +112,22 @@ def drop_anonymous(rows: DataFrame) -> DataFrame:
     return rows.where(~is_blank("name") & ~is_blank("address"))
 
 
-def ingest_counts(typed: DataFrame, years: int, as_of: datetime) -> DataFrame:
-    """One row that accounts for every feed row, and for what each output would take."""
+def count_by_date(years: int, as_of: datetime) -> list[Column]:
+    """Aggregates: all typed rows, and those with a bad date, too old for the window or kept."""
     dated = F.col("inspection_date").isNotNull()
     kept = in_window(years, as_of)
-    return typed.agg(
+    return [
         F.count("*").alias("raw_rows"),
         F.count_if(~dated).alias("bad_date_rows"),
         F.count_if(dated & ~kept).alias("too_old_rows"),
         F.count_if(dated & kept).alias("kept_rows"),
+    ]
+
+
+def ingest_counts(typed: DataFrame, years: int, as_of: datetime) -> DataFrame:
+    """One row that accounts for every feed row, and for what each output would take."""
+    return typed.agg(
+        *count_by_date(years, as_of),
         F.count_if(is_named()).alias("slim_rows"),
         F.count_if(is_named(drop_empty=True)).alias("page_rows"),
     )

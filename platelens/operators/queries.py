@@ -1,6 +1,7 @@
 """Named queries on the main feed and the keyed table."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +22,25 @@ def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.canonical_inspections(cleaning.drop_undated(typed), "src_seq", "delivered_at")
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many feed rows are read, dropped for their date, too old for two years, or kept."""
-    return cleaning.ingest_counts(typed_feed(spark, data_dir), WINDOW_YEARS, REPORT_TIME)
+def ingest_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, years: int = WINDOW_YEARS
+) -> DataFrame:
+    """How many feed rows are read, dropped for their date, older than the window, or kept."""
+    return cleaning.ingest_counts(typed_feed(spark, data_dir), years, as_of)
 
 
-def venue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, years: int = 0
+) -> DataFrame:
     """Each premise's latest inspection, twelve-month counts, risk score and bucket."""
-    return scoring.venue_scores(raw_feed(spark, data_dir), BuildSettings(REPORT_TIME))
+    return scoring.venue_scores(raw_feed(spark, data_dir), BuildSettings(as_of, years))
 
 
-def trailing_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean inspections that a build with a two-year window keeps."""
-    kept = cleaning.trailing_years(clean_feed(spark, data_dir), WINDOW_YEARS, REPORT_TIME)
+def trailing_years(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, years: int = WINDOW_YEARS
+) -> DataFrame:
+    """The clean inspections that a build with a window of so many years keeps."""
+    kept = cleaning.trailing_years(clean_feed(spark, data_dir), years, as_of)
     return cleaning.canonical_inspections(kept, "src_seq")
 
 
@@ -43,16 +50,16 @@ def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.canonical_inspections(latest, "src_seq")
 
 
-def recent_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_counters(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The twelve-month counts of each premise that was inspected in that time."""
-    return scoring.recent_counters(clean_feed(spark, data_dir), REPORT_TIME)
+    return scoring.recent_counters(clean_feed(spark, data_dir), as_of)
 
 
-def attach_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_counters(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Each stored premise with its recent counts in the feed; zeros show that it went quiet."""
     stored = read_table(spark, data_dir, "stored_days")
     premises = stored.groupBy("premise_id").agg(F.max("inspection_date").alias("last_stored_day"))
-    return scoring.attach_counters(premises, recent_counters(spark, data_dir))
+    return scoring.attach_counters(premises, recent_counters(spark, data_dir, as_of))
 
 
 def one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from platelens.functions.dates import utc_day
 from platelens.functions.labels import FAILED_RESULTS, KNOWN_RESULTS, OTHER
 from platelens.functions.text import non_empty
 from platelens.operators.cleaning import drop_anonymous
-from platelens.plans.ranking import first_per_key
 
 VISIT_KEY = ("premise_id", "visit_date")
 
@@ -21,20 +20,25 @@ def visit_rows(inspections: DataFrame) -> DataFrame:
 
 
 def inspection_visits(inspections: DataFrame) -> DataFrame:
-    """One row per premise and day. A later delivery of a visit replaces the earlier ones."""
-    gravity = F.array_position(F.lit(list(KNOWN_RESULTS)), F.col("result")).cast("int")
-    deliveries = (
+    """One row per premise and day. A later delivery of a visit replaces the earlier ones.
+
+    The result travels as a number, so that both steps are hash aggregations and nothing is sorted.
+    """
+    measures = {
+        "result": F.max(F.array_position(F.lit(list(KNOWN_RESULTS)), F.col("result")).cast("int")),
+        "row_count": F.count("*"),
+        "critical": F.sum("critical_cnt"),
+        "noncritical": F.sum("noncritical_cnt"),
+        "codes": F.count_distinct(non_empty("code")),
+    }
+    return (
         visit_rows(inspections)
         .groupBy(*VISIT_KEY, "delivered_at")
-        .agg(
-            F.get(F.lit(list(VISIT_RESULTS)), F.max(gravity)).alias("result"),
-            F.count("*").alias("row_count"),
-            F.sum("critical_cnt").alias("critical"),
-            F.sum("noncritical_cnt").alias("noncritical"),
-            F.count_distinct(non_empty("code")).alias("codes"),
-        )
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .groupBy(*VISIT_KEY)
+        .agg(*(F.max_by(name, "delivered_at").alias(name) for name in measures))
+        .withColumn("result", F.get(F.lit(list(VISIT_RESULTS)), "result"))
     )
-    return first_per_key(deliveries, VISIT_KEY, [F.desc("delivered_at")]).drop("delivered_at")
 
 
 def is_failed(result: str = "result") -> Column:

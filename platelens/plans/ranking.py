@@ -54,8 +54,10 @@ def number_rows_per_key(
 ) -> DataFrame:
     """Number the rows of each non-null key from 1. ``order`` must leave no ties.
 
-    Ordinary keys go through a window. Hot keys are numbered in ranges over many tasks.
+    Ordinary keys go through a window. Hot keys are numbered in ranges over many tasks. Telling
+    them apart takes passes of its own, so the rows are materialized first.
     """
+    rows = materialize(rows)
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:

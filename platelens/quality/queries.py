@@ -1,5 +1,7 @@
 """Named data-quality queries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from platelens.quality import deliveries, premises, rows, venue_rules
 from platelens.session import work_folder
 from platelens.settings import REPORT_TIME
 from platelens.sinks.tables import KeyedTable
+from platelens.sources import landed
 from platelens.sources.tables import FEED_TEXT_COLUMNS, read_table
 
 
@@ -22,10 +25,12 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.profile_columns(raw_feed(spark, data_dir), FEED_TEXT_COLUMNS)
 
 
-def feed_row_faults(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def feed_row_faults(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Write the faulty feed rows to a review table and list each one's faults."""
     review = KeyedTable(spark, out or work_folder(spark, "faulty-rows"), ["src_seq"])
-    review.replace(rows.faulty_rows(raw_feed(spark, data_dir), REPORT_TIME))
+    review.replace(rows.faulty_rows(raw_feed(spark, data_dir), as_of))
     return review.read().select("src_seq", F.explode("faults").alias("fault"))
 
 
@@ -54,6 +59,17 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_lateness(typed_feed(spark, data_dir))
 
 
+def delivery_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows delivered on each day, marking missed days and unusual volumes."""
+    return deliveries.delivery_volumes(raw_feed(spark, data_dir))
+
+
+def source_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each publisher leaves each field blank or fills it with something unusable."""
+    judged = landed.judge_files(parsed_feed_files(spark, data_dir))
+    return rows.source_field_quality(landed.conform_records(judged))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that a publisher added or dropped from one file to the next."""
     return deliveries.header_drift(parsed_feed_files(spark, data_dir))

@@ -11,6 +11,7 @@ from platelens.functions.dates import instant_literal, to_instant
 from platelens.functions.identity import content_digest
 from platelens.functions.numbers import to_number, total
 from platelens.functions.text import is_blank, or_empty
+from platelens.operators.fields import FIELDS
 from platelens.plans.staging import compute_once
 
 # The status that says the same as each result. Any other result agrees with ``none``.
@@ -76,6 +77,38 @@ def faulty_rows(feed: DataFrame, as_of: datetime) -> DataFrame:
     return judged.select(*feed.columns, F.split("faults", ",").alias("faults"))
 
 
+def source_field_quality(records: DataFrame) -> DataFrame:
+    """For each source and field of conformed records: how many are blank, and how many unusable.
+
+    A value is unusable if it is there, but is no date, number, count or known result as its field
+    requires.
+    """
+    is_unusable = {
+        "lat": to_number("lat").isNull(),
+        "lon": to_number("lon").isNull(),
+        "inspection_date": to_instant("inspection_date").isNull(),
+        "result": ~labels.is_known_outcome("result"),
+        "critical_cnt": _is_bad_count("critical_cnt"),
+        "noncritical_cnt": _is_bad_count("noncritical_cnt"),
+    }
+    states = {
+        field: F.when(is_blank(field), "blank").when(F.lit(is_unusable.get(field, False)), "bad")
+        for field in FIELDS
+    }
+    # Few combinations of states occur, so they are counted before being taken apart by field.
+    combinations = compute_once(records, **states).groupBy("source_id", *FIELDS).count()
+    state, count = F.col("state"), F.col("count")
+    return (
+        combinations.unpivot(["source_id", "count"], list(FIELDS), "field", "state")
+        .groupBy("source_id", "field")
+        .agg(
+            F.sum(count).alias("records"),
+            total(F.when(state == "blank", count)).alias("blank"),
+            total(F.when(state == "bad", count)).alias("unusable"),
+        )
+    )
+
+
 def duplicate_rows(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per group of feed rows that are equal in ``columns``, and when its copies came.
 

@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-# The moment that the named queries report on, and the window of those that have one.
-# Jobs and operators take both as arguments.
+# The moment that the named queries report on, and their window, unless they are given others.
 REPORT_TIME = datetime(2025, 8, 29, 12, tzinfo=timezone.utc)
 WINDOW_YEARS = 2
 

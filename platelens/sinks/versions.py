@@ -1,6 +1,7 @@
 """All-or-nothing publishing to a folder."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -8,14 +9,16 @@ from pyspark.sql import SparkSession
 from platelens.errors import CommitConflict
 from platelens.filesystem import FileSystem
 
+_SUBFOLDER = re.compile(r"[a-z]+-[0-9a-f]{12}")
+
 
 class VersionedFolder:
     """A folder whose contents are whatever its newest commit record names.
 
     A writer fills new subfolders and then adds ``_commits/<version>.json``. Readers follow the
     newest record, so they see the old contents or the new and never a mix, and a stopped run
-    leaves only a subfolder that nothing names. Expiring old subfolders is left to the storage's
-    retention rules.
+    leaves only a subfolder that nothing names. Nothing is deleted here; ``unused_paths`` tells
+    what can be.
 
     An instance stays at the version that it opened or last committed.
 
@@ -47,6 +50,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published to {self.root}")
         return self.path(self.record["current"])
 
+    def unused_paths(self) -> list[str]:
+        """The subfolders that this version does not name, those of a running writer included."""
+        named = set(_SUBFOLDER.findall(json.dumps(self.record)))
+        found = filter(_SUBFOLDER.fullmatch, self.files.names(self.root))
+        return [self.path(name) for name in found if name not in named]
+
     def commit(self, **entries) -> None:
         """Publish the next version: the present record with these entries replaced."""
         record = {**self.record, **entries}

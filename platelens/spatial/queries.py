@@ -1,5 +1,7 @@
 """Named queries on where the venues are."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.datasets import clean_feed
@@ -8,25 +10,29 @@ from platelens.settings import REPORT_TIME
 from platelens.spatial import grids, hotspots, nearest, zones
 
 
-def _venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_venues(clean_feed(spark, data_dir), REPORT_TIME, describe=["lat", "lon"])
+def _venues(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return score_venues(clean_feed(spark, data_dir), as_of, describe=["lat", "lon"])
 
 
-def risk_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_map_grid(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Venue risk summed up on map grids at three zoom levels."""
-    return grids.risk_map_grid(_venues(spark, data_dir))
+    return grids.risk_map_grid(_venues(spark, data_dir, as_of))
 
 
-def nearest_safe_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_safe_venues(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Up to three safe venues within 500 metres of each venue to avoid."""
-    return nearest.nearest_safe_venues(_venues(spark, data_dir))
+    return nearest.nearest_safe_venues(_venues(spark, data_dir, as_of))
 
 
-def risk_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Groups of three or more unsafe venues that hops of at most 150 metres connect."""
-    return hotspots.risk_hotspots(_venues(spark, data_dir))
+    return hotspots.risk_hotspots(_venues(spark, data_dir, as_of))
 
 
-def inspection_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspection_zones(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """The located venues divided into twenty compact zones."""
-    return zones.inspection_zones(_venues(spark, data_dir))
+    return zones.inspection_zones(_venues(spark, data_dir, as_of))

@@ -37,8 +37,9 @@ def inspection_zones(venues: DataFrame, zones: int = ZONES, seed: int = 1) -> Da
 
 def _first_centres(points: DataFrame, zones: int, seed: int) -> Centres:
     vectors = points.select(array_to_vector(F.array("lat", "lon")).alias("features"), "weight")
-    model = KMeans(k=max(zones, 2), weightCol="weight", maxIter=5, seed=seed).fit(vectors)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()[:zones]]
+    # The block solver fails if its first draw finds fewer centres than were asked for.
+    learner = KMeans(k=max(zones, 2), weightCol="weight", maxIter=5, seed=seed, solver="row")
+    return [tuple(centre.tolist()) for centre in learner.fit(vectors).clusterCenters()[:zones]]
 
 
 def _settle(points: DataFrame, centres: Centres, zones: int) -> Centres:

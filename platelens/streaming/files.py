@@ -44,7 +44,8 @@ def stream_feed_files(files: DataFrame, sources: DataFrame, output: StreamOutput
         def append(table: str, rows: DataFrame) -> None:
             AppendTable(arrived.sparkSession, output.path(table)).append(rows, increment)
 
-        with cached(landed.judge_files(landed.parse_files(arrived, sources))) as judged:
+        judged = landed.judge_files(landed.parse_files(arrived, sources))
+        with cached(landed.without_accepted_text(judged)) as judged:
             origin = ("source_id", "file_id", "record_no")
             append(INSPECTIONS, canonical_inspections(clean_records(judged), *origin))
             append(QUARANTINE, landed.rejected_files(judged))

@@ -1,9 +1,12 @@
 """Named queries that run a streaming job over what has arrived, and return its table.
 
 Each keeps its tables and progress under ``out``. Called again with the same ``out``, it takes only
-the files that are new. Without one it starts afresh in the shared checkpoint folder.
+the files that are new. Without one it starts afresh in the shared checkpoint folder. With
+``every``, such as ``"10 minutes"``, it goes on looking for files until it is stopped.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.lookup.places import page_rows
@@ -15,80 +18,102 @@ from platelens.streaming import clicks, days, feed, files, sessions
 from platelens.streaming.increments import StreamOutput
 
 
-def _output(spark: SparkSession, out: str | None) -> StreamOutput:
-    return StreamOutput(out or work_folder(spark, "stream"))
+def _output(spark: SparkSession, out: str | None, every: str | None) -> StreamOutput:
+    return StreamOutput(out or work_folder(spark, "stream"), every)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "inspection_feed")
 
 
-def refresh_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def refresh_days(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """The stored days with every delivery merged in, and the delivery that each row came from."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     stored_days = read_table(spark, data_dir, "stored_days")
     days.refresh_days(_feed(spark, data_dir), stored_days, output).awaitTermination()
     return days.days_table(spark, output).read().select(*INSPECTION_COLUMNS, "delivered_at")
 
 
-def stream_feed_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_feed_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest landed files into one table of clean rows, and summarise it by source."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     landing = stream_table(spark, data_dir, "feed_files")
     sources = read_table(spark, data_dir, "feed_sources")
     files.stream_feed_files(landing, sources, output).awaitTermination()
     return files.ingestion_summary(spark, output)
 
 
-def stream_new_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_new_rows(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each distinct feed row once, however often and however late it is sent again."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     contents = _feed(spark, data_dir).select(*FEED_TEXT_COLUMNS)
     feed.stream_new_rows(contents, output).awaitTermination()
     return feed.read_current(spark, output, feed.NEW_ROWS)
 
 
-def stream_latest_by_place(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_latest_by_place(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """The lookup's list of places, kept current as feed rows arrive."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     feed.stream_latest_by_place(page_rows(_feed(spark, data_dir)), output).awaitTermination()
     return feed.read_current(spark, output, feed.PLACES)
 
 
-def stream_venue_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_venue_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    every: str | None = None,
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
     """Venue scores, kept current as feed rows arrive."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     inspections = clean_inspections(_feed(spark, data_dir))
-    feed.stream_venue_scores(inspections, REPORT_TIME, output).awaitTermination()
+    feed.stream_venue_scores(inspections, as_of, output).awaitTermination()
     return feed.read_current(spark, output, feed.VENUES)
 
 
-def stream_closure_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_closure_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """One alert per reported closure, marked withdrawn if a correction took it back."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     feed.stream_closure_alerts(clean_inspections(_feed(spark, data_dir)), output).awaitTermination()
     return feed.read_current(spark, output, feed.ALERTS)
 
 
-def stream_rolling_results(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_rolling_results(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Results and critical infractions over sliding four-week windows of inspection time."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     inspections = clean_inspections(_feed(spark, data_dir))
     feed.stream_rolling_results(inspections, output).awaitTermination()
     return feed.read_current(spark, output, feed.WINDOWS)
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Visitors' search sessions, with what each visitor finally looked for."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     searches = stream_table(spark, data_dir, "search_requests")
     sessions.stream_search_sessions(searches, output).awaitTermination()
     return sessions.read_sessions(spark, output)
 
 
-def stream_search_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_search_clicks(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each opened history with the search that led to it."""
-    output = _output(spark, out)
+    output = _output(spark, out, every)
     searches = stream_table(spark, data_dir, "search_requests")
     opened = stream_table(spark, data_dir, "history_requests")
     clicks.stream_search_clicks(searches, opened, output).awaitTermination()

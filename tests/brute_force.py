@@ -220,6 +220,31 @@ def conform_feed_files(folder):
     ]
 
 
+def source_field_quality(folder):
+    def is_usable(field, value):
+        if field.endswith("_cnt"):
+            return number(value) is not None and number(value) >= 0 and number(value).is_integer()
+        if field == "result":
+            return bool(re.search("conditional|closed|pass|fail", value.lower()))
+        parse = {"lat": number, "lon": number, "inspection_date": instant}.get(field, str)
+        return parse(value) is not None
+
+    columns = defaultdict(list)
+    for row in conform_feed_files(folder):
+        for field in ALIASES:
+            columns[row["source_id"], field].append(row[field] or "")
+    return [
+        dict(
+            source_id=source,
+            field=field,
+            records=len(values),
+            blank=sum(not value.strip() for value in values),
+            unusable=sum(not is_usable(field, value) for value in values if value.strip()),
+        )
+        for (source, field), values in columns.items()
+    ]
+
+
 def header_drift(folder):
     readable = [file for file in landed_files(folder) if file.headers is not None]
     last, changes = {}, []

@@ -15,6 +15,11 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # The tables are tiny, so the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,7 @@ import pytest
 from platelens.datasets import clean_feed
 from platelens.models import queries, topics
 from platelens.models.severity import SEVERITIES
+from platelens.settings import as_utc
 from tests import brute_force
 from tests.support import by_sql, dicts, feed, feed_row, load, tuples, utc, write_tables
 
@@ -98,7 +99,7 @@ def premise_facts(folder):
             premise["trigrams"] |= brute_force.trigrams(row["stripped_name"].lower())
             premise["addresses"].add(row["stripped_address"].lower())
             premise["licences"] |= {row["establishment_id"]} - {None, ""}
-            premise["deliveries"].add(row["delivered_at"])
+            premise["deliveries"].add(as_utc(row["delivered_at"]))
     return facts
 
 

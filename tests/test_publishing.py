@@ -26,6 +26,7 @@ from tests.support import assert_same_rows, by_sql, dicts, session_settings, tup
 
 SETTINGS = BuildSettings(REPORT_TIME)
 
+# A feed that is made up for these tests, as are its broken variants below.
 HEADER = (
     "Establishment Name,Establishment Address,Inspection Date,Outcome,Infraction Details,"
     "Infraction Code,Critical Infractions,Latitude,Longitude,Min. Per Year\n"
@@ -181,11 +182,21 @@ def test_rows_are_numbered_in_order_across_files_and_splits(strained, land):
     assert sorted(rows) == sorted((str(number), number) for number in range(1, 2004))
 
 
+def test_a_build_reports_the_rows_that_it_drops(spark, land, out, caplog):
+    release.publish(spark, land(FEED), out, replace(SETTINGS, years=1))
+    assert "read 10 rows: 1 had a bad date and 2 were too old" in caplog.messages
+
+    nothing_left = release.publish(spark, land(HEADER + "Deli,1 St,soon,Pass\n"), out, SETTINGS)
+    assert "read 1 rows: 1 had a bad date and 0 were too old" in caplog.messages
+    assert tuples(nothing_left.metadata(), "total_venues") == [(0,)]
+
+
 def test_the_command_line_publishes_and_looks_up(spark, land, out, capsys):
-    cli.main(["publish", land(FEED), out, "--as-of", "2025-08-29T12:00", "--years", "2"])
+    settings = land("--as-of=2025-08-29T12:00\n--years=2\n", "settings.txt")
+    cli.main(["publish", land(FEED), out, f"@{settings}"])
     exported = capsys.readouterr().out.splitlines()[-1] + "/inspections"
-    for number, flags in enumerate([[], ["--mixed-headers"]]):
-        cli.main(["lookup", exported, "OLÉ", "--save", f"{out}/hits-{number}", *flags])
+    for number, files in enumerate([[out], [exported], ["--mixed-headers", exported]]):
+        cli.main(["lookup", *files, "OLÉ", "--save", f"{out}/hits-{number}"])
         hits = spark.read.parquet(f"{out}/hits-{number}").orderBy("line_no")
         assert tuples(hits, "hit_no", "name", "line") == [
             (1, "Cafe Ole", "• 2025-08-10 — PASS"),
@@ -196,6 +207,19 @@ def test_the_command_line_publishes_and_looks_up(spark, land, out, capsys):
         cli.main(["slim", land(FEED), out, "--format", "xml"])
 
 
+def test_the_command_line_passes_options_to_a_named_query(spark, sample_tables, out):
+    cli.main(["query", "venue_scores", sample_tables, "--as-of", "2300-01-01", "--save", out])
+    assert set(tuples(spark.read.parquet(out), "score", "bucket")) == {(90, "safe")}
+
+
+def test_the_command_line_lists_the_exports_that_were_replaced(spark, land, out, capsys):
+    for _ in range(2):
+        cli.main(["slim", land(FEED), out])
+    replaced, _ = capsys.readouterr().out.splitlines()
+    cli.main(["unused", out])
+    assert capsys.readouterr().out.splitlines() == [replaced]
+
+
 def test_a_slim_export_replaces_the_last_and_reads_absent_columns_as_null(spark, land, out):
     exports.slim_export(read_feed(spark, land(FEED)), out)
     sparse = land("Establishment Name,Establishment Address\nDeli,1 Main St\n,2 Main St\n", "2.csv")
@@ -224,6 +248,13 @@ def test_an_invalid_venue_blocks_the_export(spark, awkward_tables, out):
     assert not Path(out).exists()
 
 
+def test_a_property_of_the_wrong_type_blocks_the_export(spark, sample_tables, out):
+    inspections = named_feed(spark, sample_tables)
+    venues = scoring.score_venues(inspections, REPORT_TIME, scoring.FULL_DESCRIPTION)
+    with pytest.raises(ValidationError, match="properties.counts_12mo.closed is invalid"):
+        exports.export_venues(venues.withColumn("closed", F.col("closed") / 2), out)
+
+
 def test_a_daily_rebuild_resumes_at_the_interrupted_run(spark, awkward_tables, out, monkeypatch):
     period = (date(2025, 8, 27), date(2025, 8, 29))
     inspections = clean_feed(spark, awkward_tables)

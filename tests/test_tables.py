@@ -1,5 +1,7 @@
 """Atomic commits, merges and partition swaps."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_merges_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
         assert len(table.folder.record["changes"]) <= 2
 
 
+def test_the_unused_folders_are_those_that_a_read_does_not_need(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_change_sets=1)
+    for step in range(4):
+        table.merge(rows(spark, range(step + 1), step))
+    (tmp_path / "notes").mkdir()
+    needed = {Path(file).parent.name for file in table.read().inputFiles()}
+    others = {path.name for path in tmp_path.iterdir()} - needed - {"_commits", "notes"}
+    assert {Path(path).name for path in table.folder.unused_paths()} == others != set()
+
+
 def test_a_merge_that_fails_part_way_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.replace(rows(spark, range(2), 0))
