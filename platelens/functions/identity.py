@@ -25,7 +25,7 @@ def premise_id(
 ) -> Column:
     """The source's own id where it gives one, else a stable hash of the name and address."""
     parts = [strip(F.coalesce(part, F.lit(_NULL_SPELLING))) for part in (name, address)]
-    hashed = F.substring(F.sha1(F.lower(F.concat_ws(SEPARATOR, *parts))), 1, _ID_DIGITS)
+    hashed = F.substring(F.sha1(F.concat_ws(SEPARATOR, *map(F.lower, parts))), 1, _ID_DIGITS)
     return hashed if source_id is None else F.coalesce(source_id, hashed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platelens.lookup.places import with_folded_text
 from platelens.plans.joins import lookup_join
-from platelens.plans.staging import materialize, spread
+from platelens.plans.staging import measure, spread
 
 MAX_FRAGMENT_LENGTH = 3
 
@@ -21,9 +21,9 @@ _RECENCY = ("inspected_at", "src_seq")
 
 
 def searchable(places: DataFrame) -> DataFrame:
-    """The places with their folded texts, materialized evenly over the cluster."""
-    folded = with_folded_text(spread(places, "src_seq"))
-    return materialize(folded.select("place_key", *_RECENCY, *_TEXTS))
+    """The places with their folded texts, materialized and dealt evenly over the cluster."""
+    folded = with_folded_text(places).select("place_key", *_RECENCY, *_TEXTS)
+    return spread(measure(folded), "src_seq")
 
 
 def fragments(places: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platelens.functions.text import fold_text
 from platelens.lookup.substrings import needle_matches, searchable
 from platelens.plans.ranking import first_per_key
-from platelens.plans.staging import materialize, measure, spread
+from platelens.plans.staging import Measured, materialize, measure, spread
 
 MAX_EDITS = 2
 
@@ -26,19 +26,19 @@ def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("requests"))
     )
     answered = needle_matches(places, asked.select("needle")).select("needle").distinct()
-    missed = materialize(asked.join(answered, "needle", "left_anti"))
+    missed = measure(asked.join(answered, "needle", "left_anti"))
     names = places.groupBy(F.col("folded_name").alias("suggestion")).count()
     nearest = first_per_key(
-        within_two_edits(missed.select("needle"), "needle", names, "suggestion"),
+        within_two_edits(missed, "needle", measure(names), "suggestion").drop("requests"),
         ["needle"],
         ["edits", F.desc("count"), "suggestion"],
     )
-    return missed.join(nearest, "needle", "left").select(
+    return missed.table.join(nearest, "needle", "left").select(
         F.col("needle").alias("folded_q"), "requests", "suggestion", "edits"
     )
 
 
-def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
+def within_two_edits(probes: Measured, probe: str, targets: Measured, target: str) -> DataFrame:
     """Join texts whose edit distance is at most two, giving ``edits``. A pair may be repeated.
 
     A target is cut into blocks. Two edits touch at most two of them, so the rest of the target
@@ -47,9 +47,8 @@ def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target:
     one block more, so that signatures cover more of a text and those that merely share a word stay
     apart.
     """
-    counted = measure(targets)
-    blocks = max(len(str(counted.rows)) + 1, _FEWEST_BLOCKS)
-    signed_targets = _signatures(spread(counted.table, target), target, blocks, growths=[0])
+    blocks = max(len(str(targets.rows)) + 1, _FEWEST_BLOCKS)
+    signed_targets = _signatures(spread(targets, target), target, blocks, growths=[0])
     signed_probes = _signatures(spread(probes, probe), probe, blocks, growths=[-1, 0, 1])
     pairs = signed_targets.join(signed_probes.hint("merge"), "signature").drop("signature")
     measured = pairs.withColumn("edits", F.levenshtein(probe, target, MAX_EDITS))

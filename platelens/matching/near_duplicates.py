@@ -41,14 +41,15 @@ def near_duplicate_places(
 ) -> DataFrame:
     """The pairs of place keys whose sets of trigrams have at least this Jaccard similarity."""
     keys = with_place_key(rows.select("name", "address").distinct()).select("place_key").distinct()
-    keys = measure(keys.withColumn("id", F.xxhash64("place_key")))
-    buckets = materialize(_buckets(keys.table, *band_shape(keys.rows, threshold, miss_rate)))
+    keys = measure(keys.where(F.length("place_key") >= 3).withColumn("id", F.xxhash64("place_key")))
+    hashes, bands = band_shape(keys.rows, threshold, miss_rate)
+    buckets = materialize(_buckets(spread(keys, "id"), hashes, bands))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = materialize(lookup_join(buckets, sizes, ["bucket"], spread_by="id"))
     shared = _split_crowded(shared, keys, threshold, crowded_bucket)
 
     pairs = candidate_pairs(shared, "bucket", "id").drop("bucket")
-    pairs = spread(pairs, "id_a", "id_b").distinct()
+    pairs = spread(measure(pairs.distinct()), "id_a", "id_b")
     for own, other in ("ab", "ba"):
         named = keys.renamed(f"text_{own}", f"id_{own}")
         pairs = lookup_join(pairs, named, [f"id_{own}"], spread_by=f"id_{other}")
@@ -82,8 +83,7 @@ def _buckets(keys: DataFrame, hashes: int, bands: int) -> DataFrame:
         return pa.FixedSizeListArray.from_arrays(per_key, bands).cast(pa.list_(pa.int64()))
 
     trigrams = F.transform(character_runs("place_key", 3), lambda trigram: F.xxhash64(trigram))
-    with_trigrams = spread(keys.where(F.length("place_key") >= 3), "id")
-    return with_trigrams.select("id", F.explode(min_hashes(trigrams)).alias("bucket"))
+    return keys.select("id", F.explode(min_hashes(trigrams)).alias("bucket"))
 
 
 def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit: int) -> DataFrame:

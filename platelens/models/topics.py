@@ -11,7 +11,7 @@ from platelens.functions.text import is_blank
 from platelens.models.words import words
 from platelens.operators.visits import VISIT_KEY, visit_rows
 from platelens.plans.joins import lookup_join
-from platelens.plans.staging import materialize, spread
+from platelens.plans.staging import materialize, measure, spread
 
 TOPICS = 16
 NO_TOPIC = 0
@@ -45,7 +45,7 @@ def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFr
     from 1 in the order of their labels, and a text without any word gets ``NO_TOPIC``.
     """
     # Sorting fixes the order in which the seeded k-means meets the texts.
-    texts = spread(texts, "violation").sortWithinPartitions("violation")
+    texts = spread(measure(texts), "violation").sortWithinPartitions("violation")
     texts = materialize(texts.withColumn("words", words("violation")))
     has_words = F.array_size("words") > 0
     wordless = texts.where(~has_words).select(

@@ -14,6 +14,7 @@ from platelens.functions.numbers import total
 from platelens.session import shared_folder, shuffle_partitions
 
 _FIELD_BYTES = 16
+_TASK_ROWS = 1000
 
 
 class Measured(NamedTuple):
@@ -73,12 +74,13 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(fields)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for a step that multiplies its rows.
+def spread(measured: Measured, *keys: str) -> DataFrame:
+    """Deal rows out by their number, for a step that multiplies them or works long on each.
 
     Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    most_tasks = shuffle_partitions(measured.table.sparkSession)
+    return measured.table.repartition(min(measured.rows // _TASK_ROWS + 1, most_tasks), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

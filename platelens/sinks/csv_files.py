@@ -34,8 +34,9 @@ _MAX_SORTED_FILES = 100_000
 def export_order(inspections: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Sort clean rows by premise, newest first, so that the written files are in name order."""
     order = [*within, "premise_id", F.desc("inspection_date"), "src_seq"]
-    files = min(shuffle_partitions(inspections.sparkSession), _MAX_SORTED_FILES)
-    return inspections.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    if shuffle_partitions(inspections.sparkSession) <= _MAX_SORTED_FILES:
+        return inspections.orderBy(*order)
+    return inspections.repartitionByRange(_MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
 
 
 def write_inspections(inspections: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -9,6 +9,9 @@ from platelens.session import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 
+# A small export gets one lane for this many features, so that it is not scattered over tiny files.
+_LANE_FEATURES = 2000
+
 COLLECTION_SCHEMA = """
     type string,
     features array<struct<
@@ -37,11 +40,11 @@ def write_features(
 
     Features are dealt into lanes by hash, and each lane is cut wherever its running size passes a
     multiple of ``shard_bytes``. A shard therefore exceeds that size by one feature at most, and
-    it all takes one shuffle.
+    it all takes one shuffle. ``features`` is also counted, and should be materialized.
     """
     feature = F.col("feature")
     premise = feature["properties"]["premise_id"]
-    lanes = shuffle_partitions(features.sparkSession)
+    lanes = min(shuffle_partitions(features.sparkSession), features.count() // _LANE_FEATURES + 1)
     size = F.octet_length(F.to_json(feature, {"ignoreNullFields": "false"})) + 1
     lane_so_far = (
         Window.partitionBy(*partition_by, "lane")
@@ -49,7 +52,8 @@ def write_features(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     collections = (
-        features.withColumn("lane", F.pmod(F.xxhash64(premise), F.lit(lanes)))
+        features.withColumn("lane", F.pmod(F.xxhash64(premise), F.lit(lanes)).cast("int"))
+        .repartitionById(lanes, "lane")
         .withColumn("shard", F.floor(F.sum(size).over(lane_so_far) / shard_bytes))
         .groupBy(*partition_by, "lane", "shard")
         .agg(F.collect_list(feature).alias("features"))

@@ -53,18 +53,9 @@ INCREMENT_BYTES = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    A table of raw text that is too small to give every core a split is dealt out before it is
-    parsed. Larger tables are never shuffled here.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _PARSED_TABLES:
-        if FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
-    return rows
+    """Read a table with its declared schema."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _for_all_cores(rows, data_dir, name)
 
 
 def stream_table(
@@ -77,4 +68,17 @@ def stream_table(
         maxFileAge="36500d",
     )
     # Spark streams only from folders and patterns; the braces make a lone file a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _for_all_cores(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+
+
+def _for_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a table of raw text that is too small to give every core a split to parse.
+
+    Larger tables are never shuffled here.
+    """
+    if name not in _PARSED_TABLES:
+        return rows
+    path = f"{data_dir}/{name}.parquet"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = FileSystem(rows.sparkSession, path).size(path) < cores * _SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows

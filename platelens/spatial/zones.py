@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelens.plans.staging import compute_once, materialize
+from platelens.plans.staging import compute_once, materialize, measure, spread
 from platelens.spatial.grids import located
 
 ZONES = 20
@@ -26,9 +26,12 @@ def inspection_zones(venues: DataFrame, zones: int = ZONES, seed: int = 1) -> Da
     There are fewer than ``zones`` only if there are fewer distinct points.
     """
     venues = materialize(located(venues).select("premise_id", "lat", "lon"))
-    points = materialize(venues.groupBy("lat", "lon").agg(F.count("*").alias("weight")))
-    centres = [tuple(point) for point in points.select("lat", "lon").take(zones + 1)]
-    if len(centres) > zones:
+    distinct = measure(venues.groupBy("lat", "lon").agg(F.count("*").alias("weight")))
+    if distinct.rows <= zones:
+        centres = [(point.lat, point.lon) for point in distinct.table.collect()]
+    else:
+        # Sorting fixes the order in which the seeded k-means meets the points.
+        points = materialize(spread(distinct, "lat", "lon").sortWithinPartitions("lat", "lon"))
         centres = _settle(points, _first_centres(points, zones, seed), zones)
     return _with_nearest(venues, sorted(centres)).select(
         "premise_id", "lat", "lon", "nearest.zone_no", "nearest.centre_lat", "nearest.centre_lon"

@@ -17,8 +17,8 @@ _ORIGIN = {"delivered_at": "timestamp", "inspected_at": "timestamp", "src_seq":
 
 
 def days_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
-    """The keyed table, with the delivery, instant and source position of each row."""
-    return KeyedTable(spark, output.path("days"), DAY_KEY)
+    """The keyed table, sorted by day, with each row's delivery, instant and source position."""
+    return KeyedTable(spark, output.path("days"), ["inspection_date", "premise_id"])
 
 
 def quarantine_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
@@ -54,11 +54,19 @@ def _rank() -> Column:
 def _outranking(inspections: DataFrame, days: DataFrame) -> DataFrame:
     """The best row of each key in an increment, unless the table holds one that is as good.
 
-    Only the table's key and origin columns are read, and only the offered keys are shuffled.
+    The scan reads only the table's key and origin columns, and skips the days that the increment
+    does not mention. Only the offered keys are shuffled.
     """
     offered = by_day(inspections).select(*days.columns)
     offered = materialize(first_per_key(offered, DAY_KEY, [_rank().desc()]))
-    held = days.select(*DAY_KEY, _rank().alias("held"))
+    held = days.where(_on_days_of(offered)).select(*DAY_KEY, _rank().alias("held"))
     held = lookup_join(held, offered.select(*DAY_KEY), DAY_KEY, "left_semi", spread_by="held")
     contested = offered.join(held, list(DAY_KEY), "left")
     return contested.where(F.col("held").isNull() | (_rank() > F.col("held"))).drop("held")
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that Parquet can apply. Its list of days is bounded by the calendar."""
+    (found,) = rows.agg(F.collect_set("inspection_date")).first()
+    listed = ", ".join(f"DATE '{day}'" for day in found)
+    return F.expr(f"inspection_date IN ({listed})") if found else F.lit(False)

@@ -1,8 +1,10 @@
 """What the streaming jobs share: their output folder, their triggers and de-duplication."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,9 +63,7 @@ def first_seen(stream: DataFrame, key: str) -> DataFrame:
     within each Arrow batch first keeps a row that is repeated without end from swamping that task.
     """
 
-    def drop_copies_in_batch(batches):
-        import pyarrow.compute as pc
-
+    def drop_copies_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key)
             yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))

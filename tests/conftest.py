@@ -4,16 +4,17 @@ import os
 
 import pytest
 
-from platelens.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
+from platelens.session import CHECKPOINT_DIR, build_session
 from tests import awkward
-from tests.support import session_settings, write_tables
+from tests.support import STRAINED, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[4]",
+            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (
@@ -33,13 +34,7 @@ def spark():
 @pytest.fixture
 def strained(spark):
     """The session far from UTC, with no room to broadcast and nearly every key counted as hot."""
-    settings = {
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_BYTES: "0",
-        HOT_KEY_ROWS: "5",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, STRAINED):
         yield spark
 
 

@@ -12,8 +12,16 @@ import pyarrow.parquet as pq
 
 from platelens.definitions import definition
 from platelens.operators.fields import FIELDS
+from platelens.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from platelens.sources.tables import SCHEMAS
 
+STRAINED = {
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES: "0",
+    HOT_KEY_ROWS: "5",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,11 +1,16 @@
-"""Every named query with one right answer, against its SQL definition or a brute-force version."""
+"""Every named query with one right answer, against its SQL definition or a brute-force version.
+
+On tables this small a query mostly waits for its plan, so several are checked at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from platelens.catalog import named_queries
 from platelens.definitions import defined_queries
 from tests import brute_force
-from tests.support import assert_same_rows, by_sql, dicts
+from tests.support import STRAINED, assert_same_rows, by_sql, dicts, session_settings
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if name in defined_queries() or hasattr(brute_force, name)]
@@ -17,19 +22,43 @@ def check(spark, folder, name):
     else:
         expected = getattr(brute_force, name)(folder)
     assert_same_rows(dicts(QUERIES[name](spark, folder)), expected)
-    return expected
+    return len(expected)
+
+
+def check_selected(request, spark, folder):
+    """The finished ``check`` of each query that a selected test asks this fixture about."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, folder, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_tables):
+    return check_selected(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_tables):
+    with session_settings(spark, STRAINED):
+        return check_selected(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty_tables):
+    return check_selected(request, spark, empty_tables)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert check(spark, sample_tables, name)
+def test_on_sample_tables(sample_checks, name):
+    assert sample_checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_hot_keys_and_no_broadcasts(strained, awkward_tables, name):
-    assert check(strained, awkward_tables, name)
+def test_on_awkward_tables_with_hot_keys_and_no_broadcasts(awkward_checks, name):
+    assert awkward_checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, empty_tables, name)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

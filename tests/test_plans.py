@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from platelens.catalog import named_queries
 from platelens.plans import joins, ranking
 from platelens.plans.components import with_components
-from platelens.session import shared_folder
+from platelens.plans.staging import materialize
+from platelens.session import CHECKPOINT_DIR, shared_folder
 from tests.support import assert_same_rows, dicts, session_settings, tuples
 
 
@@ -86,6 +88,17 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_materialized_rows_lie_in_the_shared_folder_and_need_no_source(spark, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    source = tmp_path / "source.txt"
+    source.write_text("a\nb\n")
+    before = set(shared.glob("*/rdd-*"))
+    rows = materialize(spark.read.text(str(source)))
+    source.write_text("")
+    assert tuples(rows) == [("a",), ("b",)]
+    assert set(shared.glob("*/rdd-*")) - before
+
+
 def test_scoring_is_one_scan_and_one_combined_shuffle(spark, sample_tables, plan_of):
     plan = plan_of(named_queries()["venue_scores"](spark, sample_tables))
     assert plan.count("FileScan") == plan.count("ENSURE_REQUIREMENTS") == 1
