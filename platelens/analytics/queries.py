@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platelens.analytics import infractions, scores, sketches, visits
 from platelens.datasets import clean_feed, feed_visits, premise_scores
 from platelens.operators.scoring import score_venues
+from platelens.operators.visits import rated_visits
 from platelens.session import work_folder
 from platelens.settings import REPORT_TIME
 from platelens.sources.tables import read_table
@@ -39,9 +40,7 @@ def overdue_premises(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """The work list of premises that are past due for a visit, most urgent first."""
-    return visits.overdue_premises(
-        feed_visits(spark, data_dir), premise_scores(spark, data_dir, as_of), as_of.date()
-    )
+    return visits.overdue_premises(rated_visits(clean_feed(spark, data_dir), as_of), as_of.date())
 
 
 def result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +65,7 @@ def frequent_infraction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Scores by visit beside scores by row, showing whom repeated rows and resends penalise."""
-    return scores.visit_scores(
-        feed_visits(spark, data_dir), premise_scores(spark, data_dir, as_of), as_of
-    )
+    return scores.visit_scores(rated_visits(clean_feed(spark, data_dir), as_of), as_of)
 
 
 def score_history(

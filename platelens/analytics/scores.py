@@ -18,19 +18,19 @@ AUDIT_ONE_IN = {AVOID: 2, CAUTION: 5, SAFE: 50}
 _RECENT_MONTHS = 12
 
 
-def visit_scores(visits: DataFrame, row_scores: DataFrame, as_of: datetime) -> DataFrame:
+def visit_scores(rated_visits: DataFrame, as_of: datetime) -> DataFrame:
     """Each premise scored by its visits, beside its usual score, which counts every row."""
-    as_rows = visits.withColumnsRenamed(
+    as_rows = rated_visits.withColumnsRenamed(
         {"critical": "critical_cnt", "noncritical": "noncritical_cnt"}
     )
     recent = F.col("visit_date") > utc_day(years_before(as_of, 1))
-    by_visit = with_score(as_rows.groupBy("premise_id").agg(*count_rows(recent)))
 
     def rating(prefix: str) -> list[Column]:
         return [F.col(name).alias(f"{prefix}_{name}") for name in ("score", "bucket")]
 
-    by_visit = by_visit.select("premise_id", "closed", "conditional", "critical", *rating("visit"))
-    return by_visit.join(row_scores.select("premise_id", *rating("row")), "premise_id")
+    by_visit = with_score(as_rows.groupBy("premise_id", *rating("row")).agg(*count_rows(recent)))
+    counts = ("closed", "conditional", "critical")
+    return by_visit.select("premise_id", *counts, *rating("visit"), "row_score", "row_bucket")
 
 
 def _month_no(day: date) -> int:

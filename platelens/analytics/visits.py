@@ -91,23 +91,23 @@ def visit_gap_quantiles(visits: DataFrame, today: date, rank_error: float = 0.00
     )
 
 
-def overdue_premises(visits: DataFrame, scores: DataFrame, today: date) -> DataFrame:
+def overdue_premises(rated_visits: DataFrame, today: date) -> DataFrame:
     """The premises whose next visit is past due, numbered by urgency, with their risk bucket.
 
     A failed visit is due a follow-up in 30 days and any other a routine visit in 365.
     """
-    last = first_per_key(_until(visits, today), ["premise_id"], [F.desc("visit_date")])
+    last = first_per_key(_until(rated_visits, today), ["premise_id"], [F.desc("visit_date")])
     allowed = F.when(is_failed(), FOLLOW_UP_DAYS).otherwise(ROUTINE_DAYS)
     overdue = last.select(
         "premise_id",
         F.col("visit_date").alias("last_visit"),
         F.col("result").alias("last_result"),
         (F.datediff(F.lit(today), "visit_date") - allowed).alias("days_overdue"),
+        "bucket",
     ).where(F.col("days_overdue") > 0)
     result = F.col("last_result")
     urgency = [result != CLOSED, result != CONDITIONAL, F.desc("days_overdue"), "premise_id"]
-    rated = overdue.join(scores.select("premise_id", "bucket"), "premise_id")
-    return number_rows(rated, urgency, "priority_no")
+    return number_rows(overdue, urgency, "priority_no")
 
 
 def result_rollup(visits: DataFrame) -> DataFrame:

@@ -107,9 +107,14 @@ def unnamed_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~is_named()).withColumn("reason", F.concat_ws(",", *nulls))
 
 
+def is_anonymous() -> Column:
+    """True if the name or the address is blank, so that the id may lump businesses together."""
+    return is_blank("name") | is_blank("address")
+
+
 def drop_anonymous(rows: DataFrame) -> DataFrame:
-    """Drop the rows whose name or address is blank, as their id may lump businesses together."""
-    return rows.where(~is_blank("name") & ~is_blank("address"))
+    """Drop the rows that cannot be tied to one business."""
+    return rows.where(~is_anonymous())
 
 
 def count_by_date(years: int, as_of: datetime) -> list[Column]:

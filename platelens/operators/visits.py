@@ -1,18 +1,23 @@
 """Visits: a premise's infraction rows of one day, as last delivered, rolled into one record."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.dates import utc_day
 from platelens.functions.labels import FAILED_RESULTS, KNOWN_RESULTS, OTHER
 from platelens.functions.text import non_empty
-from platelens.operators.cleaning import drop_anonymous
+from platelens.operators import scoring
+from platelens.operators.cleaning import drop_anonymous, is_anonymous
 
 VISIT_KEY = ("premise_id", "visit_date")
 
 # From the mildest to the gravest. A visit takes the gravest result among its rows.
 VISIT_RESULTS = (OTHER, *KNOWN_RESULTS)
 
+_MEASURES = ("gravity", "row_count", "critical_cnt", "noncritical_cnt", "codes")
+
 
 def visit_rows(inspections: DataFrame) -> DataFrame:
     """The clean rows that can be tied to a business, with the UTC day in ``visit_date``."""
@@ -20,25 +25,58 @@ def visit_rows(inspections: DataFrame) -> DataFrame:
 
 
 def inspection_visits(inspections: DataFrame) -> DataFrame:
-    """One row per premise and day. A later delivery of a visit replaces the earlier ones.
+    """One row per premise and day. A later delivery of a visit replaces the earlier ones."""
+    deliveries = visit_rows(inspections).groupBy(*VISIT_KEY, "delivered_at").agg(*_measure_rows())
+    return deliveries.groupBy(*VISIT_KEY).agg(*_last_measures()).select(*_visit_columns())
+
 
-    The result travels as a number, so that both steps are hash aggregations and nothing is sorted.
+def rated_visits(inspections: DataFrame, as_of: datetime) -> DataFrame:
+    """``inspection_visits`` with their premise's ``score`` and ``bucket``, in one pass.
+
+    A row with a blank name or address counts in the score but is no part of a visit, so it is
+    treated as never delivered. The window holds one row a day.
     """
-    measures = {
-        "result": F.max(F.array_position(F.lit(list(KNOWN_RESULTS)), F.col("result")).cast("int")),
-        "row_count": F.count("*"),
-        "critical": F.sum("critical_cnt"),
-        "noncritical": F.sum("noncritical_cnt"),
-        "codes": F.count_distinct(non_empty("code")),
-    }
-    return (
-        visit_rows(inspections)
-        .groupBy(*VISIT_KEY, "delivered_at")
-        .agg(*(value.alias(name) for name, value in measures.items()))
+    delivered = F.when(~is_anonymous(), F.col("delivered_at"))
+    rows = inspections.withColumns(
+        {"visit_date": utc_day("inspection_date"), "delivered_at": delivered}
+    )
+    days = (
+        rows.groupBy(*VISIT_KEY, "delivered_at")
+        .agg(*_measure_rows(), *scoring.count_rows(scoring.is_recent(as_of)))
         .groupBy(*VISIT_KEY)
-        .agg(*(F.max_by(name, "delivered_at").alias(name) for name in measures))
-        .withColumn("result", F.get(F.lit(list(VISIT_RESULTS)), "result"))
+        .agg(*_last_measures(), *scoring.add_counters())
     )
+    premise = Window.partitionBy("premise_id")
+    totals = days.withColumns({name: F.sum(name).over(premise) for name in scoring.COUNTERS})
+    rated = scoring.with_score(totals).select(*_visit_columns(), "score", "bucket")
+    return rated.where(F.col("result").isNotNull())
+
+
+def _measure_rows() -> list[Column]:
+    """Aggregates: the ``_MEASURES`` of some rows. All are numbers, which spares Spark a sort."""
+    gravity = F.array_position(F.lit(list(KNOWN_RESULTS)), F.col("result")).cast("int")
+    return [
+        F.max(gravity).alias("gravity"),
+        F.count("*").alias("row_count"),
+        F.sum("critical_cnt").alias("critical_cnt"),
+        F.sum("noncritical_cnt").alias("noncritical_cnt"),
+        F.count_distinct(non_empty("code")).alias("codes"),
+    ]
+
+
+def _last_measures() -> list[Column]:
+    return [F.max_by(name, "delivered_at").alias(name) for name in _MEASURES]
+
+
+def _visit_columns() -> list[Column | str]:
+    return [
+        *VISIT_KEY,
+        F.get(F.lit(list(VISIT_RESULTS)), "gravity").alias("result"),
+        "row_count",
+        F.col("critical_cnt").alias("critical"),
+        F.col("noncritical_cnt").alias("noncritical"),
+        "codes",
+    ]
 
 
 def is_failed(result: str = "result") -> Column:

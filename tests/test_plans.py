@@ -107,6 +107,14 @@ def test_scoring_is_one_scan_and_one_combined_shuffle(spark, sample_tables, plan
     assert plan.count("RLIKE(trim(inspection_date") == 4
 
 
+@pytest.mark.parametrize("name", ["visit_scores", "closure_spells", "bucket_outlook"])
+def test_reports_read_the_feed_once_and_join_nothing(spark, sample_tables, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, sample_tables))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+    assert "infraction_code" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "operator"),
     [
