@@ -14,6 +14,7 @@ from platelens.lookup import places as place_list
 from platelens.lookup.history import history_order
 from platelens.lookup.substrings import needle_matches, searchable
 from platelens.operators.cleaning import drop_unnamed, is_named
+from platelens.operators.scoring import recency
 from platelens.plans.joins import lookup_join
 from platelens.plans.staging import materialize, measure
 
@@ -36,11 +37,13 @@ def _holds(folded: str, search: str | None) -> Column:
 def search_places(places: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
     """The ``k`` most recently inspected matches, numbered in ``hit_no``.
 
-    Each task keeps its own best ``k``, and only the final ``k`` are numbered.
+    Each task keeps its own best ``k``, and only the final ``k`` are gathered and numbered.
     """
-    order = place_list.newest_first()
-    best = match_places(places, search).orderBy(*order).limit(k)
-    return best.withColumn("hit_no", F.row_number().over(Window.orderBy(*order)))
+    best = match_places(places, search).orderBy(*place_list.newest_first()).limit(k)
+    hit = F.struct(recency(places, "inspected_at"), F.struct("*").alias("place"))
+    ranked = best.agg(F.sort_array(F.collect_list(hit), asc=False).alias("hits"))
+    numbered = ranked.select(F.posexplode("hits").alias("index", "hit"))
+    return numbered.select("hit.place.*", (F.col("index") + 1).alias("hit_no"))
 
 
 def lookup(rows: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platelens.lookup.places import with_folded_text
 from platelens.plans.joins import lookup_join
-from platelens.plans.staging import measure, spread
+from platelens.plans.staging import materialize, measure, spread
 
 MAX_FRAGMENT_LENGTH = 3
 
@@ -82,7 +82,7 @@ def _long_matches(places: DataFrame, needles: DataFrame) -> DataFrame:
         .where(length <= size)
         .select(*_RECENCY, text, F.substring(text, 1, length).alias("head"))
     )
-    proposed = (
+    proposed = materialize(
         lookup_join(heads, lengths_by_head, ["head"], spread_by="src_seq")
         .withColumn("length", F.explode("lengths"))
         .where(length <= size)

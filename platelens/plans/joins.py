@@ -22,18 +22,28 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    The lookup is measured first. It is broadcast if it fits the session's limit; a larger one is
-    shuffled, with the hot keys of ``rows`` salted by the column ``spread_by``.
+    The lookup is measured first. It is broadcast if it fits the session's limit. A larger one is
+    shuffled, with the hot keys of ``rows`` salted by the column ``spread_by``; ``rows`` is sorted
+    only if even one task's share of the lookup is over the limit.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    if lookup.size_bytes <= broadcast_bytes(rows.sparkSession):
+    limit = broadcast_bytes(rows.sparkSession)
+    if lookup.size_bytes <= limit:
         return rows.join(F.broadcast(lookup.table), list(keys), how)
-    return salted_join(rows, lookup.table, keys, how, spread_by=spread_by)
+    share_fits = lookup.size_bytes / shuffle_partitions(rows.sparkSession) <= limit
+    strategy = "shuffle_hash" if share_fits else "merge"
+    return salted_join(rows, lookup.table, keys, how, spread_by=spread_by, strategy=strategy)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals each hot key of ``rows`` over all tasks.
 
@@ -42,13 +52,13 @@ def salted_join(
     """
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
-        return rows.join(other.hint("merge"), list(keys), how)
+        return rows.join(other.hint(strategy), list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
     one_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("long")
     replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     salted = rows.withColumn("_salt", one_salt)
-    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(replicated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def candidate_pairs(members: DataFrame, block: str, member: str) -> DataFrame:

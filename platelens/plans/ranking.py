@@ -1,5 +1,6 @@
 """Ranks and running values that never sort a whole table, or a whole hot key, in one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,6 +13,9 @@ from platelens.plans.staging import materialize
 
 _SLOT_SECONDS = 3600
 
+# Spark's increasing ids count the rows of a task in their low 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 Order = Sequence[Column | str]
 
 
@@ -34,19 +38,30 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> DataFrame:
 
     The rows are sorted in ranges, and each range counts on from the sizes of those before it.
     """
-    ranges = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    ranges = materialize(ranges)
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    sizes = sorted(sizes.collect())
-    shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 1)
-    for part, start in zip(sizes, accumulate((part.size for part in sizes), initial=1)):
-        shifts[part["_range"]] = start - part.first_id
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
-    return ranges.withColumn(number, F.col("_id") + shift).drop("_range", "_id")
+    ranges = materialize(_in_ranges(rows, order).withColumn("_id", F.monotonically_increasing_id()))
+    in_range = F.col("_id") % _IDS_PER_TASK + 1
+    numbered = ranges.withColumn(number, _total_before(ranges, F.count("*")) + in_range)
+    return numbered.drop("_range", "_id")
+
+
+def running_total(rows: DataFrame, order: Order, value: str, total: str) -> DataFrame:
+    """Add the sum of the whole numbers ``value`` up to each row. ``order`` must leave no ties."""
+    ranges = materialize(_in_ranges(rows, order))
+    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(total, _total_before(ranges, F.sum(value)) + in_range).drop("_range")
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn("_range", F.spark_partition_id())
+
+
+def _total_before(ranges: DataFrame, amount: Column) -> Column:
+    """An aggregate summed over the ranges before a row's own. One number per range is collected."""
+    amounts = dict(ranges.groupBy("_range").agg(amount).collect())
+    earlier = (amounts.get(number, 0) for number in range(max(amounts, default=0)))
+    totals = json.dumps(list(accumulate(earlier, initial=0)))
+    return F.get(F.from_json(F.lit(totals), "array<bigint>"), "_range")
 
 
 def number_rows_per_key(

@@ -13,7 +13,7 @@ from platelens.catalog import named_queries
 from platelens.plans import joins, ranking
 from platelens.plans.components import with_components
 from platelens.plans.staging import materialize
-from platelens.session import CHECKPOINT_DIR, shared_folder
+from platelens.session import BROADCAST_BYTES, CHECKPOINT_DIR, shared_folder
 from tests.support import assert_same_rows, dicts, session_settings, tuples
 
 
@@ -33,10 +33,13 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted(strained, plan_of, how):
+@pytest.mark.parametrize(("limit", "join"), [("0", "SortMergeJoin"), ("9000", "ShuffledHashJoin")])
+def test_a_lookup_too_large_to_broadcast_is_salted(strained, plan_of, how, limit, join):
     rows = skewed(strained)
     lookup = strained.range(0, 700, 3).select(F.col("id").alias("key"), F.explode(F.lit([1, 2])))
-    joined = joins.lookup_join(rows, lookup, ["key"], how, spread_by="id")
+    with session_settings(strained, {BROADCAST_BYTES: limit}):
+        joined = joins.lookup_join(rows, lookup, ["key"], how, spread_by="id")
+    assert join in plan_of(joined)
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(dicts(joined), dicts(rows.join(lookup, "key", how)))
 
@@ -68,6 +71,12 @@ def test_hot_keys_are_numbered_like_a_window_would(strained):
     assert sorted(tuples(numbered, "id", "no")) == sorted(tuples(expected, "id", "no"))
 
 
+def test_a_running_total_carries_across_ranges(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        totals = ranking.running_total(spark.range(1000), ["id"], "id", "total")
+        assert sorted(tuples(totals)) == [(n, n * (n + 1) // 2) for n in range(1000)]
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(300)] + [(400, leaf) for leaf in range(401, 600)]

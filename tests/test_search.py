@@ -53,6 +53,21 @@ def test_crowded_text_gives_the_brute_force_answer(strained, crowded_tables, nam
     assert_same_rows(dicts(result), dicts(by_sql(crowded_tables, name)))
 
 
+def test_a_long_paste_is_matched_to_its_last_character(spark, tmp_path):
+    name = "".join(random.Random(4).choices(LETTERS, k=30_000))
+    searches = [name[-20_000:] + "x", name[-20_000:] + "y", name[-5:] + "x"]
+    folder = write_tables(
+        tmp_path,
+        inspection_feed=feed(feed_row(name + "x")),
+        search_requests=[
+            {"request_id": number, "typed_at": utc("2025-08-01"), "q": q}
+            for number, q in enumerate(searches)
+        ],
+    )
+    answered = tuples(queries.search_many(spark, folder), "q", "hit_no")
+    assert sorted(answered) == sorted((q, 1) for q in searches if q.endswith("x"))
+
+
 def test_one_fragment_is_fetched_from_one_shard(spark, crowded_tables, tmp_path, capsys):
     index = queries.typeahead_index(spark, crowded_tables, str(tmp_path))
     hits = StoredIndex(spark, str(tmp_path)).fetch("Я🍜")
