@@ -10,4 +10,4 @@ class ValidationError(ValueError):
 
 
 class CommitConflict(RuntimeError):
-    """Another writer committed to the same output first."""
+    """Another writer committed to the same output first, or with other settings."""

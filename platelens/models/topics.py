@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,13 +64,16 @@ def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFr
     ]
     model = Pipeline(stages=stages).fit(worded)
     vocabulary = np.array(model.stages[0].vocabulary, dtype=object)
-    labels = [_label(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
+    fillers = set(StopWordsRemover.loadDefaultStopWords("english"))
+    labels = [_label(centre, vocabulary, fillers) for centre in model.stages[-1].clusterCenters()]
     label = F.get(F.lit(labels), "prediction")
     number = F.array_position(F.lit(sorted(set(labels))), label).cast("int")
     return wordless.union(model.transform(worded).select("violation", number, label))
 
 
-def _label(centre: np.ndarray, vocabulary: np.ndarray) -> str:
+def _label(centre: np.ndarray, vocabulary: np.ndarray, fillers: set[str]) -> str:
+    """A centre's heaviest words. Numbers and words such as "is" come after all others."""
     present = centre > 0
-    heaviest = sorted(zip(-centre[present].round(9), vocabulary[present]))[:_WORDS_IN_LABEL]
-    return " ".join(word for _, word in heaviest)
+    weighed = zip(vocabulary[present], centre[present].round(9))
+    ranked = sorted((word in fillers or word.isdigit(), -weight, word) for word, weight in weighed)
+    return " ".join(word for *_, word in ranked[:_WORDS_IN_LABEL])

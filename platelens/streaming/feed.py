@@ -11,6 +11,7 @@ from platelens.functions.labels import CLOSED
 from platelens.lookup import places
 from platelens.operators import scoring
 from platelens.operators.visits import visit_rows
+from platelens.settings import as_utc
 from platelens.sinks.tables import AppendTable, KeyedTable
 from platelens.streaming.increments import StreamOutput, first_seen
 
@@ -57,6 +58,7 @@ def stream_venue_scores(
     inspections: DataFrame, as_of: datetime, output: StreamOutput
 ) -> StreamingQuery:
     """Keep each venue's score for one ``as_of``. Another ``as_of`` needs an output of its own."""
+    output.pin(inspections.sparkSession, as_of=as_utc(as_of).isoformat())
     venues = scoring.score_venues(inspections, as_of, describe=["name", "address"])
     venues = venues.select(*(name for name in scoring.VENUE_COLUMNS if name in venues.columns))
     return output.keep_current(venues, VENUES, _TABLE_KEYS[VENUES])

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platelens.errors import CommitConflict
 from platelens.sinks.tables import KeyedTable
+from platelens.sinks.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,14 @@ class StreamOutput:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{table}"
 
+    def pin(self, spark: SparkSession, **settings: str) -> None:
+        """Record the settings that the job's state depends on, and refuse to resume with others."""
+        pinned = VersionedFolder(spark, self.path("settings"))
+        if not pinned.version:
+            pinned.commit(**settings)
+        if pinned.record != settings:
+            raise CommitConflict(f"{self.folder} was started with {pinned.record}, not {settings}")
+
     def start(
         self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:

@@ -66,10 +66,11 @@ def frame(spark, name, rows):
 
 
 def add_file(folder, name, rows):
-    """Add one file of rows to a warehouse table."""
+    """Add one file of rows to a warehouse table, so that a running stream sees it only whole."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{next(_file_numbers):05d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_draft")
+    (table / "_draft").rename(table / f"part-{next(_file_numbers):05d}.parquet")
 
 
 def write_tables(folder, **tables):

@@ -6,11 +6,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platelens.definitions import defined_queries
+from platelens.errors import CommitConflict
 from platelens.sinks.versions import VersionedFolder
+from platelens.sources.tables import stream_table
 from platelens.streaming import days, queries
+from platelens.streaming.feed import NEW_ROWS, read_current, stream_new_rows
 from platelens.streaming.increments import StreamOutput
 from tests import awkward, brute_force
-from tests.support import add_file, assert_same_rows, by_sql, dicts, tuples, utc, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by_sql,
+    dicts,
+    feed,
+    feed_row,
+    tuples,
+    utc,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "refresh_days": ["inspection_feed"],
@@ -67,6 +80,28 @@ def test_a_replayed_delivery_changes_no_day(strained, tmp_path):
     assert days.quarantine_table(strained, StreamOutput(out)).read().count() == len(unnamed)
 
 
+def test_scores_are_not_resumed_for_another_moment(spark, awkward_tables, tmp_path):
+    queries.stream_venue_scores(spark, awkward_tables, str(tmp_path))
+    with pytest.raises(CommitConflict, match="2025-08-29"):
+        queries.stream_venue_scores(spark, awkward_tables, str(tmp_path), as_of=utc("2026-01-01"))
+
+
+def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables")
+    output = StreamOutput(str(tmp_path / "out"), every="100 milliseconds")
+    names = stream_table(spark, folder, "inspection_feed").select("establishment_name")
+    running = stream_new_rows(names, output)
+    try:
+        for arriving, expected in [("ab", "ab"), ("bc", "abc")]:
+            add_file(folder, "inspection_feed", feed(*map(feed_row, arriving)))
+            # The first call may return on a listing that was made before the file arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert sorted(tuples(read_current(spark, output, NEW_ROWS))) == list(zip(expected))
+    finally:
+        running.stop()
+
+
 def test_a_late_search_joins_two_sessions_and_relinks_a_click(strained, tmp_path):
     def search(request_id, time, q):
         return {"request_id": request_id, "visitor_id": 1, "typed_at": at(time), "q": q}
