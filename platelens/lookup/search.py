@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platelens.functions.text import fold_string, fold_text
 from platelens.lookup import places as place_list
 from platelens.lookup.history import history_order
-from platelens.lookup.substrings import needle_matches, searchable
+from platelens.lookup.substrings import fragments, needle_matches, searchable
 from platelens.operators.cleaning import drop_unnamed, is_named
 from platelens.operators.scoring import recency
 from platelens.plans.joins import lookup_join
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 MAX_HITS = 50
 
+_NEWEST_SHARE = 1 / 16
+
 
 def match_places(places: DataFrame, search: str | None) -> DataFrame:
     """The places that match a search. One that folds to nothing matches nothing."""
@@ -86,7 +88,7 @@ def search_many(places: DataFrame, searches: DataFrame, k: int = MAX_HITS) -> Da
     # A dense rank gives one number to all occurrences of a needle in one place.
     hit_no = F.dense_rank().over(Window.partitionBy("needle").orderBy(*place_list.newest_first()))
     hits = (
-        needle_matches(places, typed.select("needle"))
+        _contenders(needle_matches(places, typed.select("needle")), places, k)
         .withColumn("hit_no", hit_no)
         .where(F.col("hit_no") <= k)
         .select("needle", "hit_no", "src_seq")
@@ -94,3 +96,17 @@ def search_many(places: DataFrame, searches: DataFrame, k: int = MAX_HITS) -> Da
     )
     answers = hits.join(typed, "needle").join(places, "src_seq")
     return answers.select("q", "hit_no", "place_key", "inspected_at")
+
+
+def _contenders(matches: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """The matches that might rank, so that those of a letter such as "e" are not all sorted.
+
+    If ``k`` of the newest places hold a short needle, no older place can be among its hits.
+    """
+    instant = F.unix_micros("inspected_at")
+    (cutoff,) = places.agg(F.percentile_approx(instant, 1 - _NEWEST_SHARE)).first()
+    is_newest = instant >= F.lit(cutoff)
+    held = fragments(places.where(is_newest)).groupBy(F.col("fragment").alias("needle")).count()
+    settled = held.where(F.col("count") >= k)
+    matches = lookup_join(matches, settled, ["needle"], "left", spread_by="src_seq")
+    return matches.where(F.isnull("count") | is_newest).drop("count")

@@ -5,8 +5,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from platelens.datasets import feed_places
 from platelens.lookup import queries
+from platelens.lookup.search import search_many
 from platelens.lookup.typeahead import StoredIndex
+from platelens.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, by_sql, dicts, feed, feed_row, tuples, utc, write_tables
 
@@ -53,6 +56,14 @@ def test_crowded_text_gives_the_brute_force_answer(strained, crowded_tables, nam
     assert_same_rows(dicts(result), dicts(by_sql(crowded_tables, name)))
 
 
+@pytest.mark.parametrize("k", [1, 5, 20])
+def test_needles_settled_by_the_newest_places_keep_their_hits(spark, crowded_tables, k):
+    searches = read_table(spark, crowded_tables, "search_requests")
+    hits = search_many(feed_places(spark, crowded_tables), searches, k)
+    expected = [hit for hit in dicts(by_sql(crowded_tables, "search_many")) if hit["hit_no"] <= k]
+    assert_same_rows(dicts(hits), expected)
+
+
 def test_a_long_paste_is_matched_to_its_last_character(spark, tmp_path):
     name = "".join(random.Random(4).choices(LETTERS, k=30_000))
     searches = [name[-20_000:] + "x", name[-20_000:] + "y", name[-5:] + "x"]
