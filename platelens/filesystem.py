@@ -25,6 +25,10 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def remove(self, folder: str) -> None:
+        """Delete a scratch folder that this run made itself."""
+        self._files.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

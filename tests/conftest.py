@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (
@@ -41,6 +42,8 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     """A realistic set of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
