@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, reduced to groups of near duplicates.
 
 1. Documents with equal sets of shingles become one node.
-2. Two similar sets share one of their rarest few shingles (the prefix filter). The nodes that
-   share such a shingle go to one block, named after the first of them.
+2. Two similar sets share several of their rarest few shingles (an extended prefix filter). The
+   nodes that share such a shingle go to one block, named after the first of them.
 3. Similar sets have similar sizes. A block is cut into size bands, each with the members of the
    next band as guests, and a band into tiles of bounded size.
 4. In a tile, bitmap signatures bound each pair's overlap, and sorted arrays are intersected for
@@ -14,7 +14,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, log
+from math import ceil, floor, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from platelens.llm import blocks
 from platelens.llm.documents import KEY, keyed_rows, keyed_texts
-from platelens.llm.shingles import link_tile, shingle_sets
+from platelens.llm.shingles import SKETCH_SLOTS, hash_shingles, link_tile, shingle_sets, slot_of
 from platelens.plans.components import with_components
 from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import first_per_key
@@ -35,7 +35,6 @@ from platelens.session import shuffle_partitions
 TILE_SETS = 256
 
 _TILE_SHINGLES = 1 << 19
-_SKETCH_SLOTS = 1 << 22
 _BAND = ["block", "band"]
 
 
@@ -86,7 +85,7 @@ def _grouped(documents: DataFrame, width: int, threshold: float, tile_sets: int)
     texts = keyed_texts(documents)
     profiles = _profiles(texts, width, ratio)
     nodes = profiles.where(F.col("node") == F.col("row_number"))
-    seats = materialize(_seats(_blocks(nodes), threshold, tile_sets))
+    seats = materialize(_seats(_blocks(nodes, ratio), threshold, tile_sets))
     sets = materialize(_seated_sets(texts, nodes, seats, width))
     links = _links(sets, seats, ratio)
 
@@ -111,15 +110,16 @@ def _grouped(documents: DataFrame, width: int, threshold: float, tile_sets: int)
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     """A table of fixed size with the log count of each hash slot that stands out in some task.
 
-    It only orders shingles, to keep boilerplate out of prefixes. Any order gives the same links.
+    Words and shingles are both counted. The table only orders shingles, to keep boilerplate and
+    common phrases out of prefixes; any order gives the same links.
     """
 
     def crowded_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SKETCH_SLOTS, np.int32)
+        counts = np.zeros(SKETCH_SLOTS, np.int32)
         for batch in batches:
             for part in blocks.block_slices(batch["text"]):
-                shingles = np.concatenate(shingle_sets(batch["text"][part], width))
-                np.add.at(counts, shingles & _SKETCH_SLOTS - 1, np.int32(1))
+                found = hash_shingles(batch["text"][part], width)
+                np.add.at(counts, slot_of(np.append(found.words, found.shingles)), np.int32(1))
         slots = np.flatnonzero(counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 2)
         yield pa.record_batch({"slot": slots, "count": counts[slots]})
 
@@ -130,21 +130,22 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
         .agg(F.ceil(F.log2(F.sum("count"))).cast("byte").alias("level"))
         .toArrow()
     )
-    levels = np.zeros(_SKETCH_SLOTS, np.int8)
+    levels = np.zeros(SKETCH_SLOTS, np.int8)
     levels[crowded["slot"].to_numpy()] = crowded["level"].to_numpy()
     return levels
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's set size and prefix, and its ``node``: the first row with the same set."""
-    commonness = _commonness(texts, width)
+    commonness, spare = _commonness(texts, width), _spare_share(threshold)
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
-        rarest_first = np.argsort(commonness[shingles & _SKETCH_SLOTS - 1], kind="stable")
-        return shingles[rarest_first[: len(shingles) - ceil(threshold * len(shingles)) + 1]]
+        size = len(shingles)
+        rarest_first = np.argsort(commonness[slot_of(shingles)], kind="stable")
+        return shingles[rarest_first[: size - ceil(threshold * size) + 1 + floor(spare * size)]]
 
     def describe(block: pa.Array) -> pa.Array:
-        sets = shingle_sets(block, width)
+        sets = shingle_sets(block, width, commonness)
         return blocks.struct_of(
             n_shingles=pa.array(map(len, sets), pa.int64()),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
@@ -168,17 +169,34 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return named.withColumn("node", F.coalesce("node", "row_number"))
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    """The blocks of each node. The many shingles that near copies share lead to the same few."""
+def _spare_share(threshold: Fraction) -> float:
+    """How much of a set its prefix has to spare. Each spare shingle is one more in common."""
+    return float(threshold * (1 - threshold) / 3)
+
+
+def _blocks(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The blocks of each node. The many shingles that near copies share lead to the same few.
+
+    A node passes over its most widely shared shingles, as many as its smallest possible partner
+    has to spare. Linked nodes both still have the rarest one that they share, while a node that
+    merely quotes a passage is left in no block.
+    """
     postings = nodes.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     # Materialized, so that both sides of the join are plain shuffles whose skew Spark can split.
     shared = materialize(
         postings.groupBy("shingle")
         .agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
-        .drop("nodes")
     )
-    return postings.join(shared, "shingle").select("block", "node", "n_shingles").distinct()
+    smallest_partner = F.floor(F.col("n_shingles") * float(threshold))
+    kept = F.size("shared") - F.floor(smallest_partner * _spare_share(threshold)).cast("int")
+    own_blocks = F.array_distinct(F.slice("shared.block", 1, F.greatest(kept, F.lit(0))))
+    return (
+        postings.join(shared, "shingle")
+        .groupBy("node", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("nodes", "block"))).alias("shared"))
+        .select(F.explode(own_blocks).alias("block"), "node", "n_shingles")
+    )
 
 
 def _seats(members: DataFrame, threshold: float, tile_sets: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,37 +11,60 @@ import xxhash
 
 from platelens.llm import blocks
 
-_HASH_BITS = 57
-_LONGEST = 63
+SKETCH_SLOTS = 1 << 22
+
+_HASH_BITS = 56
+_COMMONEST = 127
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_SHINGLE = 4
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, with A-Z in lower case, as sorted longs.
+class Shingled(NamedTuple):
+    """Hashes of each word of some texts and of the shingle that starts there, with blanks between.
 
-    A text with fewer words has them all as one shingle. A shingle is a hash under six bits for
-    its length, so that long shingles, which tend to be rare, sort first.
+    A text's shingles lie from its ``starts`` to before its ``ends``.
     """
+
+    words: np.ndarray
+    shingles: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def hash_shingles(texts: pa.Array, width: int) -> Shingled:
+    """Hash every run of ``width`` words, with A-Z in lower case. Fewer words are one shingle."""
     words = blocks.split_words(pc.ascii_lower(texts))
-    spellings = words.spellings.cast(pa.large_binary()).to_pylist()
+    spellings = words.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-    # Blanks after each text fill up the one shingle of a short text.
     counts = np.bincount(words.text, minlength=len(texts))
     bounds = blocks.offsets_of(counts + width)
-    places = np.arange(len(words.code)) + words.text * width
-    word_hash, word_size = np.zeros((2, bounds[-1] + width), np.uint64)
-    word_hash[places], word_size[places] = hashes[words.code], words.sizes()
-    mixed, size = np.zeros((2, bounds[-1]), np.uint64)
+    spaced = np.zeros(bounds[-1] + width, np.uint64)
+    spaced[np.arange(len(words.code)) + words.text * width] = hashes[words.code]
+    mixed = np.zeros(bounds[-1], np.uint64)
     for word in range(width):
-        mixed = (mixed ^ mixed >> 29 ^ word_hash[word : word - width]) * _ODD_CONSTANT
-        size += word_size[word : word - width]
-    shortness = _LONGEST - np.minimum(size, _LONGEST)
-    shingles = (shortness << _HASH_BITS | mixed >> 64 - _HASH_BITS).view(np.int64)
-
+        mixed = (mixed ^ mixed >> 29 ^ spaced[word : word - width]) * _ODD_CONSTANT
+    shingles = (mixed >> 64 - _HASH_BITS).view(np.int64)
     ends = bounds[:-1] + np.maximum(counts - width + 1, counts > 0)
-    return [_distinct(shingles[start:end]) for start, end in zip(bounds.tolist(), ends.tolist())]
+    return Shingled(spaced.view(np.int64), shingles, bounds[:-1], ends)
+
+
+def shingle_sets(
+    texts: pa.Array, width: int, commonness: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """Each text's distinct shingles, sorted.
+
+    Given the ``commonness`` of each sketch slot, the shingles of the rarest words sort first.
+    """
+    words, shingles, starts, ends = hash_shingles(texts, width)
+    if commonness is not None:
+        so_far = blocks.offsets_of(commonness[slot_of(words)])[:-1]
+        shingles |= np.minimum(so_far[width:] - so_far[:-width], _COMMONEST) << _HASH_BITS
+    return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+
+
+def slot_of(hashes: np.ndarray) -> np.ndarray:
+    """Where words or shingles are counted in a sketch."""
+    return hashes & SKETCH_SLOTS - 1
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
