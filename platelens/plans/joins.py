@@ -19,12 +19,14 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     The lookup is measured first. It is broadcast if it fits the session's limit. A larger one is
     shuffled, with the hot keys of ``rows`` salted by the column ``spread_by``; ``rows`` is sorted
-    only if even one task's share of the lookup is over the limit.
+    only if even one task's share of the lookup is over the limit. ``counts`` is as in
+    ``find_hot_keys``.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
@@ -33,7 +35,9 @@ def lookup_join(
         return rows.join(F.broadcast(lookup.table), list(keys), how)
     share_fits = lookup.size_bytes / shuffle_partitions(rows.sparkSession) <= limit
     strategy = "shuffle_hash" if share_fits else "merge"
-    return salted_join(rows, lookup.table, keys, how, spread_by=spread_by, strategy=strategy)
+    return salted_join(
+        rows, lookup.table, keys, how, spread_by=spread_by, strategy=strategy, counts=counts
+    )
 
 
 def salted_join(
@@ -44,13 +48,14 @@ def salted_join(
     *,
     spread_by: str,
     strategy: str = "merge",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals each hot key of ``rows`` over all tasks.
 
     Only the partners of hot keys are replicated. The salt is a hash of ``spread_by``, never a
     random number, so a retried task sends each row where it went before.
     """
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = find_hot_keys(rows, keys, counts)
     if is_hot is None:
         return rows.join(other.hint(strategy), list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
@@ -61,6 +66,37 @@ def salted_join(
     return salted.join(replicated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may crowd on a key. ``tile`` tells each pair's tile.
+
+    A key with more pairs than a tile holds has both its sides cut into parts of about
+    ``TILE_ROWS`` rows, and each two parts meet in a task of their own. Both sides are read twice.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = [rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items()]
+    sizes = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    crowded = measure(
+        DataFrame.union(*marked)
+        .groupBy(key)
+        .agg(*sizes)
+        .where(F.col("_left").cast("double") * F.col("_right") > TILE_ROWS**2)
+    )
+    parts = {side: F.coalesce(F.ceil(F.col(side) / TILE_ROWS), F.lit(1)) for side in sides}
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own].withColumn("_hash", F.xxhash64("*"))
+        part = {own: F.pmod("_hash", parts[own]), other: F.col("_other")}
+        return (
+            lookup_join(rows, crowded, [key], "left", spread_by="_hash")
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), parts[other] - 1)))
+            .withColumn("tile", part["_left"] * parts["_right"] + part["_right"])
+            .select(*sides[own].columns, "tile")
+            .repartition(shuffle_partitions(rows.sparkSession), key, "tile")
+        )
+
+    return tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [key, "tile"])
+
+
 def candidate_pairs(members: DataFrame, block: str, member: str) -> DataFrame:
     """The members that share a block, as ``<member>_a`` below ``<member>_b``, with the block.
 

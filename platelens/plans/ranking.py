@@ -65,16 +65,18 @@ def _total_before(ranges: DataFrame, amount: Column) -> Column:
 
 
 def number_rows_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, number: str
+    rows: DataFrame, keys: Sequence[str], order: Order, number: str, counts: DataFrame | None = None
 ) -> DataFrame:
     """Number the rows of each non-null key from 1. ``order`` must leave no ties.
 
     Ordinary keys go through a window. Hot keys are numbered in ranges over many tasks. Telling
-    them apart takes passes of its own, so the rows are materialized first.
+    them apart takes a pass of its own, so the rows are materialized first, unless their ``counts``
+    are given as in ``find_hot_keys``.
     """
-    rows = materialize(rows)
+    if counts is None:
+        rows = materialize(rows)
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = find_hot_keys(rows, keys, counts)
     if is_hot is None:
         return rows.withColumn(number, in_window)
     hot = number_rows(rows.where(is_hot), [*keys, *order], number)

@@ -11,16 +11,20 @@ from platelens.session import hot_key_rows
 MAX_HOT_KEYS = 10_000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> Column | None:
     """A predicate that is true for the rows of oversized keys, or None if there are none.
 
     Keys are counted by their 8-byte hash, which keeps the pass narrow. The predicate only chooses
-    between two plans with the same result, so a collision is harmless.
+    between two plans with the same result, so a collision is harmless. ``counts``, a table of the
+    keys with a ``count`` of rows, spares the pass over ``rows``.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = rows.withColumn("count", F.lit(1)) if counts is None else counts
     largest = (
-        rows.groupBy(F.expr(key_hash).alias("key_hash"))
-        .count()
+        counts.groupBy(F.expr(key_hash).alias("key_hash"))
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") > hot_key_rows(rows.sparkSession))
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)

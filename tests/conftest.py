@@ -39,6 +39,20 @@ def strained(spark):
         yield spark
 
 
+@pytest.fixture
+def stored_tables(spark, monkeypatch):
+    """Every table that is checkpointed during the test."""
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        tables.append(checkpoint(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """A realistic set of tables."""
