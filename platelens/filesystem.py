@@ -21,10 +21,6 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def remove(self, folder: str) -> None:
         """Delete a scratch folder that this run made itself."""
         self._files.delete(self._path(folder), True)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelens.filesystem import FileSystem
 from platelens.operators.fields import FIELDS
 
 FEED_TEXT_COLUMNS = (
@@ -45,17 +44,12 @@ SCHEMAS = {
     ),
 }
 
-# Tables whose rows cost far more to parse than to read, and the smallest split that Spark makes.
-_PARSED_TABLES = ("inspection_feed", "feed_files", "published_files", "venue_documents")
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 INCREMENT_BYTES = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _for_all_cores(rows, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
@@ -68,17 +62,4 @@ def stream_table(
         maxFileAge="36500d",
     )
     # Spark streams only from folders and patterns; the braces make a lone file a pattern.
-    return _for_all_cores(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
-
-
-def _for_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a table of raw text that is too small to give every core a split to parse.
-
-    Larger tables are never shuffled here.
-    """
-    if name not in _PARSED_TABLES:
-        return rows
-    path = f"{data_dir}/{name}.parquet"
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = FileSystem(rows.sparkSession, path).size(path) < cores * _SMALLEST_SPLIT_BYTES // 2
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -64,6 +64,15 @@ def test_tiles_give_every_pair_of_a_large_block_once(spark):
     assert sorted(tuples(pairs, "id_a", "id_b")) == list(combinations(range(600), 2))
 
 
+def test_a_key_that_both_sides_crowd_on_is_joined_in_tiles(spark):
+    rows = skewed(spark)
+    joined = joins.tiled_join(rows, rows.withColumnRenamed("id", "other"), "key")
+    tiles = joined.groupBy("key", "tile").count()
+    expected = rows.groupBy("key").agg(F.count("*") * F.count("*"))
+    assert sorted(tuples(tiles.groupBy("key").sum("count"))) == sorted(tuples(expected, "*"))
+    assert tiles.agg(F.max("count")).first()[0] < 2 * joins.TILE_ROWS**2
+
+
 def test_hot_keys_are_numbered_like_a_window_would(strained):
     rows, order = skewed(strained), [F.desc(F.col("id") % 7), "id"]
     numbered = ranking.number_rows_per_key(rows, ["key"], order, "no")
@@ -110,7 +119,7 @@ def test_materialized_rows_lie_in_the_shared_folder_and_need_no_source(spark, tm
 
 def test_scoring_is_one_scan_and_one_combined_shuffle(spark, sample_tables, plan_of):
     plan = plan_of(named_queries()["venue_scores"](spark, sample_tables))
-    assert plan.count("FileScan") == plan.count("ENSURE_REQUIREMENTS") == 1
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "partial_max_by" in plan
     assert "infraction_details" not in plan
     assert plan.count("RLIKE(trim(inspection_date") == 4
