@@ -109,7 +109,8 @@ def publish(
     multi_line: bool = True,
 ) -> Release:
     """Build a release from the feed files at ``source``: a file, a folder or a pattern."""
-    return publish_feed(read_feed(spark, source, feed_format, multi_line), source, out, settings)
+    raw = read_feed(spark, source, feed_format, multi_line, settings.field_map)
+    return publish_feed(raw, source, out, settings)
 
 
 def publish_feed(

@@ -82,14 +82,19 @@ def clean_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*cleaned)
 
 
+def candidates(field: str, field_map: Mapping[str, str] | None) -> list[str]:
+    """The clean headers that may hold a field, in order of preference."""
+    return [header for header in ((field_map or {}).get(field), *ALIASES[field]) if header]
+
+
 def bind_fields(
     feed: DataFrame, field_map: Mapping[str, str] | None = None, keep: Sequence[str] = PROVENANCE
 ) -> DataFrame:
     """Select, as text, the first column that exists for each field, and the columns in ``keep``."""
     present = set(feed.columns)
     selected = [F.col(column) for column in keep if column in present]
-    for field, aliases in ALIASES.items():
-        found = [h for h in ((field_map or {}).get(field), *aliases) if h and h in present]
+    for field in FIELDS:
+        found = [header for header in candidates(field, field_map) if header in present]
         if found:
             selected.append(header_column(found[0]).cast("string").alias(field))
     return feed.select(*selected)

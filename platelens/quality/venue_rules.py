@@ -53,17 +53,20 @@ def document_violations(documents: DataFrame) -> DataFrame:
     Nothing below a missing or invalid member is reported. Each document is parsed once: it stands
     as a null ahead of its features, and that row takes the document's own problems.
     """
-    json_text.allow_repeated_members(documents.sparkSession)
-    root = json_text.parse_document("document_text")
-    rows = compute_once(documents, members=json_text.as_object(root))
-    rows = compute_once(rows, features=json_text.as_array(F.col("members.features")))
+    root = json_text.document_members("document_text", "type", "features")
+    rows = compute_once(documents, members=root)
+    rows = compute_once(rows, features=json_text.elements(_member("members", "features")))
     rows = compute_once(rows, own=_document_problems())
 
     parts = F.array_prepend(F.coalesce("features", F.array()), None)
     rows = rows.select("document_id", "own", F.posexplode(parts).alias("feature_no", "feature"))
-    rows = compute_once(rows, members=json_text.as_object(F.col("feature")))
-    rows = compute_once(rows, properties=json_text.as_object(F.col("members.properties")))
-    rows = compute_once(rows, counts=json_text.as_object(F.col("properties.counts_12mo")))
+    levels = {
+        "members": (F.col("feature"), "type", "geometry", "properties"),
+        "properties": (_member("members", "properties"), *TEXT_PROPERTIES, "score", "counts_12mo"),
+        "counts": (_member("properties", "counts_12mo"), *PUBLISHED_COUNTS),
+    }
+    for level, wanted in levels.items():
+        rows = compute_once(rows, **{level: json_text.members(*wanted)})
     feature_no = F.col("feature_no")
     problems = F.when(feature_no == 0, F.col("own")).otherwise(_feature_problems())
     return rows.select(
@@ -100,14 +103,18 @@ def _root_rules(type_name: str) -> dict[str, Column]:
 
 
 def _is_geometry(value: Column) -> Column:
-    return F.is_variant_null(value) | json_text.as_object(value).isNotNull()
+    return json_text.is_null(value) | json_text.is_object(value)
+
+
+def _member(owner: str, name: str) -> Column:
+    return json_text.member(F.col(owner), name)
 
 
 def _problem(
     owner: str, name: str, is_valid: Callable[[Column], Column], required: bool = True
 ) -> Column:
     """What is wrong with a member of the object in the column ``owner``, if that is an object."""
-    value = F.col(owner)[name]
+    value = _member(owner, name)
     problem = F.when(value.isNull(), "missing" if required else None)
     return F.when(F.col(owner).isNotNull(), problem.when(~is_valid(value), "invalid"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platelens.operators.cleaning import INSPECTION_COLUMNS
 from platelens.session import shuffle_partitions
-from platelens.sources.feed import with_source_order, with_split
+from platelens.sources.splits import in_fixed_splits, split_sizes, with_source_order
 
 # Plain RFC 4180 output. Spark's defaults would trim cells, escape with a backslash and quote ''.
 _WRITE_OPTIONS = {
@@ -57,6 +57,7 @@ def read_inspections(spark: SparkSession, path: str, row_number: str | None = No
     """
     rows = spark.read.schema(_EXPORT_SCHEMA).options(**_READ_OPTIONS).csv(path)
     if row_number:
-        numbered = with_source_order(with_split(rows), row_number)
+        rows = in_fixed_splits(rows)
+        numbered = with_source_order(rows, split_sizes(rows), row_number)
         rows = numbered.select(row_number, *INSPECTION_COLUMNS)
     return rows.fillna("")

@@ -3,15 +3,17 @@
 Nothing here stops on a bad record, and no word stands for a missing value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.csv_text import after_header, csv_cells, csv_records
 from platelens.functions.text import non_empty
+from platelens.plans.joins import lookup_join
 from platelens.plans.staging import compute_once
-from platelens.sources.feed import MISFIT, Paths, read_csv_cells
+from platelens.sources.csv_records import scan_records
+from platelens.sources.splits import FILE, Paths
 
 # The headers that may hold each field of the lookup, in order of preference. Case matters.
 PAGE_HEADERS = {
@@ -61,40 +63,36 @@ def published_records(files: DataFrame) -> DataFrame:
     ``src_seq`` holds its ``file_id`` and ``record_no``, and ``malformed`` marks a record with
     fewer or more cells than its header.
     """
-    positions = F.transform(F.lit(_KNOWN_HEADERS), lambda h: F.array_position("header", h) - 1)
-    files = compute_once(_split(files), positions=positions, width=F.array_size("header"))
-    records = files.select("file_id", "positions", "width", F.posexplode("records"))
-    records = compute_once(records, cells=csv_cells("col"))
-
-    def cell_under(header: str) -> Column:
-        return F.get("cells", F.col("positions")[_KNOWN_HEADERS.index(header)].cast("int"))
-
-    return records.select(
-        F.struct("file_id", (F.col("pos").cast("long") + 1).alias("record_no")).alias("src_seq"),
-        *_first_filled(cell_under),
-        (F.array_size("cells") != F.col("width")).alias("malformed"),
-    )
+    files = _with_layout(_split(files), "header")
+    records = files.select("*", F.posexplode("records").alias("index", "record"))
+    position = F.struct("file_id", (F.col("index").cast("long") + 1).alias("record_no"))
+    return coalesce_aliases(records.withColumn("src_seq", position))
 
 
 def read_published(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``published_records`` for files that share one header and are too large to hold in a row."""
-    headers, cells = read_csv_cells(spark, paths)
-    records = coalesce_aliases(cells, headers)
-    return records.withColumn("malformed", F.isnotnull(MISFIT)).drop(MISFIT)
+    """``published_records`` for files of any size on disk, numbered through them in path order."""
+    records, files, _ = scan_records(spark, paths)
+    layouts = _with_layout(files, "headers").select(FILE, "positions", "width")
+    return coalesce_aliases(lookup_join(records, layouts, [FILE], spread_by="src_seq"))
 
 
-def coalesce_aliases(table: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Turn a table's leading columns, published under ``headers``, into the lookup's fields."""
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    positions = F.transform(F.lit(_KNOWN_HEADERS), lambda h: F.array_position(header, h) - 1)
+    return compute_once(files, positions=positions, width=F.array_size(header))
 
-    def cell_under(header: str) -> Column:
-        return table[headers.index(header)] if header in headers else F.lit("")
-
-    return table.select(*table.columns[len(headers) :], *_first_filled(cell_under))
 
+def coalesce_aliases(records: DataFrame) -> DataFrame:
+    """Each field as the first non-empty cell among its headers, chosen record by record."""
 
-def _first_filled(cell_under: Callable[[str], Column]) -> list[Column]:
-    """Each field as the first non-empty cell among its headers, chosen row by row."""
-    return [
-        F.coalesce(*(non_empty(cell_under(header)) for header in headers), F.lit("")).alias(field)
-        for field, headers in PAGE_HEADERS.items()
-    ]
+    def cell_under(header: str) -> Column:
+        position = F.col("positions")[_KNOWN_HEADERS.index(header)]
+        return non_empty(F.get("cells", position.cast("int")))
+
+    return compute_once(records, cells=csv_cells("record")).select(
+        "src_seq",
+        *(
+            F.coalesce(*map(cell_under, headers), F.lit("")).alias(field)
+            for field, headers in PAGE_HEADERS.items()
+        ),
+        (F.array_size("cells") != F.col("width")).alias("malformed"),
+    )
