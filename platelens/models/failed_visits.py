@@ -10,17 +10,14 @@ from platelens.models.probability import learn_probability
 from platelens.operators.visits import is_failed
 from platelens.plans.staging import materialize
 
-TRAINING_YEARS = 3
-
 _HALF_LIFE_DAYS = 365
 _FOLLOW_UP_DAYS = 30
-_MOST_INFRACTIONS = 5
 
 
 def predict_failed_visits(visits: DataFrame, cutoff: date, until: date) -> DataFrame:
     """Each premise's ``risk`` of failing its first visit from ``cutoff`` through ``until``.
 
-    The same question is put at each of the cutoff's last three anniversaries, where the answer
+    The same question is put at every earlier anniversary of the cutoff, where the answer
     is known, and a model is learned from those. That matches the season and the follow-ups that
     are pending, and uses nothing from the cutoff on. ``next_failed`` gives the real outcome, to
     judge the model by.
@@ -46,11 +43,12 @@ def _histories(visits: DataFrame, cutoff: date, until: date) -> DataFrame:
     freshness = F.when(is_past, F.pow(0.5, age / _HALF_LIFE_DAYS))
 
     def past_infractions(column: str) -> Column:
-        plausible = F.least(F.greatest(column, F.lit(0)), F.lit(_MOST_INFRACTIONS))
-        return F.sum(F.when(is_past, plausible)).alias(column)
+        # The logarithm keeps one mistyped count from outweighing a whole history.
+        return F.sum(F.when(is_past, F.log1p(F.greatest(column, F.lit(0))))).alias(column)
 
+    anniversaries = F.sequence(F.lit(0), F.greatest(until.year - F.year(day), F.lit(0)))
     return (
-        visits.withColumn("years_back", F.explode(F.lit(list(range(TRAINING_YEARS + 1)))))
+        visits.withColumn("years_back", F.explode(anniversaries))
         .groupBy("premise_id", "years_back")
         .agg(
             F.count_if(is_past).alias("past_visits"),

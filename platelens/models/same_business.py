@@ -36,13 +36,16 @@ def match_premises(inspections: DataFrame, hold_out_from: datetime) -> DataFrame
         .agg(F.min(delivered).alias("first_seen"), F.max(delivered).alias("last_seen"))
     )
     tenants = materialize(records.select("premise", "address").distinct())
-    pairs = _pairs(tenants, "address").join(_licence_sharers(records), _PAIR, "left")
+    pairs = candidate_pairs(tenants, "address", "premise")
     profiles = measure(_profiles(records, tenants))
     for own, other in ("ab", "ba"):
         profile = profiles.renamed(f"premise_{own}", own)
         pairs = lookup_join(pairs, profile, [f"premise_{own}"], spread_by=f"premise_{other}")
 
     a, b = F.col("a"), F.col("b")
+    # Bars in a name can put two premises at two addresses together; the first of them counts.
+    pairs = pairs.where(F.col("address") == F.array_min(F.array_intersect(a.addresses, b.addresses)))
+    pairs = lookup_join(pairs, _licence_sharers(records), _PAIR, "left", spread_by="address")
     newest = F.greatest(a["first_seen"], b["first_seen"])
     features = _features(a, b)
     pairs = materialize(
@@ -59,21 +62,19 @@ def match_premises(inspections: DataFrame, hold_out_from: datetime) -> DataFrame
     return pairs.select(*_PAIR, label, "held_out", score.alias("match_score"))
 
 
-def _pairs(members: DataFrame, block: str) -> DataFrame:
-    return candidate_pairs(members, block, "premise").select(*_PAIR).distinct()
-
-
 def _licence_sharers(records: DataFrame) -> DataFrame:
     licensed = records.where(F.col("licence").isNotNull())
     holders = licensed.select("premise", F.struct("address", "licence").alias("held"))
-    return _pairs(holders, "held").withColumn("shared", F.lit(True))
+    sharers = candidate_pairs(holders, "held", "premise").select(*_PAIR).distinct()
+    return sharers.withColumn("shared", F.lit(True))
 
 
 def _profiles(records: DataFrame, tenants: DataFrame) -> DataFrame:
-    crowds = tenants.groupBy("address").count()
+    crowds = tenants.groupBy("address").count().where(F.col("count") > 1)
     profile = F.struct(
-        F.min("name").alias("name"),
-        F.min("folded_name").alias("folded_name"),
+        character_runs(F.min("name"), 3).alias("trigrams"),
+        character_runs(F.min("folded_name"), 3).alias("folded_trigrams"),
+        F.collect_set("address").alias("addresses"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.max("count").alias("tenants"),
@@ -86,14 +87,11 @@ def _profiles(records: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def _features(a: Column, b: Column) -> dict[str, Column]:
-    def likeness(name: str) -> Column:
-        return jaccard(character_runs(a[name], 3), character_runs(b[name], 3))
-
     later_start = utc_day(F.greatest(a["first_seen"], b["first_seen"]))
     gap = F.datediff(later_start, utc_day(F.least(a["last_seen"], b["last_seen"])))
     return {
-        "name_likeness": likeness("name"),
-        "folded_likeness": likeness("folded_name"),
+        "name_likeness": jaccard(a["trigrams"], b["trigrams"]),
+        "folded_likeness": jaccard(a["folded_trigrams"], b["folded_trigrams"]),
         "crowding": F.log(a["tenants"]),
         # A renamed business takes up soon after its old name left off.
         "handover": F.when(gap >= 0, F.exp(-gap / _HANDOVER_DAYS)).otherwise(0.0),

@@ -1,9 +1,8 @@
 """Themes in the free text of infractions, for feeds that carry no codes."""
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +10,14 @@ from platelens.functions.text import is_blank
 from platelens.models.words import words
 from platelens.operators.visits import VISIT_KEY, visit_rows
 from platelens.plans.joins import lookup_join
+from platelens.plans.ranking import top_per_key
 from platelens.plans.staging import materialize, measure, spread
 
 TOPICS = 16
 NO_TOPIC = 0
 
-_VOCABULARY_SIZE = 1 << 15
+# Every word is hashed to one of this many dimensions, so none is left out.
+_DIMENSIONS = 1 << 15
 _WORDS_IN_LABEL = 5
 
 
@@ -46,7 +47,7 @@ def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFr
     """
     # Sorting fixes the order in which the seeded k-means meets the texts.
     texts = spread(measure(texts), "violation").sortWithinPartitions("violation")
-    texts = materialize(texts.withColumn("words", words("violation")))
+    texts = materialize(texts.withColumn("words", F.array_distinct(words("violation"))))
     has_words = F.array_size("words") > 0
     wordless = texts.where(~has_words).select(
         "violation", F.lit(NO_TOPIC).alias("topic_no"), F.lit("").alias("topic_words")
@@ -56,24 +57,33 @@ def text_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFr
         return wordless
 
     stages = [
-        CountVectorizer(inputCol="words", outputCol="has", binary=True, vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="has", binary=True, numFeatures=_DIMENSIONS),
         IDF(inputCol="has", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         # The block solver fails if there are fewer distinct vectors than centres.
         KMeans(k=topics, weightCol="count", maxIter=10, seed=seed, solver="row"),
     ]
-    model = Pipeline(stages=stages).fit(worded)
-    vocabulary = np.array(model.stages[0].vocabulary, dtype=object)
-    fillers = set(StopWordsRemover.loadDefaultStopWords("english"))
-    labels = [_label(centre, vocabulary, fillers) for centre in model.stages[-1].clusterCenters()]
-    label = F.get(F.lit(labels), "prediction")
-    number = F.array_position(F.lit(sorted(set(labels))), label).cast("int")
-    return wordless.union(model.transform(worded).select("violation", number, label))
+    clustered = Pipeline(stages=stages).fit(worded).transform(worded)
+    labels = _labels(clustered)
+    label = F.get(F.lit([labels.get(cluster, "") for cluster in range(topics)]), "prediction")
+    number = F.array_position(F.lit(sorted(set(labels.values()))), label).cast("int")
+    return wordless.union(clustered.select("violation", number, label))
 
 
-def _label(centre: np.ndarray, vocabulary: np.ndarray, fillers: set[str]) -> str:
-    """A centre's heaviest words. Numbers and words such as "is" come after all others."""
-    present = centre > 0
-    weighed = zip(vocabulary[present], centre[present].round(9))
-    ranked = sorted((word in fillers or word.isdigit(), -weight, word) for word, weight in weighed)
-    return " ".join(word for *_, word in ranked[:_WORDS_IN_LABEL])
+def _labels(clustered: DataFrame) -> dict[int, str]:
+    """The words that are both common in each cluster and peculiar to it.
+
+    Numbers and words such as "is" come after all others.
+    """
+    word, uses = F.col("word"), F.col("uses")
+    counted = (
+        clustered.select("prediction", "count", F.explode("words").alias("word"))
+        .groupBy("prediction", "word")
+        .agg(F.sum("count").alias("uses"))
+        .withColumn("weight", uses / F.sum(uses).over(Window.partitionBy("word")) * uses)
+    )
+    is_filler = word.isin(StopWordsRemover.loadDefaultStopWords("english")) | word.rlike(r"^\d+$")
+    order = [is_filler, F.desc("weight"), word]
+    best = top_per_key(counted, ["prediction"], order, _WORDS_IN_LABEL, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return dict(best.groupBy("prediction").agg(F.array_join(in_order, " ")).collect())

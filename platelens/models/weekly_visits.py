@@ -12,38 +12,48 @@ from platelens.operators.visits import VISIT_RESULTS
 from platelens.plans.staging import materialize
 
 BASELINE_WEEKS = 52
-TRAINING_WEEKS = 3 * BASELINE_WEEKS
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _HARMONICS = (1, 2)
 
+# A week with less than this share of its year's mean visits was only partly covered by the feed.
+_COVERED_SHARE = 0.25
+
 
 def forecast_weekly_visits(visits: DataFrame, first_week: date, weeks: int = 12) -> DataFrame:
     """Forecast ``weeks`` weeks from the day ``first_week``, with actual counts and a baseline.
 
-    The baseline is the mean of the last year. The model learns, from up to three years before
+    The baseline is the mean of the last year. The model learns, from all weeks before
     ``first_week``, by what share each result runs above or below its year's mean in each season,
-    and scales the baseline by that. Ridge regression pulls a doubtful season toward none.
+    and scales the baseline by that. Ridge regression pulls a doubtful season toward none. Weeks
+    and years weigh as much as the feed covered them, so a few mistyped dates teach next to nothing.
     """
-    week, actual = F.col("week"), F.col("actual")
+    week, actual, covered = F.col("week"), F.col("actual"), F.col("covered")
     result = Window.partitionBy("result")
-    years = Window.partitionBy("result", F.floor(week / BASELINE_WEEKS))
+    year = Window.partitionBy("result", F.floor(week / BASELINE_WEEKS))
     last_year = F.when(week.between(-BASELINE_WEEKS, -1), actual)
+    full_week = F.sum("all_results").over(year) / BASELINE_WEEKS * _COVERED_SHARE
+    coverage = F.least(F.zeroifnull(F.try_divide("all_results", full_week)), F.lit(1))
     series = materialize(
-        _weekly_counts(visits, first_week, weeks).withColumns(
+        _weekly_counts(visits, first_week, weeks)
+        .withColumn("covered", coverage)
+        .withColumns(
             {
                 "baseline": F.avg(last_year).over(result),
-                "year_mean": F.avg(actual).over(years),
+                "year_mean": F.try_divide(F.sum(actual).over(year), F.sum(covered).over(year)),
+                "weight": covered * F.sum(covered).over(year) / BASELINE_WEEKS,
                 "features": array_to_vector(F.array(*_seasons())),
             }
         )
     )
-    past = series.where((week < 0) & (F.col("year_mean") > 0))
+    past = series.where((week < 0) & (F.col("year_mean") > 0) & (covered > 0))
     past = past.withColumn("label", actual / F.col("year_mean") - 1)
-    if past.where(F.col("label") != 0).isEmpty():
+    if not past.agg(F.max("label") > F.min("label")).first()[0]:
         future = series.withColumn("prediction", F.lit(0.0))
     else:
-        learner = LinearRegression(regParam=0.05, fitIntercept=False, solver="normal")
+        learner = LinearRegression(
+            regParam=0.05, fitIntercept=False, solver="normal", weightCol="weight"
+        )
         future = learner.fit(past).transform(series)
     return future.where(week >= 0).select(
         F.date_add(F.lit(first_week), week.cast("int") * 7).alias("week_start"),
@@ -55,17 +65,21 @@ def forecast_weekly_visits(visits: DataFrame, first_week: date, weeks: int = 12)
 
 
 def _weekly_counts(visits: DataFrame, first_week: date, weeks: int) -> DataFrame:
-    """Visits by result and week, which is 0 for the first to forecast. Empty weeks count 0."""
+    """Visits by result in each week that has any, in the last year and in the weeks to forecast.
+
+    Week 0 is the first to forecast. ``all_results`` is the week's total.
+    """
     week = F.floor(F.datediff("visit_date", F.lit(first_week)) / 7).alias("week")
-    calendar = visits.sparkSession.range(-TRAINING_WEEKS, weeks, numPartitions=1).select(
-        "id", F.explode(F.lit(list(VISIT_RESULTS))), F.lit(0)
-    )
+    calendar = visits.sparkSession.range(-BASELINE_WEEKS, weeks, numPartitions=1).toDF("week")
+    counts = F.array(*(F.count_if(F.col("result") == result) for result in VISIT_RESULTS))
+    by_result = F.map_from_arrays(F.lit(list(VISIT_RESULTS)), counts)
     return (
-        visits.select(week, "result", F.lit(1).alias("visits"))
-        .where(F.col("week").between(-TRAINING_WEEKS, weeks - 1))
-        .union(calendar)
-        .groupBy("week", "result")
-        .agg(F.sum("visits").alias("actual"))
+        visits.select(week, "result")
+        .where(F.col("week") < weeks)
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("week")
+        .agg(F.count("result").alias("all_results"), by_result.alias("by_result"))
+        .select("week", "all_results", F.explode("by_result").alias("result", "actual"))
     )
 
 

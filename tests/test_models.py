@@ -1,7 +1,7 @@
 """Models are judged on rows that they did not train on, and must not see the future."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 from statistics import fmean
 
@@ -157,6 +157,38 @@ def test_the_forecast_does_not_see_the_future(spark, sample_tables, tmp_path):
     assert blind == pytest.approx(real, abs=1e-9)
 
 
+def test_seasons_of_long_ago_shape_the_forecast(spark, tmp_path):
+    def visits(week, count):
+        day = str(queries.FIRST_FORECAST_WEEK + timedelta(weeks=week))
+        return [feed_row(f"Venue {number}", date=day) for number in range(count)]
+
+    rows = [row for week in range(-52, 0) for row in visits(week, 2)]
+    rows += [row for week in range(-312, -260) for row in visits(week, 6 if week < -300 else 2)]
+    forecast = queries.forecast_weekly_visits(spark, write_tables(tmp_path, inspection_feed=feed(*rows)))
+    assert fmean(value for (value,) in tuples(forecast.where("baseline = 2"), "forecast")) > 2.5
+
+
+def test_failures_of_long_ago_teach_the_risk(spark, tmp_path):
+    rows = [
+        feed_row(f"Venue {number}", date=f"{year}-03-01", outcome=["Pass", "Closed"][number % 2])
+        for number in range(40)
+        for year in (2010, 2011)
+    ]
+    risks = queries.predict_failed_visits(spark, write_tables(tmp_path, inspection_feed=feed(*rows)))
+    assert {(failed, round(risk)) for failed, risk in tuples(risks, "past_failed", "risk")} == {
+        (0, 0),
+        (2, 1),
+    }
+
+
+def test_the_rarest_word_of_a_large_vocabulary_makes_its_theme(spark):
+    common = " ".join(f"w{number}" for number in range(33_000))
+    texts = [(common, 1), (common + " w1", 1), ("zzmice", 900), ("zzmould", 900)]
+    themes = topics.text_topics(spark.createDataFrame(texts, "violation string, count long"), 3)
+    labels = dict(tuples(themes, "violation", "topic_words"))
+    assert (labels["zzmice"], labels["zzmould"]) == ("zzmice", "zzmould")
+
+
 def test_every_finding_counts_in_its_premises_mix_of_topics(spark, folder):
     findings = {
         (row["premise_id"], row["visit_date"], row["violation"])
