@@ -1,53 +1,41 @@
 """The nearest safe alternatives to each venue to avoid."""
 
-import math
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.geo import distance_m, to_space
 from platelens.functions.risk import AVOID, SAFE
-from platelens.plans.joins import lookup_join, salted_join
+from platelens.plans.joins import lookup_join, tiled_join
 from platelens.plans.ranking import top_per_key
-from platelens.plans.staging import materialize
-from platelens.spatial.grids import cube_of, located, with_cubes_near
+from platelens.plans.staging import materialize, measure
+from platelens.spatial.grids import AXES, cube_of, located, per_axis, with_cubes_near
 
 _POINT = ["lat", "lon"]
 
-# Sides, in metres, of the cubes in which safe venues are counted to choose a search radius.
-_COUNTED_SIDES = (1, 4, 16, 64)
+# A cube with more safe venues is searched through smaller ones, down to the rounding of distances.
+_CROWD = 64
+_SHRINKAGE = 4
+_SMALLEST_SIDE_M = 1
+
+# What rounding to whole metres can bring level with a distance.
+_SLACK_M = 1.001
 
 
 def nearest_safe_venues(venues: DataFrame, k: int = 3, within_m: int = 500) -> DataFrame:
     """For each venue to avoid, the ``k`` nearest safe ones within reach. The answer is exact.
 
     Venues at one point share one search, and only ``k`` safe venues at a point can ever rank, so
-    a food court or a geocoder's default point costs no more than a single venue. Where safe
-    venues lie thick, the search shrinks to a radius that is known to hold ``k`` of them.
+    a food court or a geocoder's default point costs no more than a single venue.
     """
     venues = materialize(located(venues).select("premise_id", "score", "bucket", *_POINT))
-    position = to_space(F.col("lat"), F.col("lon")).alias("position")
-    to_avoid = venues.where(F.col("bucket") == AVOID)
+    to_avoid = venues.where(F.col("bucket") == AVOID).select("premise_id", *_POINT)
     safe = top_per_key(venues.where(F.col("bucket") == SAFE), _POINT, ["premise_id"], k, "_rank")
-    offer = F.struct("premise_id", "score", *_POINT).alias("safe")
-    safe = materialize(safe.select(offer, position))
-
-    # A cube's diagonal, plus what rounding to whole metres can bring level with it.
-    radii = {side: math.ceil(side * math.sqrt(3)) + 1 for side in _COUNTED_SIDES}
-    radii = {side: radius for side, radius in radii.items() if radius <= within_m}
-    origins = to_avoid.select(*_POINT).distinct().select(*_POINT, position)
-    origins = _with_radius(origins, safe, k, radii, within_m + 1).select("*", position)
-
-    radius = F.col("radius")
-    searches = with_cubes_near(origins, "cube", F.col("position"), radius, radius)
-    offers = safe.withColumn("radius", F.explode(F.lit([*radii.values(), within_m + 1])))
-    offers = offers.select("safe", radius, cube_of(F.col("position"), radius).alias("cube"))
+    pairs = contenders(to_avoid.select(*_POINT).distinct(), safe.drop("_rank"), k, within_m)
     distance = distance_m(F.col("lat"), F.col("lon"), F.col("safe.lat"), F.col("safe.lon"))
-    in_reach = (
-        salted_join(offers, searches.drop("position"), ["radius", "cube"], spread_by="safe")
-        .withColumn("distance_m", distance)
-        .where(F.col("distance_m") < radius)
-    )
+    in_reach = pairs.withColumn("distance_m", distance).where(F.col("distance_m") <= within_m)
     nearest = top_per_key(in_reach, _POINT, ["distance_m", "safe.premise_id"], k, "rank_no").select(
         *_POINT,
         "rank_no",
@@ -55,25 +43,65 @@ def nearest_safe_venues(venues: DataFrame, k: int = 3, within_m: int = 500) -> D
         F.col("safe.score").alias("safe_score"),
         "distance_m",
     )
-    askers = to_avoid.select("premise_id", *_POINT)
-    return lookup_join(askers, nearest, _POINT, spread_by="premise_id").drop(*_POINT)
+    return lookup_join(to_avoid, nearest, _POINT, spread_by="premise_id").drop(*_POINT)
+
+
+def contenders(origins: DataFrame, safe: DataFrame, k: int, within_m: int) -> DataFrame:
+    """Pair each origin with the ``safe`` venues that might be among its ``k`` nearest.
+
+    An origin first meets only the counts and extents of the cubes around it. Taken from the
+    nearest outward, these tell how far it has to look, and farther cubes drop out. Crowded cubes
+    are then replaced by their parts, so of a crowd only the near edge is ever paired with it.
+    """
+    position = to_space(F.col("lat"), F.col("lon"))
+    side = within_m + _SLACK_M
+    offers = safe.select(F.struct("*").alias("safe"), position.alias("at"))
+    offers = materialize(offers.withColumn("cube", cube_of(F.col("at"), side)))
+    searches = origins.select(*_POINT, position.alias("from"), F.lit(side).alias("reach"))
+    searches = with_cubes_near(searches, "cube", F.col("from"), side, side)
+
+    asked, offered = [], []
+    while True:
+        offers = offers.withColumns({"around": F.col("cube"), "cube": cube_of(F.col("at"), side)})
+        cubes = measure(offers.groupBy("around", "cube").agg(*_extent()))
+        searches = searches.select(*_POINT, "from", "reach", F.col("cube").alias("around"))
+        searches = materialize(_narrow(lookup_join(searches, cubes, ["around"], spread_by="from"), k))
+
+        is_crowded = (F.col("venues") > _CROWD) & F.lit(side > _SMALLEST_SIDE_M)
+        cell = F.struct(F.lit(side).alias("side"), "cube.*").alias("cell")
+        asked.append(searches.where(~is_crowded).select(*_POINT, cell))
+        offered.append(offers.select("safe", cell))
+        searches, side = searches.where(is_crowded), side / _SHRINKAGE
+        if searches.isEmpty():
+            return tiled_join(*(reduce(DataFrame.union, rows) for rows in (asked, offered)), "cell")
+        searched = searches.select("cube").distinct()
+        offers = lookup_join(offers, searched, ["cube"], "left_semi", spread_by="at")
+
+
+def _extent() -> list[Column]:
+    return [
+        F.count("*").alias("venues"),
+        per_axis(lambda axis: F.min(f"at.{axis}")).alias("low"),
+        per_axis(lambda axis: F.max(f"at.{axis}")).alias("high"),
+    ]
 
 
-def _with_radius(
-    origins: DataFrame, safe: DataFrame, k: int, radii: dict[int, int], widest: int
-) -> DataFrame:
-    """Each origin with the radius of the smallest cube around it that holds ``k`` safe venues."""
-    if not radii:
-        return origins.select(*_POINT, F.lit(widest).alias("radius"))
-    levels = F.create_map(*(F.lit(part) for level in radii.items() for part in level))
+def _narrow(searches: DataFrame, k: int) -> DataFrame:
+    """Cut each origin's reach to where it surely has ``k`` venues, and drop the cubes beyond."""
 
-    def at_every_level(points: DataFrame) -> DataFrame:
-        points = points.select("*", F.explode(levels).alias("side", "radius"))
-        return points.withColumn("cube", cube_of(F.col("position"), F.col("side")))
+    def distance(gap: Callable[[Column, Column], Column]) -> Column:
+        ends = [[F.col(end)[a] - F.col("from")[a] for end in ("low", "high")] for a in AXES]
+        return F.sqrt(sum(gap(low, high) ** 2 for low, high in ends))
 
-    full = at_every_level(safe).groupBy("radius", "cube").count().where(F.col("count") >= k)
-    tried = lookup_join(
-        at_every_level(origins), full, ["radius", "cube"], "left", spread_by="position"
+    nearest = distance(lambda low, high: F.greatest(low, -high, F.lit(0)))
+    farthest = distance(lambda low, high: F.greatest(-low, high))
+    origin = Window.partitionBy(*_POINT)
+    enough = F.min(F.when(F.col("so_far") >= k, F.col("farthest"))).over(origin) + _SLACK_M
+    return (
+        searches.withColumns({"nearest": nearest, "farthest": farthest})
+        .where(F.col("nearest") <= F.col("reach"))
+        .withColumn("so_far", F.sum("venues").over(origin.orderBy("farthest")))
+        .withColumn("reach", F.least("reach", enough))
+        .where(F.col("nearest") <= F.col("reach"))
+        .select(*_POINT, "from", "reach", "cube", "venues")
     )
-    enough = F.when(F.col("count").isNotNull(), F.col("radius")).otherwise(widest)
-    return tried.groupBy(*_POINT).agg(F.min(enough).alias("radius"))

@@ -7,8 +7,10 @@ from statistics import fmean
 
 import pytest
 
+from platelens.plans.joins import TILE_ROWS
 from platelens.spatial import queries
-from tests.support import assert_same_rows, by_sql, dicts, feed, feed_row, write_tables
+from platelens.spatial.nearest import contenders
+from tests.support import assert_same_rows, by_sql, dicts, feed, feed_row, tuples, write_tables
 
 DEGREES_PER_METRE = 180 / (math.pi * 6_371_000)
 
@@ -50,6 +52,22 @@ def test_a_crowded_map_gives_the_brute_force_answer(spark, crowded_map, name):
     assert_same_rows(dicts(result), dicts(by_sql(crowded_map, name)))
 
 
+@pytest.mark.parametrize("metres", [30, 0.1])
+def test_two_crowds_meet_at_their_edge_and_in_tiles(spark, metres):
+    draw = random.Random(6)
+
+    def crowd(north):
+        offsets = [(north + draw.uniform(0, metres), draw.uniform(0, metres)) for _ in range(1500)]
+        points = [(9 + y * DEGREES_PER_METRE, 9 + x * DEGREES_PER_METRE) for y, x in offsets]
+        return spark.createDataFrame(points, "lat double, lon double")
+
+    pairs = contenders(crowd(0), crowd(220), k=3, within_m=500)
+    sizes = [size for (size,) in tuples(pairs.groupBy("cell", "tile").count(), "count")]
+    # The edge is two cubes of two metres deep, and one metre more for rounding.
+    assert 3 * 1500 <= sum(sizes) <= 1500**2 * min(5 / metres, 1)
+    assert max(sizes) < 2 * TILE_ROWS**2
+
+
 def check_zones(spark, folder):
     rows = dicts(queries.inspection_zones(spark, folder))
     located = dicts(by_sql(folder, "located_venues"))
