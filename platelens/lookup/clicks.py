@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelens.functions.identity import place_key
-from platelens.lookup.places import with_instant, with_place_key
-from platelens.plans.joins import lookup_join
+from platelens.lookup.places import place_spellings, rows_spelled, with_instant
 from platelens.plans.ranking import running_max
 from platelens.plans.staging import materialize
 
@@ -24,10 +23,7 @@ def result_at_click(rows: DataFrame, requests: DataFrame) -> DataFrame:
             F.col("clicked_at").alias("at"),
         ).distinct()
     )
-    clicked = clicks.select("place_key").distinct()
-    rows = lookup_join(
-        with_place_key(rows), clicked, ["place_key"], "left_semi", spread_by="src_seq"
-    )
+    rows = rows_spelled(rows, place_spellings(rows, clicks.select("place_key").distinct()))
     timeline = materialize(_events(with_instant(rows))).unionByName(clicks, True)
     seen = running_max(timeline, "place_key", "at", ["shown", "last_inspected"])
 

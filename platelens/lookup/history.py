@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from platelens.functions.display import NO_HISTORY, detail_line, history_line
 from platelens.functions.identity import place_key
-from platelens.lookup.places import newest_first, with_instant, with_place_key
-from platelens.plans.joins import lookup_join
+from platelens.lookup.places import newest_first, place_spellings, rows_spelled, with_instant
 from platelens.plans.ranking import number_rows_per_key
 
 PAGE_LINES = 1000
@@ -17,19 +16,19 @@ def requested_keys(requests: DataFrame) -> DataFrame:
     return requests.select(place_key("place_name", "place_address").alias("place_key")).distinct()
 
 
-def history_order(keyed_rows: DataFrame) -> DataFrame:
+def history_order(keyed_rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Word each page row with a ``place_key`` as a ``line``, numbered newest first in its place."""
     detail = detail_line("code", "violation", "action", "severity")
     line = history_line("inspection_date", "result", detail).alias("line")
     lines = with_instant(keyed_rows).select("place_key", "inspected_at", "src_seq", line)
-    numbered = number_rows_per_key(lines, ["place_key"], newest_first(), "line_no")
+    numbered = number_rows_per_key(lines, ["place_key"], newest_first(), "line_no", counts)
     return numbered.select("place_key", "line_no", "src_seq", "line")
 
 
 def place_history(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Every history line, repeats included, of the places whose ``place_key`` is in ``keys``."""
-    keyed = with_place_key(rows)
-    return history_order(lookup_join(keyed, keys, ["place_key"], "left_semi", spread_by="src_seq"))
+    spellings = place_spellings(rows, keys)
+    return history_order(rows_spelled(rows, spellings), spellings.table)
 
 
 def history_timeline(rows: DataFrame, keys: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
@@ -38,7 +37,8 @@ def history_timeline(rows: DataFrame, keys: DataFrame, page_lines: int = PAGE_LI
     Each of ``keys`` joins the first page of its place as a row without a line, so a place that
     has no rows still gets a page that says so.
     """
-    lines = history_order(with_place_key(rows)).select(
+    spellings = place_spellings(rows)
+    lines = history_order(rows_spelled(rows, spellings), spellings.table).select(
         "place_key",
         F.ceil(F.col("line_no") / page_lines).alias("page_no"),
         F.struct("line_no", "line").alias("entry"),

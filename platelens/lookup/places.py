@@ -4,7 +4,7 @@ The functions of this package take *page rows*: the lookup's eight text fields,
 address that are not empty, and ``src_seq`` for the row's position in its source.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,26 @@ from platelens.functions.text import fold_text, text_or
 from platelens.operators.cleaning import DETAIL_COLUMNS, drop_unnamed
 from platelens.operators.fields import conform_feed
 from platelens.operators.scoring import recency
+from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import number_rows
+from platelens.plans.staging import Measured, measure
 
 CARD_FIELDS = ("inspection_date", "result", *DETAIL_COLUMNS)
 
 
-def page_rows(raw: DataFrame) -> DataFrame:
+def page_rows(
+    raw: DataFrame, field_map: Mapping[str, str] | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The page rows of a raw feed. Text is unchanged and rows with a bad date stay."""
-    fields = conform_feed(raw).withColumnRenamed("infraction_code", "code")
-    return drop_unnamed(fields, drop_empty=True)
+    fields = conform_feed(raw, field_map).withColumnRenamed("infraction_code", "code")
+    return with_instant(drop_unnamed(fields, drop_empty=True), date_formats)
 
 
-def with_instant(rows: DataFrame) -> DataFrame:
-    """Add ``inspected_at``, which is null for a bad date."""
-    return rows.withColumn("inspected_at", to_instant("inspection_date"))
+def with_instant(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``inspected_at``, which is null for a bad date, unless the rows have it already."""
+    if "inspected_at" in rows.columns:
+        return rows
+    return rows.withColumn("inspected_at", to_instant("inspection_date", date_formats))
 
 
 def with_place_key(rows: DataFrame) -> DataFrame:
@@ -38,6 +44,18 @@ def with_place_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place_key", place_key("name", "address"))
 
 
+def place_spellings(rows: DataFrame, keys: DataFrame | None = None) -> Measured:
+    """Each exact name and address with its ``place_key`` and ``count``; of ``keys``, if given."""
+    spellings = with_place_key(rows.groupBy("name", "address").count())
+    return measure(spellings if keys is None else spellings.join(keys, "place_key", "left_semi"))
+
+
+def rows_spelled(rows: DataFrame, spellings: Measured) -> DataFrame:
+    """The rows that have one of the ``place_spellings``, with its key. No row is folded."""
+    keys, counts = ["name", "address"], spellings.table
+    return lookup_join(rows, spellings, keys, spread_by="src_seq", counts=counts).drop("count")
+
+
 def newest_first() -> list[Column]:
     """The order of every list that visitors see: newest first, bad dates last, then by source."""
     return [F.desc_nulls_last("inspected_at"), F.asc("src_seq")]

@@ -5,6 +5,7 @@ literally. Hits are ranked by recency alone.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from platelens.functions.text import fold_string, fold_text
 from platelens.lookup import places as place_list
 from platelens.lookup.history import history_order
-from platelens.lookup.substrings import fragments, needle_matches, searchable
+from platelens.lookup.substrings import needle_matches, searchable
 from platelens.operators.cleaning import drop_unnamed, is_named
 from platelens.operators.scoring import recency
 from platelens.plans.joins import lookup_join
@@ -62,7 +63,9 @@ def lookup(rows: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
     return lines.select("hit_no", "line_no", *cards.table.drop("hit_no").columns, "line")
 
 
-def lookup_published(records: DataFrame, search: str | None, k: int = MAX_HITS) -> DataFrame:
+def lookup_published(
+    records: DataFrame, search: str | None, k: int = MAX_HITS, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """``lookup`` on ``published_records``, logging what was loaded on the way through."""
     if not fold_string(search):
         return lookup(records, search, k)
@@ -72,7 +75,8 @@ def lookup_published(records: DataFrame, search: str | None, k: int = MAX_HITS)
         F.count_if(is_named(drop_empty=True)).alias("loaded"),
         F.count_if("malformed").alias("malformed"),
     )
-    answer = lookup(drop_unnamed(records, drop_empty=True), search, k)
+    rows = place_list.with_instant(drop_unnamed(records, drop_empty=True), date_formats)
+    answer = lookup(rows, search, k)
     log.warning("loaded %(loaded)s rows; %(malformed)s records were malformed", load.get)
     return answer
 
@@ -80,33 +84,27 @@ def lookup_published(records: DataFrame, search: str | None, k: int = MAX_HITS)
 def search_many(places: DataFrame, searches: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """``search_places`` for every distinct ``q``. Searches that fold alike are answered once.
 
-    Matches are ranked by instant and source position alone, and only the hits get their key back.
+    The newest places are searched first. A needle that ``k`` of them hold, be it "e" or "street",
+    is settled, and is not looked for in the rest. Matches are ranked by instant and source
+    position alone, and only the hits get their key back.
     """
     places = searchable(places)
     typed = searches.select("q").distinct().withColumn("needle", fold_text("q"))
     typed = materialize(typed.where(F.col("needle") != ""))
-    # A dense rank gives one number to all occurrences of a needle in one place.
-    hit_no = F.dense_rank().over(Window.partitionBy("needle").orderBy(*place_list.newest_first()))
-    hits = (
-        _contenders(needle_matches(places, typed.select("needle")), places, k)
-        .withColumn("hit_no", hit_no)
-        .where(F.col("hit_no") <= k)
-        .select("needle", "hit_no", "src_seq")
-        .distinct()
-    )
+    needles = typed.select("needle").distinct()
+
+    instant = F.unix_micros("inspected_at")
+    (cutoff,) = places.agg(F.percentile_approx(instant, 1 - _NEWEST_SHARE)).first()
+    is_newest = F.coalesce(instant >= F.lit(cutoff), F.lit(False))
+    early = materialize(_first_hits(needle_matches(places.where(is_newest), needles), k))
+    unsettled = needles.join(early.where(F.col("hit_no") == k), "needle", "left_anti")
+    late = needle_matches(places.where(~is_newest), unsettled)
+    hits = _first_hits(late.unionByName(early.drop("hit_no")), k).drop("inspected_at")
     answers = hits.join(typed, "needle").join(places, "src_seq")
     return answers.select("q", "hit_no", "place_key", "inspected_at")
 
 
-def _contenders(matches: DataFrame, places: DataFrame, k: int) -> DataFrame:
-    """The matches that might rank, so that those of a letter such as "e" are not all sorted.
-
-    If ``k`` of the newest places hold a short needle, no older place can be among its hits.
-    """
-    instant = F.unix_micros("inspected_at")
-    (cutoff,) = places.agg(F.percentile_approx(instant, 1 - _NEWEST_SHARE)).first()
-    is_newest = instant >= F.lit(cutoff)
-    held = fragments(places.where(is_newest)).groupBy(F.col("fragment").alias("needle")).count()
-    settled = held.where(F.col("count") >= k)
-    matches = lookup_join(matches, settled, ["needle"], "left", spread_by="src_seq")
-    return matches.where(F.isnull("count") | is_newest).drop("count")
+def _first_hits(matches: DataFrame, k: int) -> DataFrame:
+    # A dense rank gives one number to all occurrences of a needle in one place.
+    hit_no = F.dense_rank().over(Window.partitionBy("needle").orderBy(*place_list.newest_first()))
+    return matches.withColumn("hit_no", hit_no).where(F.col("hit_no") <= k).distinct()

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from platelens.lookup.places import with_folded_text
 from platelens.plans.joins import lookup_join
-from platelens.plans.staging import materialize, measure, spread
+from platelens.plans.staging import measure, spread
 
 MAX_FRAGMENT_LENGTH = 3
 
-# A longer needle is indexed by its first bytes: as many as the greatest of these that it reaches.
-_HEAD_SIZES = [4, 8]
+# A needle is indexed by its first bytes: as many as the greatest of these that it reaches.
+_HEAD_SIZES = [1, 2, 4, 8]
+
+# No position of a text proposes more bytes than this, however long a needle is.
+_PROPOSED_BYTES = 64
 
 _TEXTS = ("folded_name", "folded_address")
 _RECENCY = ("inspected_at", "src_seq")
@@ -48,45 +51,48 @@ def fragments(places: DataFrame) -> DataFrame:
 def needle_matches(places: DataFrame, needles: DataFrame) -> DataFrame:
     """Each distinct ``needle`` with the instant and position of every place that holds it.
 
-    A place may come once for each time it holds the needle. Short needles make most of the
-    matches but are few, so they are looked up apart and can still be broadcast when the long ones
-    no longer can.
-    """
-    is_short = F.length("needle") <= MAX_FRAGMENT_LENGTH
-    short, long = needles.where(is_short), needles.where(~is_short)
-    proposed = fragments(places).select(F.col("fragment").alias("needle"), *_RECENCY)
-    found = lookup_join(proposed, short, ["needle"], "left_semi", spread_by="src_seq")
-    return found.unionByName(_long_matches(places, long))
-
-
-def _long_matches(places: DataFrame, needles: DataFrame) -> DataFrame:
-    """Propose only the substrings that start like some needle and are as long as it.
+    A place may come once for each time it holds the needle. It proposes only the substrings that
+    start like some needle and are as long as it. A long paste is looked up by its start and then
+    checked against the whole text.
 
     Texts are cut as UTF-8 bytes, which takes constant time at any offset and is just as exact,
     since no character's bytes occur inside another's.
     """
-    text, size, length = F.col("bytes"), F.length("bytes"), F.col("length")
-    needles = needles.select(F.col("needle").cast("binary").alias("bytes"))
+    size, length = F.length("bytes"), F.col("length")
+    start = F.substring(F.col("needle").cast("binary"), 1, _PROPOSED_BYTES)
+    index = measure(needles.select("needle", start.alias("bytes")))
+    is_paste = F.octet_length("needle") > _PROPOSED_BYTES
+    typed, pasted = (index._replace(table=index.table.where(k)) for k in (~is_paste, is_paste))
     head_size = F.greatest(*(F.when(size >= head, head) for head in _HEAD_SIZES))
-    lengths_by_head = needles.groupBy(F.substring(text, 1, head_size).alias("head")).agg(
+    lengths_by_head = typed.table.groupBy(F.substring("bytes", 1, head_size).alias("head")).agg(
         F.collect_set(size).alias("lengths")
     )
 
-    longest = needles.agg(F.max(size)).first()[0] or 0
-    texts = F.array(*_TEXTS).cast("array<binary>")
+    texts = places.select(*_RECENCY, F.explode(F.array(*_TEXTS)).alias("text"))
     heads = (
-        places.select(*_RECENCY, F.explode(texts).alias("bytes"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("bytes", F.substring(text, F.col("start"), longest))
+        _at_each_byte(texts)
         .withColumn("length", F.explode(F.lit(_HEAD_SIZES)))
         .where(length <= size)
-        .select(*_RECENCY, text, F.substring(text, 1, length).alias("head"))
+        .select(*_RECENCY, "bytes", F.substring("bytes", 1, length).alias("head"))
     )
-    proposed = materialize(
+    proposed = (
         lookup_join(heads, lengths_by_head, ["head"], spread_by="src_seq")
         .withColumn("length", F.explode("lengths"))
         .where(length <= size)
-        .select(*_RECENCY, F.substring(text, 1, length).alias("bytes"))
+        .select(*_RECENCY, F.substring("bytes", 1, length).alias("bytes"))
+    )
+    found = lookup_join(proposed, typed, ["bytes"], spread_by="src_seq")
+
+    long_texts = texts.where(F.octet_length("text") > _PROPOSED_BYTES)
+    begun = lookup_join(_at_each_byte(long_texts), pasted, ["bytes"], spread_by="src_seq")
+    checked = begun.select("needle", "src_seq").distinct().join(long_texts, "src_seq")
+    completed = checked.where(F.contains("text", "needle"))
+    return found.select("needle", *_RECENCY).union(completed.select("needle", *_RECENCY))
+
+
+def _at_each_byte(texts: DataFrame) -> DataFrame:
+    return (
+        texts.withColumn("bytes", F.col("text").cast("binary"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
+        .select(*_RECENCY, F.substring("bytes", F.col("start"), _PROPOSED_BYTES).alias("bytes"))
     )
-    found = lookup_join(proposed, needles, ["bytes"], "left_semi", spread_by="src_seq")
-    return found.select(text.cast("string").alias("needle"), *_RECENCY)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from platelens.functions.text import fold_text
 from platelens.lookup.substrings import needle_matches, searchable
+from platelens.plans.joins import tiled_join
 from platelens.plans.ranking import first_per_key
 from platelens.plans.staging import Measured, materialize, measure, spread
 
 MAX_EDITS = 2
 
 _FEWEST_BLOCKS = 6
+_SHORT_NAME = 7
 
 
 def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
@@ -28,31 +30,67 @@ def search_suggestions(places: DataFrame, requests: DataFrame) -> DataFrame:
     answered = needle_matches(places, asked.select("needle")).select("needle").distinct()
     missed = measure(asked.join(answered, "needle", "left_anti"))
     names = places.groupBy(F.col("folded_name").alias("suggestion")).count()
-    nearest = first_per_key(
-        within_two_edits(missed, "needle", measure(names), "suggestion").drop("requests"),
-        ["needle"],
-        ["edits", F.desc("count"), "suggestion"],
-    )
+    edits = F.levenshtein("needle", "suggestion", MAX_EDITS)
+    near = candidate_names(missed, measure(names)).withColumn("edits", edits).where("edits >= 0")
+    nearest = first_per_key(near.drop("requests"), ["needle"], ["edits", *_preference()])
     return missed.table.join(nearest, "needle", "left").select(
         F.col("needle").alias("folded_q"), "requests", "suggestion", "edits"
     )
 
 
-def within_two_edits(probes: Measured, probe: str, targets: Measured, target: str) -> DataFrame:
-    """Join texts whose edit distance is at most two, giving ``edits``. A pair may be repeated.
+def _preference() -> list[Column]:
+    return [F.desc("count"), F.asc("suggestion")]
+
+
+def candidate_names(needles: Measured, names: Measured) -> DataFrame:
+    """Pair each ``needle`` with some names, among them its best ``suggestion`` within two edits.
+
+    A name is cut into blocks. Two edits touch at most two of them, so the rest of the name occurs
+    unchanged in the needle. Both sides therefore emit a signature of what remains for each choice
+    of two blocks, and are joined on it. Ten times the names get one block more, so that signatures
+    cover more of a text and those that merely share a word stay apart.
+
+    Too little remains of a short name. Its signatures are patterns with up to two wildcards, which
+    stand for one character or none. Texts with one pattern are no more edits apart than it has
+    wildcards, so only the preferred name of each pattern is offered.
+    """
+    blocks = max(len(str(names.rows)) + 1, _FEWEST_BLOCKS)
+    asked, offered = spread(needles, "needle"), spread(names, "suggestion")
+    is_short, over = F.length("suggestion") <= _SHORT_NAME, F.length("needle") - _SHORT_NAME
+    patterns = _patterns(offered.where(is_short), "suggestion")
+    offered = first_per_key(patterns, ["signature"], _preference()).unionByName(
+        _signatures(offered.where(~is_short), "suggestion", blocks, growths=[0])
+    )
+    asked = _patterns(asked.where(over <= MAX_EDITS), "needle").unionByName(
+        _signatures(asked.where(over > -MAX_EDITS), "needle", blocks, growths=[-1, 0, 1])
+    )
+    return tiled_join(asked, offered, "signature")
+
+
+def _patterns(rows: DataFrame, text: str) -> DataFrame:
+    """Hash the parts of a text between no, one or two wildcards.
 
-    A target is cut into blocks. Two edits touch at most two of them, so the rest of the target
-    occurs unchanged in the probe. Both sides therefore emit a signature of what remains for each
-    choice of two blocks, and an equi-join on it finds every near pair. Ten times the targets get
-    one block more, so that signatures cover more of a text and those that merely share a word stay
-    apart.
+    Slot 2n is the gap before character n, slot 2n + 1 is that character, and slot -1 is unused.
     """
-    blocks = max(len(str(targets.rows)) + 1, _FEWEST_BLOCKS)
-    signed_targets = _signatures(spread(targets, target), target, blocks, growths=[0])
-    signed_probes = _signatures(spread(probes, probe), probe, blocks, growths=[-1, 0, 1])
-    pairs = signed_targets.join(signed_probes.hint("merge"), "signature").drop("signature")
-    measured = pairs.withColumn("edits", F.levenshtein(probe, target, MAX_EDITS))
-    return measured.where(F.col("edits") >= 0)
+    first, second = F.col("_first"), F.col("_second")
+
+    def start(slot: Column) -> Column:
+        return F.shiftright(slot, 1)
+
+    def end(slot: Column) -> Column:
+        return F.shiftright(slot + 1, 1)
+
+    parts = F.array(
+        F.when(first >= 0, F.left(text, start(first))),
+        F.when(second >= 0, F.substr(text, end(first) + 1, start(second) - end(first))),
+        F.substr(text, end(second) + 1),
+    )
+    latest_first = F.greatest(2 * start(second), F.lit(-1))
+    return (
+        rows.withColumn("_second", F.explode(F.sequence(F.lit(-1), 2 * F.length(text))))
+        .withColumn("_first", F.explode(F.sequence(F.lit(-1), latest_first)))
+        .select(*rows.columns, F.xxhash64(parts).alias("signature"))
+    )
 
 
 def _signatures(rows: DataFrame, text: str, most_blocks: int, growths: list[int]) -> DataFrame:

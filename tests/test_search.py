@@ -8,7 +8,9 @@ import pytest
 from platelens.datasets import feed_places
 from platelens.lookup import queries
 from platelens.lookup.search import search_many
+from platelens.lookup.suggestions import candidate_names
 from platelens.lookup.typeahead import StoredIndex
+from platelens.plans.staging import measure
 from platelens.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, by_sql, dicts, feed, feed_row, tuples, utc, write_tables
@@ -91,3 +93,26 @@ def test_one_fragment_is_fetched_from_one_shard(spark, crowded_tables, tmp_path,
 def test_a_search_is_literal_and_never_spans_name_and_address(spark, awkward_tables, search):
     found = queries.lookup_places(spark, awkward_tables, search)
     assert_same_rows(dicts(found), brute_force.lookup_places(awkward_tables, search))
+
+
+def test_a_search_meets_few_of_many_short_names(spark):
+    def short_texts(first):
+        return [(chr(first + n) + "館", 1) for n in range(2000)]
+
+    needles = spark.createDataFrame(short_texts(0x4E00), "needle string, requests long")
+    names = spark.createDataFrame(short_texts(0x6000), "suggestion string, count long")
+    pairs = candidate_names(measure(needles), measure(names))
+    met = tuples(pairs.groupBy("needle", "suggestion").count(), "suggestion", "count")
+    assert len(met) == 2000 and all(name == "\u6000館" and times < 20 for name, times in met)
+
+
+def test_histories_fold_and_store_spellings_not_rows(spark, sample_tables, stored_tables, capsys):
+    queries.history_timeline(spark, sample_tables)
+    queries.place_history(spark, sample_tables).explain()
+    assert "reflect" not in capsys.readouterr().out
+    assert stored_tables and not any("src_seq" in table.columns for table in stored_tables)
+
+
+def test_no_table_of_substrings_is_stored(spark, crowded_tables, stored_tables):
+    queries.search_many(spark, crowded_tables)
+    assert not any({"src_seq", "bytes"} <= set(table.columns) for table in stored_tables)
