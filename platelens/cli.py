@@ -12,16 +12,19 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from platelens.catalog import Query, named_queries
-from platelens.datasets import clean_feed
+from platelens.datasets import raw_feed
 from platelens.errors import CommitConflict, FeedError, ValidationError
 from platelens.jobs import daily, exports, per_source, release
 from platelens.lookup.search import lookup_published
+from platelens.operators.cleaning import clean_inspections
 from platelens.operators.fields import FIELDS
 from platelens.session import build_session
 from platelens.settings import FAIL, MODES, BuildSettings, as_utc
 from platelens.sinks.versions import VersionedFolder
 from platelens.sources import feed, published
-from platelens.sources.tables import read_table
+from platelens.sources.tables import read_table, stream_table
+from platelens.streaming.days import refresh_days
+from platelens.streaming.increments import StreamOutput
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -55,32 +58,42 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _slim(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the four-column CSV straight from a feed."""
     raw = feed.read_feed(spark, options.source, options.format, not options.single_line)
-    print(exports.slim_export(raw, options.out))
+    print(exports.slim_export(raw, options.out, options.date_format))
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build every publisher's landed files under its own settings."""
     tables = (read_table(spark, options.tables, name) for name in ("feed_sources", "feed_files"))
-    print(per_source.build_sources(*tables, options.as_of, options.out).path)
+    print(per_source.build_sources(*tables, options.as_of, options.out, options.date_format).path)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a dated release for each day in a range that has none yet."""
-    rows = clean_feed(spark, options.tables)
+    raw = raw_feed(spark, options.tables)
+    rows = clean_inspections(raw, dict(options.field), options.date_format)
     built = daily.daily_rebuild(rows, options.first, options.last, options.tables, options.out)
     print("published:", ", ".join(map(str, built)) or "nothing new")
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the feed's new deliveries into the table keyed by premise and day."""
+    refresh_days(
+        stream_table(spark, options.tables, "inspection_feed"),
+        read_table(spark, options.tables, "stored_days"),
+        StreamOutput(options.out, options.every),
+        dict(options.field),
+        options.date_format,
+    ).awaitTermination()
+
+
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search published CSV files by name or address, and list each hit's history."""
     files = options.files
     if VersionedFolder(spark, files).version:
         files = release.Release.current(spark, files).inspections_path
-    if options.mixed_headers:
-        records = published.published_records(feed.read_whole_files(spark, files))
-    else:
-        records = published.read_published(spark, files)
-    _deliver(lookup_published(records, options.search).orderBy("hit_no", "line_no"), options)
+    records = published.read_published(spark, files)
+    answer = lookup_published(records, options.search, date_formats=options.date_format)
+    _deliver(answer.orderBy("hit_no", "line_no"), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="a feed file, a folder of them or a pattern")
     source.add_argument("--format", default=feed.CSV, help="csv (the default) or geojson")
     source.add_argument(
-        "--single-line", action="store_true", help="every record is one line, so files can be split"
+        "--single-line", action="store_true", help="the GeoJSON has one feature on each line"
     )
     tables.add_argument("tables", help="the folder of the warehouse tables")
     out.add_argument("out", help="the output folder")
@@ -133,6 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print if not")
 
+    fields, dates = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    repeatable = {"action": "append", "default": []}
+    fields.add_argument("--field", type=_field_entry, metavar="FIELD=HEADER", **repeatable)
+    dates.add_argument("--date-format", metavar="PATTERN", **repeatable)
+
     parser = argparse.ArgumentParser("platelens", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -142,21 +160,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    publish = add("publish", _publish, source, out, as_of)
+    publish = add("publish", _publish, source, out, as_of, fields, dates)
     publish.add_argument("--years", type=int, default=0, help="years to keep; 0 keeps all")
     publish.add_argument("--mode", choices=MODES, default=FAIL, help="what to do with unnamed rows")
-    repeatable = {"action": "append", "default": []}
-    publish.add_argument("--field", type=_field_entry, metavar="FIELD=HEADER", **repeatable)
-    publish.add_argument("--date-format", metavar="PATTERN", **repeatable)
-    add("slim", _slim, source, out)
-    add("sources", _sources, tables, out, as_of)
-    rebuild = add("daily", _daily, tables, out)
+    add("slim", _slim, source, out, dates)
+    add("sources", _sources, tables, out, as_of, dates)
+    refresh = add("refresh", _refresh, tables, out, fields, dates)
+    refresh.add_argument("--every", help='keep running at an interval, such as "10 minutes"')
+    rebuild = add("daily", _daily, tables, out, fields, dates)
     for end in ("first", "last"):
         rebuild.add_argument(end, type=date.fromisoformat, help=f"the {end} run date")
-    lookup = add("lookup", _lookup, result)
+    lookup = add("lookup", _lookup, result, dates)
     lookup.add_argument("files", help="a folder of releases, or a CSV file, folder or pattern")
     lookup.add_argument("search")
-    lookup.add_argument("--mixed-headers", action="store_true", help="the files' headers differ")
     add("unused", _unused, out)
 
     readers = {datetime: _moment, date: date.fromisoformat, int: int}

@@ -3,12 +3,13 @@
 ``VersionedFolder(spark, out).current_path()`` finds the export that is in force.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from platelens.operators.cleaning import slim_inspections
+from platelens.operators.cleaning import canonical_inspections, slim_inspections
 from platelens.operators.scoring import venue_features
+from platelens.plans.staging import cached
 from platelens.quality.venue_rules import validated
 from platelens.sinks.csv_files import write_inspections, write_slim
 from platelens.sinks.geojson_files import write_features
@@ -18,7 +19,9 @@ from platelens.sinks.versions import VersionedFolder
 
 def export_inspections(inspections: DataFrame, out: str) -> str:
     """Publish named clean rows as the sorted eleven-column CSV."""
-    return _replace(out, "inspections", inspections, write_inspections)
+    # The sort samples its input before it reads it, and would clean the feed twice.
+    with cached(canonical_inspections(inspections, "src_seq")) as rows:
+        return _replace(out, "inspections", rows, write_inspections)
 
 
 def export_venues(venues: DataFrame, out: str) -> str:
@@ -31,9 +34,9 @@ def export_metadata(metadata: DataFrame, out: str) -> str:
     return _replace(out, "metadata", metadata, write_metadata)
 
 
-def slim_export(raw: DataFrame, out: str) -> str:
+def slim_export(raw: DataFrame, out: str, date_formats: Sequence[str] = ()) -> str:
     """Publish the four-column CSV straight from a raw feed."""
-    return _replace(out, "slim", slim_inspections(raw), write_slim)
+    return _replace(out, "slim", slim_inspections(raw, date_formats), write_slim)
 
 
 def _replace(out: str, label: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from platelens.functions.dates import instant_literal
 from platelens.operators import cleaning, days, scoring
-from platelens.plans.staging import materialize
+from platelens.plans.staging import cached, materialize
 from platelens.sinks.tables import DELETED, KeyedTable
 
 
 def merge_reload(inspections: DataFrame, table: KeyedTable, quarantine: KeyedTable) -> None:
     """Merge a full reload of clean rows into the table keyed by premise and day.
 
-    Rows without a name or address go to ``quarantine``, which is keyed by ``src_seq``. Running
-    the same reload again changes neither table.
+    Rows without a name or address go to ``quarantine``, which is keyed by ``src_seq``. Only rows
+    that differ are written, so running the same reload again writes none. The view
+    ``latest_by_premise`` then shows the merged table.
     """
-    quarantine.merge(cleaning.unnamed_rows(inspections).hint("rebalance"))
-    table.merge(days.one_per_day(cleaning.drop_unnamed(inspections)))
+    with cached(inspections) as rows:
+        quarantine.merge_differences(cleaning.unnamed_rows(rows).hint("rebalance"))
+        table.merge_differences(days.one_per_day(cleaning.drop_unnamed(rows)))
+    days.latest_by_premise(table.read())
 
 
 def venues_as_of(inspections: DataFrame, as_of: datetime, years: int) -> DataFrame:

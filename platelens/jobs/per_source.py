@@ -8,6 +8,7 @@ not by source. The release holds::
     quarantine/       clean rows without a name or address, with the reason
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -67,13 +68,17 @@ class SourcesRelease:
         return everything.where(F.col("output") == output).drop("output")
 
 
-def clean_records(judged: DataFrame) -> DataFrame:
+def clean_records(judged: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The clean inspections in accepted files, with their source, file and record number."""
-    return cleaning.drop_undated(cleaning.type_fields(landed.conform_records(judged)))
+    return cleaning.drop_undated(cleaning.type_fields(landed.conform_records(judged), date_formats))
 
 
 def build_sources(
-    sources: DataFrame, files: DataFrame, as_of: datetime, out: str
+    sources: DataFrame,
+    files: DataFrame,
+    as_of: datetime,
+    out: str,
+    date_formats: Sequence[str] = (),
 ) -> SourcesRelease:
     """Build every source from its landed files and publish the results as one release."""
     spark = files.sparkSession
@@ -87,7 +92,7 @@ def build_sources(
     judged = landed.judge_files(landed.parse_files(files, sources))
     with (
         cached(landed.without_accepted_text(judged)) as judged,
-        cached(_in_own_window(clean_records(judged), as_of)) as clean,
+        cached(_in_own_window(clean_records(judged, date_formats), as_of)) as clean,
     ):
         named = cleaning.drop_unnamed(clean).withColumn("src_seq", F.struct("file_id", "record_no"))
         venues = scoring.score_venues(named, as_of, scoring.FULL_DESCRIPTION, _VENUE_KEY)

@@ -119,7 +119,7 @@ def run_metadata(
 def upsert_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge a full reload of the feed into the stored days, and return the merged table."""
     out = out or work_folder(spark, "days")
-    table = KeyedTable(spark, f"{out}/days", days.DAY_KEY)
+    table = KeyedTable(spark, f"{out}/days", days.DAY_KEY, period=days.day_period())
     if not table.exists():
         table.replace(read_table(spark, data_dir, "stored_days"))
     quarantine = KeyedTable(spark, f"{out}/quarantine", ["src_seq"])

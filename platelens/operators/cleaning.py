@@ -148,7 +148,7 @@ def slim_projection(raw: DataFrame) -> DataFrame:
     return raw.select(*(column.cast("string") for column in columns)).toDF(*SLIM_HEADERS)
 
 
-def slim_inspections(raw: DataFrame) -> DataFrame:
+def slim_inspections(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Name, address, UTC day and unchanged outcome of every named row. A bad date is null."""
-    named = drop_unnamed(slim_projection(raw))
-    return named.withColumn("inspection_date", day_text(to_instant("inspection_date")))
+    day = day_text(to_instant("inspection_date", date_formats))
+    return drop_unnamed(slim_projection(raw)).withColumn("inspection_date", day)

@@ -14,6 +14,11 @@ DAY_VALUES = tuple(column for column in INSPECTION_COLUMNS if column not in DAY_
 LATEST_VIEW = "latest_by_premise"
 
 
+def day_period() -> Column:
+    """The partition of a stored day: its quarter, such as 20253."""
+    return F.year("inspection_date") * 10 + F.quarter("inspection_date")
+
+
 def by_day(inspections: DataFrame) -> DataFrame:
     """Cut ``inspection_date`` to its UTC day, and keep the instant as ``inspected_at``."""
     instant = F.col("inspection_date")

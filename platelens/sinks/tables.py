@@ -8,10 +8,11 @@ data, so a micro-batch that runs again after a stop is not applied twice. Its ro
 computed then, because a stateful stream saves its state only when they are.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from platelens.sinks.versions import VersionedFolder
 
 DELETED = "_deleted"
 
+_PERIOD = "period"
+
 
 class _ParquetTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -47,8 +50,8 @@ class _ParquetTable:
             raise FileNotFoundError(f"there is no table at {self.folder.root}")
         return StructType.fromJson(self.folder.record["schema"])
 
-    def _listed(self, entry: str) -> list[str]:
-        return self.folder.record.get(entry, [])
+    def _listed(self, entry: str) -> dict:
+        return self.folder.record.get(entry, {})
 
     def _write(self, rows: DataFrame, label: str, partition_by: str | None = None) -> str:
         subfolder = self.folder.new_subfolder(label)
@@ -63,12 +66,29 @@ class _ParquetTable:
 
 
 class AppendTable(_ParquetTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Whenever ``fan_in`` parts hold equally many appends they are written again as one, so the
+    number of parts grows with the logarithm of the appends.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fan_in: int = 16):
+        super().__init__(spark, root)
+        self.fan_in = fan_in
 
     def append(self, rows: DataFrame, increment: str | None = None) -> None:
         """Add all of the rows or none."""
-        parts = [*self._listed("parts"), self._write(rows, "part")]
+        parts = {**self._listed("parts"), self._write(rows, "part"): 1}
         self._commit(increment, schema=rows.schema.jsonValue(), parts=parts)
+        while True:
+            parts = self._listed("parts")
+            ((size, count),) = Counter(parts.values()).most_common(1)
+            if count < self.fan_in:
+                return
+            equals = [name for name in parts if parts[name] == size][: self.fan_in]
+            joined = self._write(self._read(self._schema(), *equals).hint("rebalance"), "part")
+            others = {name: parts[name] for name in parts if name not in equals}
+            self.folder.commit(parts={**others, joined: size * self.fan_in})
 
     def read(self) -> DataFrame:
         """Every committed row."""
@@ -76,24 +96,32 @@ class AppendTable(_ParquetTable):
 
 
 class KeyedTable(_ParquetTable):
-    """A table with one row per non-null key.
+    """A table with one row per non-null key, partitioned by ``period`` if one is given.
 
     A merge writes only the changed rows, so its cost follows the change and not the table.
-    Readers lay the change sets over the base. Once there are more than ``max_change_sets``,
-    they are folded into a new base.
+    Readers lay a partition's change sets over its base. Once it has more than ``max_change_sets``,
+    they are folded into a new base for that partition alone.
+
+    ``period`` is a whole number that follows from the key and has few values, such as its quarter.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_change_sets: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        max_change_sets: int = 16,
+        period: Column | None = None,
     ):
         super().__init__(spark, root)
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self.period = period
 
     def replace(self, rows: DataFrame, increment: str | None = None) -> None:
         """Make these rows the whole table. Files are sorted by key, so key filters skip pages."""
-        base = self._write(rows.sortWithinPartitions(*self.keys), "base")
-        self._commit(increment, schema=rows.schema.jsonValue(), base=[base], changes=[])
+        base = self._write_partitions(rows, "base")
+        self._commit(increment, schema=rows.schema.jsonValue(), base=base, changes={})
 
     def merge(self, changes: DataFrame, increment: str | None = None) -> None:
         """Insert or wholly replace one row per key, all at once or not at all.
@@ -102,29 +130,73 @@ class KeyedTable(_ParquetTable):
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if not self._listed("base"):
+        if not self._partitions("base", "changes"):
             self.replace(_surviving(changes), increment)
             return
-        change_set = self._write(changes.select(*self._schema().names, DELETED), "changes")
-        self._commit(increment, changes=[*self._listed("changes"), change_set])
-        if len(self._listed("changes")) > self.max_change_sets:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        base = self._read(self._schema(), *self._listed("base"))
+        change_set = self._write_partitions(changes.select(*self._schema().names, DELETED), "changes")
+        if change_set:
+            self._commit(increment, changes=self._listed("changes") | change_set)
+        pending = self._partitions("changes")
+        if full := {partition for partition in pending if pending[partition] > self.max_change_sets}:
+            base = self._write_partitions(self._current(full), "base")
+            others = {entry: self._without(entry, full) for entry in ("base", "changes")}
+            self.folder.commit(base=others["base"] | base, changes=others["changes"])
+
+    def merge_differences(self, rows: DataFrame) -> None:
+        """Merge just the rows that the table does not hold already, value for value."""
+        if self.exists():
+            held = self.read().select(*self.keys, F.struct(*rows.columns).alias("_held"))
+            is_same = F.col("_held").eqNullSafe(F.struct(*rows.columns))
+            rows = rows.join(held, self.keys, "left").where(~is_same).select(*rows.columns)
+        self.merge(rows)
+
+    def read(self, periods_of: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those in the partitions that some rows fall in."""
+        if periods_of is None or self.period is None:
+            return self._current(set(self._partitions("base", "changes")))
+        (periods,) = periods_of.agg(F.collect_set(self.period)).first()
+        return self._current({f"{_PERIOD}={period}" for period in periods})
+
+    def _current(self, partitions: set[str]) -> DataFrame:
+        def rows_in(folders: dict[str, list[str]], wanted: set[str], schema: StructType):
+            paths = [f"{name}/{p}" for name, held in folders.items() for p in held if p in wanted]
+            return self._read(schema, *paths)
+
+        changed = partitions & set(self._partitions("changes"))
+        unchanged = rows_in(self._listed("base"), partitions - changed, self._schema())
+        if not changed:
+            return unchanged
+        with_flag = self._schema().add(DELETED, "boolean")
         change_sets = [
-            self._read(self._schema().add(DELETED, "boolean"), name).withColumn("_set", F.lit(no))
-            for no, name in enumerate(self._listed("changes"))
+            rows_in({name: held}, changed, with_flag).withColumn("_set", F.lit(number))
+            for number, (name, held) in enumerate(self._listed("changes").items())
+            if changed.intersection(held)
         ]
-        if not change_sets:
-            return base
         changes = reduce(DataFrame.unionByName, change_sets)
-        untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
+        base = rows_in(self._listed("base"), changed, self._schema())
+        untouched = unchanged.unionByName(base.join(changes, self.keys, "left_anti"))
         if len(change_sets) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_set")])
         return untouched.unionByName(_surviving(changes).drop("_set"))
 
+    def _partitions(self, *entries: str) -> Counter:
+        """In how many of the listed folders each partition has rows."""
+        return Counter(p for entry in entries for held in self._listed(entry).values() for p in held)
+
+    def _without(self, entry: str, partitions: set[str]) -> dict[str, list[str]]:
+        left = {name: sorted(set(held) - partitions) for name, held in self._listed(entry).items()}
+        return {name: held for name, held in left.items() if held}
+
+    def _write_partitions(self, rows: DataFrame, label: str) -> dict[str, list[str]]:
+        """Write a folder, and list it with its partitions if it has any rows."""
+        if self.period is None:
+            name = self._write(rows.sortWithinPartitions(*self.keys), label)
+            return {} if self._read(rows.schema, name).isEmpty() else {name: [""]}
+        laid_out = rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
+        name = self._write(laid_out.sortWithinPartitions(_PERIOD, *self.keys), label, _PERIOD)
+        held = [p for p in self.folder.files.names(self.folder.path(name)) if p.startswith(_PERIOD)]
+        return {name: held} if held else {}
+
 
 def _surviving(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(DELETED)

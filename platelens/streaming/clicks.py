@@ -2,16 +2,17 @@
 
 Spark's stream-stream outer join needs a watermark and cannot revise a row once it is out. Here
 both streams go into one log, and each increment links again the clicks that it could affect.
+The log and the links are partitioned by week, so an increment reads only its own weeks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platelens.functions.dates import time_slot
+from platelens.functions.dates import DAY_SECONDS, time_slot
 from platelens.plans.joins import lookup_join
 from platelens.plans.staging import materialize
-from platelens.sinks.tables import AppendTable, KeyedTable
+from platelens.sinks.tables import KeyedTable
 from platelens.streaming.increments import StreamOutput
 
 LOOK_BACK_SECONDS = 10 * 60
@@ -26,12 +27,10 @@ def stream_search_clicks(
 
     def relink(arrived: DataFrame, increment: str) -> None:
         arrived = materialize(arrived.distinct())
-        log = AppendTable(arrived.sparkSession, output.path("events"))
-        log.append(arrived.sortWithinPartitions("slot"), increment)
-        # The range lets the scan skip the parts of the log that hold other times.
-        in_range = log.read().where(F.col("slot").between(*_slot_range(arrived)))
+        log = _log(arrived.sparkSession, output)
+        log.merge(arrived, increment)
         lanes = arrived.select("lane").distinct()
-        touched = lookup_join(in_range, lanes, ["lane"], "left_semi", spread_by="request_id")
+        touched = lookup_join(log.read(arrived), lanes, ["lane"], "left_semi", spread_by="at")
         _links(arrived.sparkSession, output).merge(link_clicks(touched), increment)
 
     return output.start(events, relink)
@@ -39,22 +38,26 @@ def stream_search_clicks(
 
 def read_links(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """Every click so far with its search, or with nulls if it has none."""
-    return _links(spark, output).read()
+    return _links(spark, output).read().drop("slot")
 
 
 def _links(spark: SparkSession, output: StreamOutput) -> KeyedTable:
-    return KeyedTable(spark, output.path("links"), ["request_id"])
+    return KeyedTable(spark, output.path("links"), ["slot", "request_id"], period=_week())
 
 
-def _slot_range(events: DataFrame) -> tuple[int, int]:
-    return tuple(events.agg(F.min("slot"), F.max("slot")).first())
+def _log(spark: SparkSession, output: StreamOutput) -> KeyedTable:
+    keys = ["slot", "is_search", "request_id"]
+    return KeyedTable(spark, output.path("events"), keys, period=_week())
+
+
+def _week() -> Column:
+    return F.floor(F.col("slot") * LOOK_BACK_SECONDS / (7 * DAY_SECONDS))
 
 
 def slotted_events(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Clicks and usable searches in one table, by ``lane``: a hash of the visitor and time slot.
 
-    A search is listed in the next slot too, so a lane holds all that its clicks can link to. A
-    click is a row without ``q``.
+    A search is listed in the next slot too, so a lane holds all that its clicks can link to.
     """
     slot = time_slot("at", LOOK_BACK_SECONDS)
     searches = (
@@ -64,12 +67,13 @@ def slotted_events(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     )
     clicks = clicks.select("request_id", "visitor_id", F.col("clicked_at").alias("at"))
     events = searches.unionByName(clicks.withColumn("slot", slot), allowMissingColumns=True)
-    return events.withColumn("lane", F.xxhash64("visitor_id", "slot"))
+    lane = F.xxhash64("visitor_id", "slot")
+    return events.withColumns({"lane": lane, "is_search": F.col("q").isNotNull()})
 
 
 def link_clicks(events: DataFrame) -> DataFrame:
     """The search for each click in whole lanes of ``slotted_events``, by a running maximum."""
-    is_search = F.col("q").isNotNull()
+    is_search = F.col("is_search")
     so_far = Window.partitionBy("visitor_id", "slot").orderBy("at")
     latest = F.max(F.when(is_search, F.struct("at", "request_id", "q"))).over(so_far)
     waited = F.unix_micros("at") - F.unix_micros("latest.at")
@@ -83,5 +87,6 @@ def link_clicks(events: DataFrame) -> DataFrame:
             search["request_id"].alias("search_id"),
             search["q"].alias("q"),
             search["at"].alias("typed_at"),
+            "slot",
         )
     )

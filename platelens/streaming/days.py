@@ -1,14 +1,16 @@
 """The keyed table of premises and days, kept current from a stream of deliveries."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platelens.operators import cleaning
-from platelens.operators.days import DAY_KEY, by_day, standing
+from platelens.operators.days import DAY_KEY, by_day, day_period, latest_by_premise, standing
 from platelens.plans.joins import lookup_join
 from platelens.plans.ranking import first_per_key
-from platelens.plans.staging import materialize
+from platelens.plans.staging import cached, materialize
 from platelens.sinks.tables import KeyedTable
 from platelens.streaming.increments import StreamOutput
 
@@ -17,8 +19,9 @@ _ORIGIN = {"delivered_at": "timestamp", "inspected_at": "timestamp", "src_seq":
 
 
 def days_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
-    """The keyed table, sorted by day, with each row's delivery, instant and source position."""
-    return KeyedTable(spark, output.path("days"), ["inspection_date", "premise_id"])
+    """The keyed table, by quarter and day, with each row's delivery, instant and position."""
+    keys = ["inspection_date", "premise_id"]
+    return KeyedTable(spark, output.path("days"), keys, period=day_period())
 
 
 def quarantine_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
@@ -26,24 +29,37 @@ def quarantine_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
     return KeyedTable(spark, output.path("quarantine"), ["src_seq"])
 
 
-def refresh_days(raw: DataFrame, stored_days: DataFrame, output: StreamOutput) -> StreamingQuery:
+def refresh_days(
+    raw: DataFrame,
+    stored_days: DataFrame,
+    output: StreamOutput,
+    field_map: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = (),
+) -> StreamingQuery:
     """Merge each increment of a raw feed into the table, which starts out as ``stored_days``.
 
     The table is the only state. A row replaces the one it holds only if it outranks it, so late,
-    reordered and replayed deliveries leave what merging them in time order would.
+    reordered and replayed deliveries leave what merging them in time order would. The view
+    ``latest_by_premise`` follows each merge.
     """
     table = days_table(raw.sparkSession, output)
     if not table.exists():
         no_origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
         table.replace(cleaning.canonical_inspections(stored_days).withColumns(no_origin))
 
-    def merge(rows: DataFrame, increment: str) -> None:
-        inspections = cleaning.clean_inspections(rows)
-        unnamed = cleaning.unnamed_rows(inspections).distinct()
-        quarantine_table(rows.sparkSession, output).merge(unnamed, increment)
-        days = days_table(rows.sparkSession, output)
-        days.merge(_outranking(cleaning.drop_unnamed(inspections), days.read()), increment)
+    def expose() -> None:
+        days = days_table(raw.sparkSession, output).read()
+        latest_by_premise(cleaning.canonical_inspections(days))
 
+    def merge(rows: DataFrame, increment: str) -> None:
+        with cached(cleaning.clean_inspections(rows, field_map, date_formats)) as inspections:
+            unnamed = cleaning.unnamed_rows(inspections).distinct()
+            quarantine_table(rows.sparkSession, output).merge(unnamed, increment)
+            days = days_table(rows.sparkSession, output)
+            days.merge(_outranking(cleaning.drop_unnamed(inspections), days), increment)
+        expose()
+
+    expose()
     return output.start(raw, merge)
 
 
@@ -51,15 +67,15 @@ def _rank() -> Column:
     return F.struct("delivered_at", standing().alias("standing"))
 
 
-def _outranking(inspections: DataFrame, days: DataFrame) -> DataFrame:
+def _outranking(inspections: DataFrame, days: KeyedTable) -> DataFrame:
     """The best row of each key in an increment, unless the table holds one that is as good.
 
-    The scan reads only the table's key and origin columns, and skips the days that the increment
-    does not mention. Only the offered keys are shuffled.
+    The scan reads only the key and origin columns of the increment's quarters, and skips the days
+    that it does not mention. Only the offered keys are shuffled.
     """
-    offered = by_day(inspections).select(*days.columns)
+    offered = by_day(inspections).select(*cleaning.INSPECTION_COLUMNS, *_ORIGIN)
     offered = materialize(first_per_key(offered, DAY_KEY, [_rank().desc()]))
-    held = days.where(_on_days_of(offered)).select(*DAY_KEY, _rank().alias("held"))
+    held = days.read(offered).where(_on_days_of(offered)).select(*DAY_KEY, _rank().alias("held"))
     held = lookup_join(held, offered.select(*DAY_KEY), DAY_KEY, "left_semi", spread_by="held")
     contested = offered.join(held, list(DAY_KEY), "left")
     return contested.where(F.col("held").isNull() | (_rank() > F.col("held"))).drop("held")

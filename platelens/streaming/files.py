@@ -1,5 +1,7 @@
 """Ingestion of publishers' files as they land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,9 @@ _SCHEMAS = {
 }
 
 
-def stream_feed_files(files: DataFrame, sources: DataFrame, output: StreamOutput) -> StreamingQuery:
+def stream_feed_files(
+    files: DataFrame, sources: DataFrame, output: StreamOutput, date_formats: Sequence[str] = ()
+) -> StreamingQuery:
     """Append the clean rows of accepted files, quarantine the others whole, and then log them all.
 
     Each table commits an increment once, so a stop between two of them doubles nothing.
@@ -47,7 +51,7 @@ def stream_feed_files(files: DataFrame, sources: DataFrame, output: StreamOutput
         judged = landed.judge_files(landed.parse_files(arrived, sources))
         with cached(landed.without_accepted_text(judged)) as judged:
             origin = ("source_id", "file_id", "record_no")
-            append(INSPECTIONS, canonical_inspections(clean_records(judged), *origin))
+            append(INSPECTIONS, canonical_inspections(clean_records(judged, date_formats), *origin))
             append(QUARANTINE, landed.rejected_files(judged))
             append(FILE_LOG, landed.file_report(judged))
 

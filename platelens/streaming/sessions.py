@@ -2,14 +2,15 @@
 
 Without a watermark Spark's session windows must rewrite every session at each trigger. Here a
 session is an interval that can be merged with others, so an increment touches only the sessions
-of its own visitors.
+of its own visitors. The table is partitioned by week and holds sessions cut at the ends of weeks,
+so an increment reads only its own weeks; a reader joins the pieces up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platelens.functions.dates import time_slot
+from platelens.functions.dates import DAY_SECONDS, time_slot
 from platelens.plans.joins import lookup_join
 from platelens.plans.staging import materialize
 from platelens.sinks.tables import DELETED, KeyedTable
@@ -35,33 +36,32 @@ def stream_search_sessions(searches: DataFrame, output: StreamOutput) -> Streami
 
     def merge(arrived: DataFrame, increment: str) -> None:
         table = _table(arrived.sparkSession, output)
-        table.merge(_changes(table.read(), arrived), increment)
+        table.merge(_changes(table, arrived), increment)
 
     return output.start(lone_requests, merge)
 
 
 def read_sessions(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """Every session so far, open ones included, with the last text searched for in it."""
-    sessions = _table(spark, output).read()
+    sessions = _sessions(_table(spark, output).read())
     return sessions.withColumn("final_q", F.col("last_text.q")).drop("last_text")
 
 
 def _table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
-    return KeyedTable(spark, output.path("sessions"), _KEY)
+    return KeyedTable(spark, output.path("sessions"), _KEY, period=_week())
 
 
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _week() -> Column:
+    return time_slot("started_at", 7 * DAY_SECONDS)
+
+
+def _changes(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     """The sessions that new requests create or alter, and the ones that they absorb."""
     # Requests in one gap-long slot are in one session, which bounds a busy visitor's window.
     bursts = materialize(_join_up(arrived, time_slot("started_at", GAP_SECONDS)))
-    visitors = bursts.select("visitor_id").distinct()
+    stored, visitors = table.read(bursts), bursts.select("visitor_id").distinct()
     before = lookup_join(stored, visitors, ["visitor_id"], "left_semi", spread_by="started_at")
-
-    in_order = Window.partitionBy("visitor_id").orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("started_at") - F.unix_micros(reached) > GAP_SECONDS * 1_000_000
-    intervals = before.unionByName(bursts).withColumn("opens", opens)
-    after = _join_up(intervals, F.count_if("opens").over(in_order))
+    after = _sessions(before.unionByName(bursts), _week())
 
     # A session only ever gains requests, so an unchanged count means an unchanged session.
     both = after.join(before.select(*_KEY, F.col("requests").alias("had")), _KEY, "full")
@@ -69,6 +69,15 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return changed.withColumn(DELETED, F.col("requests").isNull())
 
 
+def _sessions(intervals: DataFrame, *within: Column) -> DataFrame:
+    """Join up each visitor's intervals that are at most a gap apart and agree in ``within``."""
+    in_order = Window.partitionBy("visitor_id", *within).orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.unix_micros("started_at") - F.unix_micros(reached) > GAP_SECONDS * 1_000_000
+    session = F.struct(F.count_if("opens").over(in_order), *within)
+    return _join_up(intervals.withColumn("opens", opens), session)
+
+
 def _join_up(intervals: DataFrame, group: Column) -> DataFrame:
     return (
         intervals.withColumn("group", group)

@@ -22,7 +22,15 @@ from platelens.sources import landed
 from platelens.sources.feed import read_feed
 from platelens.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, by_sql, dicts, session_settings, tuples, utc
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    dicts,
+    session_settings,
+    tuples,
+    utc,
+    write_tables,
+)
 
 SETTINGS = BuildSettings(REPORT_TIME)
 
@@ -195,8 +203,8 @@ def test_the_command_line_publishes_and_looks_up(spark, land, out, capsys):
     settings = land("--as-of=2025-08-29T12:00\n--years=2\n", "settings.txt")
     cli.main(["publish", land(FEED), out, f"@{settings}"])
     exported = capsys.readouterr().out.splitlines()[-1] + "/inspections"
-    for number, files in enumerate([[out], [exported], ["--mixed-headers", exported]]):
-        cli.main(["lookup", *files, "OLÉ", "--save", f"{out}/hits-{number}"])
+    for number, files in enumerate([out, exported]):
+        cli.main(["lookup", files, "OLÉ", "--save", f"{out}/hits-{number}"])
         hits = spark.read.parquet(f"{out}/hits-{number}").orderBy("line_no")
         assert tuples(hits, "hit_no", "name", "line") == [
             (1, "Cafe Ole", "• 2025-08-10 — PASS"),
@@ -207,6 +215,27 @@ def test_the_command_line_publishes_and_looks_up(spark, land, out, capsys):
         cli.main(["slim", land(FEED), out, "--format", "xml"])
 
 
+def test_other_date_forms_reach_the_export_the_lookup_and_the_sources(spark, land, out):
+    text = HEADER + 'Deli,1 St,"Dec 9, 2024",Closed\nDeli,1 St,"Aug 1, 2025",Pass\n'
+    tables = write_tables(
+        f"{out}/tables",
+        feed_sources=[{"source_id": 1, "source_url": "city"}],
+        feed_files=[{"file_id": 1, "source_id": 1, "file_text": text}],
+    )
+    for command in (
+        ["slim", land(text), f"{out}/slim"],
+        ["lookup", land(text), "deli", "--save", f"{out}/hits"],
+        ["sources", tables, f"{out}/sources"],
+    ):
+        cli.main([*command, "--date-format", "MMM d, yyyy"])
+
+    slim, built = (VersionedFolder(spark, f"{out}/{n}").current_path() for n in ("slim", "sources"))
+    assert [row["inspection_date"] for row in csv_rows(slim)] == ["2024-12-09", "2025-08-01"]
+    assert set(tuples(spark.read.parquet(f"{out}/hits"), "shown_result")) == {("Pass",)}
+    venues = per_source.SourcesRelease(spark, built).venues()
+    assert tuples(venues, "latest_date") == [(date(2025, 8, 1),)]
+
+
 def test_the_command_line_passes_options_to_a_named_query(spark, sample_tables, out):
     cli.main(["query", "venue_scores", sample_tables, "--as-of", "2300-01-01", "--save", out])
     assert set(tuples(spark.read.parquet(out), "score", "bucket")) == {(90, "safe")}
@@ -305,7 +334,10 @@ def test_fail_mode_names_what_is_wrong_with_a_file(spark, awkward_tables, status
 
 def test_merging_a_reload_again_changes_nothing(spark, awkward_tables, out):
     queries.upsert_days(spark, awkward_tables, out)
+    written = set(Path(out, "days").rglob("*.parquet"))
     twice = queries.upsert_days(spark, awkward_tables, out)
+    assert set(Path(out, "days").rglob("*.parquet")) == written
+    assert spark.table("latest_by_premise").count() == len(set(tuples(twice, "premise_id")))
     assert_same_rows(dicts(twice), dicts(by_sql(awkward_tables, "upsert_days")))
     unnamed = [row for row in dicts(by_sql(awkward_tables, "clean_rows")) if not row["is_named"]]
     assert KeyedTable(spark, f"{out}/quarantine", ["src_seq"]).read().count() == len(unnamed)

@@ -1,15 +1,19 @@
 """Streams give the batch answer however they are cut, ordered, interrupted or replayed."""
 
 import random
+from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from platelens.definitions import defined_queries
 from platelens.errors import CommitConflict
+from platelens.sinks.tables import KeyedTable
 from platelens.sinks.versions import VersionedFolder
-from platelens.sources.tables import stream_table
-from platelens.streaming import days, queries
+from platelens.sources.tables import read_table, stream_table
+from platelens.streaming import clicks, days, queries, sessions
 from platelens.streaming.feed import NEW_ROWS, read_current, stream_new_rows
 from platelens.streaming.increments import StreamOutput
 from tests import awkward, brute_force
@@ -110,9 +114,9 @@ def test_a_late_search_joins_two_sessions_and_relinks_a_click(strained, tmp_path
         return utc(f"2025-08-01 {time}")
 
     def run():
-        sessions = queries.stream_search_sessions(strained, folder, str(tmp_path / "sessions"))
+        visits = queries.stream_search_sessions(strained, folder, str(tmp_path / "sessions"))
         links = queries.stream_search_clicks(strained, folder, str(tmp_path / "links"))
-        return sorted(tuples(sessions, "requests", "final_q")), tuples(links, "search_id")
+        return sorted(tuples(visits, "requests", "final_q")), tuples(links, "search_id")
 
     folder = write_tables(
         tmp_path / "tables",
@@ -122,3 +126,61 @@ def test_a_late_search_joins_two_sessions_and_relinks_a_click(strained, tmp_path
     assert run() == ([(1, "ca"), (1, "deli")], [(None,)])
     add_file(folder, "search_requests", [search(3, "10:30", "cafe"), search(1, "10:00", "ca")])
     assert run() == ([(3, "deli")], [(3,)])
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files behind each read of a keyed table that an increment makes."""
+    read, reads = KeyedTable.read, []
+
+    def record(table, periods_of=None):
+        rows = read(table, periods_of)
+        if periods_of is not None:
+            reads.append([Path(file) for file in rows.inputFiles()])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", record)
+    return reads
+
+
+def test_a_foreign_feed_refreshes_its_own_quarter_and_the_view(spark, tmp_path, files_read):
+    folder = write_tables(
+        tmp_path / "tables",
+        inspection_feed=feed(feed_row(date="Aug 1, 2025", outcome="Closed", establishment_id="7")),
+        stored_days=awkward.tables(seed=1)["stored_days"],
+    )
+    raw = stream_table(spark, folder, "inspection_feed").withColumnRenamed("outcome", "Befund")
+    days.refresh_days(
+        raw,
+        read_table(spark, folder, "stored_days"),
+        StreamOutput(str(tmp_path / "out")),
+        {"id": "establishment_id", "result": "befund"},
+        ["MMM d, yyyy"],
+    ).awaitTermination()
+    latest = spark.sql("SELECT inspection_date, result FROM latest_by_premise WHERE name = 'Deli'")
+    assert tuples(latest.where("premise_id = '7'")) == [(date(2025, 8, 1), "CLOSED")]
+    assert [{file.parent.name for file in files} for files in files_read] == [{"period=20253"}]
+
+
+@pytest.mark.parametrize(("job", "table"), [(sessions, "sessions"), (clicks, "events")])
+def test_the_work_of_an_increment_does_not_grow_with_history(
+    spark, tmp_path, monkeypatch, files_read, job, table
+):
+    monkeypatch.setattr(job, "KeyedTable", partial(KeyedTable, max_change_sets=1))
+    monkeypatch.setattr(queries, "stream_table", partial(stream_table, increment_bytes=1))
+    folder, start = write_tables(tmp_path / "tables"), utc("2025-08-01")
+    for step in range(8):
+        late, now = start + timedelta(hours=step), start + timedelta(weeks=9 + step // 4, hours=step)
+        searches = [
+            {"request_id": 2 * step + n, "visitor_id": 1, "typed_at": at, "q": "a"}
+            for n, at in enumerate([late, now])
+        ]
+        add_file(folder, "search_requests", searches)
+    run = queries.stream_search_sessions if job is sessions else queries.stream_search_clicks
+    run(spark, folder, str(tmp_path / "out"))
+
+    # Each increment touches two of the three weeks, and a week has a base and one change set.
+    folders_read = [len({file.parent for file in files}) for files in files_read]
+    assert len(folders_read) >= 8 and max(folders_read) <= 4
+    record = VersionedFolder(spark, tmp_path / "out" / table).record
+    assert len(record["base"]) + len(record["changes"]) <= 6

@@ -75,3 +75,24 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     table.replace_partitions(rows(spark, range(3), "old"), range(3))
     table.replace_partitions(rows(spark, range(1, 2), "new"), [1, 2])
     assert sorted(tuples(table.read())) == [(0, "old"), (1, "new")]
+
+
+def test_a_merge_reads_and_compacts_only_its_own_partition(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_change_sets=1, period=F.floor(F.col("id") / 10))
+    table.replace(rows(spark, range(30), 0))
+    others = set(tmp_path.glob("*/period=[02]/*.parquet"))
+    for step in range(1, 5):
+        table.merge(rows(spark, range(14, 16), step))
+        files = table.read(periods_of=rows(spark, range(14, 16), step)).inputFiles()
+        assert len(files) <= 2 and all("/period=1/" in file for file in files)
+    assert set(tmp_path.glob("*/period=[02]/*.parquet")) == others
+    table.merge(rows(spark, range(30, 31), 0))
+    assert sorted(tuples(table.read())) == [(key, 4 * (key in (14, 15))) for key in range(31)]
+
+
+def test_many_appends_leave_few_parts(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, fan_in=3)
+    for step in range(10):
+        table.append(rows(spark, range(step, step + 1), step))
+    assert sorted(table.folder.record["parts"].values()) == [1, 9]
+    assert sorted(tuples(table.read())) == [(step, step) for step in range(10)]
