@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
+BlockWork = Callable[..., pa.Array]
+
 
 def block_slices(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``limit`` bytes or elements. No value is split."""
@@ -22,12 +24,23 @@ def block_slices(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def per_block(work: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
+def per_block(work: BlockWork, result_type: str, *columns: Column) -> Column:
     """Apply ``work`` to blocks of the columns, which are cut by the sizes in the first one."""
+    return per_block_after(lambda: work, result_type, *columns)
+
+
+def per_block_after(prepare: Callable[[], BlockWork], result_type: str, *columns: Column) -> Column:
+    """``per_block`` for work that each task sets up once, and lets go of when it ends."""
 
-    def in_blocks(*arrays: pa.Array) -> pa.Array:
-        parts = block_slices(arrays[0])
-        return pa.concat_arrays([work(*(array[part] for array in arrays)) for part in parts])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = prepare()
+        for batch in batches:
+            # Workers are reused, and would otherwise hold on to what earlier jobs needed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in block_slices(arrays[0]):
+                yield work(*(array[part] for array in arrays))
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     return F.arrow_udf(in_blocks, result_type).asNondeterministic()(*columns)

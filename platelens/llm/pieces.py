@@ -3,7 +3,8 @@
 The model is compiled once and travels with the job, so only the submitting machine needs its file.
 """
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,17 +27,14 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     Texts are encoded whole, without start or end marks. Null gives null, and an empty text no ids.
     """
     model = _compile(Path(model_path).read_bytes())
-    encoders = []
+    return blocks.per_block_after(lambda: partial(_encode, model.encoder()), "array<int>", text)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(model.encoder())
-        paths = [encoders[0](text or "") for text in texts.to_pylist()]
-        offsets = pa.array(blocks.offsets_of([len(path) // 4 for path in paths]), pa.int32())
-        ids = np.frombuffer(b"".join(paths), np.int32)
-        return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
 
-    return blocks.per_block(encode, "array<int>", text)
+def _encode(encoder: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    paths = [encoder(text or "") for text in texts.to_pylist()]
+    offsets = pa.array(blocks.offsets_of([len(path) // 4 for path in paths]), pa.int32())
+    ids = np.frombuffer(b"".join(paths), np.int32)
+    return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:

@@ -15,6 +15,7 @@ unigram model weighs its negative log probability, and a piece of a BPE model we
 import re
 import string
 import struct
+import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -35,7 +36,8 @@ _UNKNOWN_SURFACE = " \u2047 "
 
 _FINAL = ""
 _NO_PIECE = -1
-_REMEMBERED = 1 << 18
+_REMEMBERED_WORDS = 170_000
+_REMEMBERED_PAIRS = 80_000
 
 
 class PieceTransducer:
@@ -86,9 +88,9 @@ class PieceTransducer:
 
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its ids as 32-bit integers, which remembers recent words."""
-        may_follow = lru_cache(_REMEMBERED)(self._may_follow)
+        may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
 
-        @lru_cache(_REMEMBERED)
+        @lru_cache(_REMEMBERED_WORDS)
         def path(part: str) -> bytes:
             ids = self._shortest_path(part, may_follow)
             return struct.pack(f"{len(ids)}i", *ids)
@@ -145,7 +147,7 @@ class PieceTransducer:
             if steps[-1][0] == inf:
                 return steps
             at = costs.index(steps[-1][0])
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at : at + 2] = [sys.intern(symbols[at] + symbols[at + 1])]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """The filter's arc: whether BPE builds both pieces without merging across their border."""
