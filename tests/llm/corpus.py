@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from platelens.definitions import definition
 
-VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiouéя" for c in ("", "n", "sto", "rrel")]
+VOCABULARY = [
+    a + b + c for a in "bdfgklmnprst" for b in "aeiouéя" for c in ("", "n", "sto", "rrel")
+]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

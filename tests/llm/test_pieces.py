@@ -80,8 +80,10 @@ def test_odd_rows_make_the_round_trip(spark, model_path, library):
 
 def test_any_ids_decode_as_in_the_library(spark, model_path, library):
     draw = random.Random(3)
-    rows = [[draw.randrange(3, draw.choice([300, 32000])) for _ in range(n % 9)] for n in range(500)]
+    bytes_and_pieces = [*range(3, 300)] * 100 + [*range(300, 32000)]
+    rows = [draw.choices(bytes_and_pieces, k=n % 9) for n in range(500)]
     rows += [[1, 22557, 0, 2], [0, 22557]]
-    given = table(spark, enumerate([*rows, [None, -1, 32000]]), n=pa.int32(), ids=pa.list_(pa.int32()))
+    numbered = enumerate([*rows, [None, -1, 32000]])
+    given = table(spark, numbered, n=pa.int32(), ids=pa.list_(pa.int32()))
     decoded = sorted(tuples(given.select("n", decode_pieces(F.col("ids"), model_path))))
     assert decoded == list(enumerate(library.decode(ids) or "" for ids in [*rows, [0, 0, 0]]))

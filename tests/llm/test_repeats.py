@@ -71,8 +71,8 @@ def test_a_lasting_index_grows_like_a_binary_counter(spark, rows, tmp_path, caps
     expected, size = brute_force(rows, 100), len(rows) // 3 + 1
     for start, levels in zip(range(0, len(rows), size), ([1], [2], [2, 1]), strict=True):
         index = SuffixIndex(spark, str(tmp_path))
-        batch, indexed = documents(spark, rows[start : start + size]), documents(spark, rows[:start])
-        result = remove_new_repeats(index, batch, indexed)
+        batch = documents(spark, rows[start : start + size])
+        result = remove_new_repeats(index, batch, indexed=documents(spark, rows[:start]))
         assert collected(result) == Counter(expected[start : start + size])
         assert index.level_sizes == levels
 

@@ -12,8 +12,9 @@ from tests.support import tuples
 ACCESS = "AKIA" + "TEST" * 4
 OPAQUE = "madeUp/Value0" * 3
 
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", rf"""(?i)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     ("access", r"()(AKIA[A-Z0-9]+)", 18),
     ("hex", r"()([0-9a-f]+)", 16),
 ]

@@ -45,7 +45,8 @@ def check():
 @pytest.mark.parametrize("rule", RULES)
 def test_any_spans_get_their_share(spark, ranks, check, rule):
     draw = random.Random(1)
-    parts = ["international", " understanding", "🫠", "é", "\n\n", "  ", "'ll", "<|endoftext|>", "42"]
+    parts = ["international", " understanding", "🫠", "é", "\n\n", "  ", "'ll", "42"]
+    parts.append("<|endoftext|>")
     bounds = [None, *range(-3, 70)]
     rows = [
         ("".join(draw.choices(parts, k=n % 12)), [("s", *draw.sample(bounds, 2)) for _ in range(4)])
