@@ -44,7 +44,8 @@ def match_premises(inspections: DataFrame, hold_out_from: datetime) -> DataFrame
 
     a, b = F.col("a"), F.col("b")
     # Bars in a name can put two premises at two addresses together; the first of them counts.
-    pairs = pairs.where(F.col("address") == F.array_min(F.array_intersect(a.addresses, b.addresses)))
+    first_address = F.array_min(F.array_intersect(a["addresses"], b["addresses"]))
+    pairs = pairs.where(F.col("address") == first_address)
     pairs = lookup_join(pairs, _licence_sharers(records), _PAIR, "left", spread_by="address")
     newest = F.greatest(a["first_seen"], b["first_seen"])
     features = _features(a, b)

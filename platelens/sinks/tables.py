@@ -133,11 +133,11 @@ class KeyedTable(_ParquetTable):
         if not self._partitions("base", "changes"):
             self.replace(_surviving(changes), increment)
             return
-        change_set = self._write_partitions(changes.select(*self._schema().names, DELETED), "changes")
-        if change_set:
+        changes = changes.select(*self._schema().names, DELETED)
+        if change_set := self._write_partitions(changes, "changes"):
             self._commit(increment, changes=self._listed("changes") | change_set)
         pending = self._partitions("changes")
-        if full := {partition for partition in pending if pending[partition] > self.max_change_sets}:
+        if full := {name for name, sets in pending.items() if sets > self.max_change_sets}:
             base = self._write_partitions(self._current(full), "base")
             others = {entry: self._without(entry, full) for entry in ("base", "changes")}
             self.folder.commit(base=others["base"] | base, changes=others["changes"])
@@ -181,7 +181,8 @@ class KeyedTable(_ParquetTable):
 
     def _partitions(self, *entries: str) -> Counter:
         """In how many of the listed folders each partition has rows."""
-        return Counter(p for entry in entries for held in self._listed(entry).values() for p in held)
+        folders = (held for entry in entries for held in self._listed(entry).values())
+        return Counter(partition for held in folders for partition in held)
 
     def _without(self, entry: str, partitions: set[str]) -> dict[str, list[str]]:
         left = {name: sorted(set(held) - partitions) for name, held in self._listed(entry).items()}

@@ -65,7 +65,8 @@ def contenders(origins: DataFrame, safe: DataFrame, k: int, within_m: int) -> Da
         offers = offers.withColumns({"around": F.col("cube"), "cube": cube_of(F.col("at"), side)})
         cubes = measure(offers.groupBy("around", "cube").agg(*_extent()))
         searches = searches.select(*_POINT, "from", "reach", F.col("cube").alias("around"))
-        searches = materialize(_narrow(lookup_join(searches, cubes, ["around"], spread_by="from"), k))
+        searches = lookup_join(searches, cubes, ["around"], spread_by="from")
+        searches = materialize(_narrow(searches, k))
 
         is_crowded = (F.col("venues") > _CROWD) & F.lit(side > _SMALLEST_SIDE_M)
         cell = F.struct(F.lit(side).alias("side"), "cube.*").alias("cell")

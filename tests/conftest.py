@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[4]",
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            CHECKPOINT_DIR: str(tmp_path_factory.getbasetemp() / "shared"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (

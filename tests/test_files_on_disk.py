@@ -42,7 +42,8 @@ def test_awkward_files_give_the_rows_that_they_give_in_a_table(
     with session_settings(spark, TINY_SPLITS):
         raw = read_feed(spark, folder, files[0].format, field_map=field_map)
         rows = sorted(tuples(conform_feed(raw, field_map), "src_seq", *FIELDS))
-    expected = [r for r in brute_force.conform_feed_files(awkward_tables) if r["source_id"] == source]
+    in_table = brute_force.conform_feed_files(awkward_tables)
+    expected = [row for row in in_table if row["source_id"] == source]
     assert rows == [(number, *map(row.get, FIELDS)) for number, row in enumerate(expected, 1)] != []
 
 
@@ -50,7 +51,7 @@ def test_each_file_has_its_own_header_and_each_record_its_own_line_end(spark, tm
     long_cell = 'line ""one"",\r\n\n' * 40
     texts = [
         ",name,Address\r\n0,Deli,1 St\n\r\n1,NA,2 St\r\n",
-        f'﻿"ADDRESS",,Name\n3 St,2,"{long_cell}"\r\n4" St,3\n',
+        f'\ufeff"ADDRESS",,Name\n3 St,2,"{long_cell}"\r\n4" St,3\n',
     ]
     with session_settings(spark, TINY_SPLITS):
         rows = read_feed(spark, land(tmp_path, texts))
@@ -92,10 +93,10 @@ def test_published_files_of_every_layout_are_read_together(spark, awkward_tables
 
 def test_json_values_come_back_as_they_were_written(spark, tmp_path):
     nested = '{"b":1.50,"a":["~",null,true,"x\\"~"]}'
-    properties = f'"a": "￿12", "b": "12~", "c": {nested}, "d": 1, "d": "null", "e": -0E+1'
+    properties = f'"a": "\uffff12", "b": "12~", "c": {nested}, "d": 1, "d": "null", "e": -0E+1'
     folder = land(tmp_path, ['{"features": [{"properties": {' + properties + "}}]}"])
     assert tuples(read_feed(spark, folder, "geojson")) == [
-        ("￿12", "12~", nested, "null", "-0E+1", 1)
+        ("\uffff12", "12~", nested, "null", "-0E+1", 1)
     ]
 
 

@@ -164,7 +164,8 @@ def test_seasons_of_long_ago_shape_the_forecast(spark, tmp_path):
 
     rows = [row for week in range(-52, 0) for row in visits(week, 2)]
     rows += [row for week in range(-312, -260) for row in visits(week, 6 if week < -300 else 2)]
-    forecast = queries.forecast_weekly_visits(spark, write_tables(tmp_path, inspection_feed=feed(*rows)))
+    folder = write_tables(tmp_path, inspection_feed=feed(*rows))
+    forecast = queries.forecast_weekly_visits(spark, folder)
     assert fmean(value for (value,) in tuples(forecast.where("baseline = 2"), "forecast")) > 2.5
 
 
@@ -174,7 +175,8 @@ def test_failures_of_long_ago_teach_the_risk(spark, tmp_path):
         for number in range(40)
         for year in (2010, 2011)
     ]
-    risks = queries.predict_failed_visits(spark, write_tables(tmp_path, inspection_feed=feed(*rows)))
+    folder = write_tables(tmp_path, inspection_feed=feed(*rows))
+    risks = queries.predict_failed_visits(spark, folder)
     assert {(failed, round(risk)) for failed, risk in tuples(risks, "past_failed", "risk")} == {
         (0, 0),
         (2, 1),

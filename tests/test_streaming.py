@@ -170,7 +170,8 @@ def test_the_work_of_an_increment_does_not_grow_with_history(
     monkeypatch.setattr(queries, "stream_table", partial(stream_table, increment_bytes=1))
     folder, start = write_tables(tmp_path / "tables"), utc("2025-08-01")
     for step in range(8):
-        late, now = start + timedelta(hours=step), start + timedelta(weeks=9 + step // 4, hours=step)
+        late = start + timedelta(hours=step)
+        now = late + timedelta(weeks=9 + step // 4)
         searches = [
             {"request_id": 2 * step + n, "visitor_id": 1, "typed_at": at, "q": "a"}
             for n, at in enumerate([late, now])

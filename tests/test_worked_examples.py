@@ -209,7 +209,11 @@ case(
     "place_history",
     [row("some time ago", "", "Café"), row(name="CAFE", text="Mice"), row(name="Cafe"), row()],
     "line_no src_seq line",
-    [(1, 2, "• 2025-06-01 — Pass — Mice"), (2, 3, "• 2025-06-01 — Pass"), (3, 1, "• some time  — —")],
+    [
+        (1, 2, "• 2025-06-01 — Pass — Mice"),
+        (2, 3, "• 2025-06-01 — Pass"),
+        (3, 1, "• some time  — —"),
+    ],
     history_requests=[{"place_name": "cafÉ", "place_address": "1 MAIN ST"}] * 2,
 )
 case(
@@ -241,7 +245,10 @@ case(
 )
 case(
     "result_label_audit",
-    [row(outcome=text) for text in ("Conditional Pass", "Health hazard", "Failed to pass", "", None)],
+    [
+        row(outcome=text)
+        for text in ("Conditional Pass", "Health hazard", "Failed to pass", "", None)
+    ],
     "*",
     [
         ("Conditional Pass", 1, CONDITIONAL, "ok", False),
@@ -285,7 +292,8 @@ case(
     ],
     "row_count usual_rows volume",
     [(rows, None, "usual") for rows in (2, 3, 1, 1)]
-    + [*[(0, None, "missing")] * 3, (1, 2, "usual"), (1, 3, "low"), (2, 1, "usual"), (3, 1, "high")],
+    + [(0, None, "missing")] * 3
+    + [(1, 2, "usual"), (1, 3, "low"), (2, 1, "usual"), (3, 1, "high")],
 )
 case(
     "resent_files",
