@@ -267,9 +267,10 @@ def _tile_pairs(sets: DataFrame, seats: DataFrame, within: DataFrame) -> DataFra
     rest = F.col("tiles") - strays + 1
     last_partner = F.when(own < strays, F.col("tiles")).otherwise(strays - 1)
     pair = F.least(own, other) * (F.col("tiles") + 1) + F.greatest(own, other)
+    in_split_band = sets.where(F.exists("seats", lambda seat: seat.tiles > 1)).drop("seats")
     return (
         lookup_join(members, unsettled, _BAND, spread_by="node")
-        .join(sets.drop("seats"), "node")
+        .join(in_split_band, "node")
         .withColumn("own", F.when(is_stray, _tile_of(strays)).otherwise(strays + _tile_of(rest)))
         .groupBy(*_BAND, "tiles", "stray_tiles", "own")
         .agg(F.collect_list(F.struct("group", "shingles")).alias("members"))
