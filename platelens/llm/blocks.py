@@ -29,7 +29,9 @@ def per_block(work: BlockWork, result_type: str, *columns: Column) -> Column:
     return per_block_after(lambda: work, result_type, *columns)
 
 
-def per_block_after(prepare: Callable[[], BlockWork], result_type: str, *columns: Column) -> Column:
+def per_block_after(
+    prepare: Callable[[], BlockWork], result_type: str, *columns: Column, limit: int = BLOCK_BYTES
+) -> Column:
     """``per_block`` for work that each task sets up once, and lets go of when it ends."""
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -39,7 +41,7 @@ def per_block_after(prepare: Callable[[], BlockWork], result_type: str, *columns
             pa.default_memory_pool().release_unused()
             pa.system_memory_pool().release_unused()
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in block_slices(arrays[0]):
+            for part in block_slices(arrays[0], limit):
                 yield work(*(array[part] for array in arrays))
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.

@@ -3,8 +3,7 @@
 The model is compiled once and travels with the job, so only the submitting machine needs its file.
 """
 
-from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,9 @@ from platelens.llm.transducer import PieceTransducer
 # Python escapes each byte that is not UTF-8 as a surrogate; SentencePiece shows each as U+FFFD.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
+# Remembered words are hashed once per block, so larger blocks trade memory for time.
+_BLOCK_BYTES = 2 << 20
+
 _compile = lru_cache(maxsize=2)(PieceTransducer)
 
 
@@ -27,14 +29,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     Texts are encoded whole, without start or end marks. Null gives null, and an empty text no ids.
     """
     model = _compile(Path(model_path).read_bytes())
-    return blocks.per_block_after(lambda: partial(_encode, model.encoder()), "array<int>", text)
-
-
-def _encode(encoder: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
-    paths = [encoder(text or "") for text in texts.to_pylist()]
-    offsets = pa.array(blocks.offsets_of([len(path) // 4 for path in paths]), pa.int32())
-    ids = np.frombuffer(b"".join(paths), np.int32)
-    return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
+    return blocks.per_block_after(model.encoder, "array<int>", text, limit=_BLOCK_BYTES)
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -45,6 +40,32 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     U+2581 itself comes back with a space there.
     """
     model = _compile(Path(model_path).read_bytes())
+    return blocks.per_block(_decoder(model), "string", ids)
+
+
+def encode_and_verify(text: Column, model_path: str) -> Column:
+    """A struct of ``encode_pieces``' ``ids`` and ``round_trip``: whether they decode to the text.
+
+    The ids are decoded where they are made, which spares them a second trip to a worker. A null
+    text has null ids and makes the round trip.
+    """
+    model = _compile(Path(model_path).read_bytes())
+
+    def prepare() -> blocks.BlockWork:
+        encode, decode = model.encoder(), _decoder(model)
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            is_same = pc.equal(decode(ids), texts).fill_null(True)
+            return blocks.struct_of(ids=ids, round_trip=is_same)
+
+        return both_ways
+
+    fields = "ids array<int>, round_trip boolean"
+    return blocks.per_block_after(prepare, fields, text, limit=_BLOCK_BYTES)
+
+
+def _decoder(model: PieceTransducer) -> blocks.BlockWork:
     surfaces, unknown = pa.array(model.surfaces, pa.binary()), model.unknown
     is_visible = pc.binary_length(surfaces).to_numpy() > 0
     has_prefix = np.array(model.starts_word) & model.adds_prefix
@@ -60,7 +81,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
         texts = [_as_text(data[skip:]) for data, skip in zip(joined, skipped)]
         return pc.if_else(rows.is_null(), None, pa.array(texts, pa.string()))
 
-    return blocks.per_block(decode, "string", ids)
+    return decode
 
 
 def _as_text(data: bytes) -> str:

@@ -9,7 +9,7 @@ from platelens.llm.decontamination import find_leaks
 from platelens.llm.documents import whole_text
 from platelens.llm.inner_products import quantize, top_inner_products
 from platelens.llm.jaccard import jaccard_groups
-from platelens.llm.pieces import decode_pieces, encode_pieces
+from platelens.llm.pieces import encode_and_verify
 from platelens.llm.quality import LineModel, fit_quality, score_quality
 from platelens.llm.repeats import remove_repeats
 from platelens.llm.secrets import scan_secrets
@@ -65,12 +65,9 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     documents = read_corpus_table(spark, data_dir, "documents")
-    encoded = documents.withColumn("ids", encode_pieces(F.col("text"), model))
-    round_trip = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
-    n_tokens = F.zeroifnull(F.array_size("ids")).cast("long")
-    return encoded.select(
-        "doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip")
-    )
+    encoded = documents.select("doc_id", encode_and_verify(F.col("text"), model).alias("pieces"))
+    n_tokens = F.zeroifnull(F.array_size("pieces.ids")).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "pieces.*")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

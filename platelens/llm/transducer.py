@@ -1,26 +1,32 @@
-"""A SentencePiece model as a weighted finite-state transducer from characters to piece ids.
+"""A SentencePiece model as a weighted finite-state transducer from UTF-8 bytes to piece ids.
 
 The machine is the composition of
 
-- the *normaliser*, which marks spaces and the start of the text;
+- the *normaliser*, which unifies spaces and marks the start of the text;
 - the *lexicon*, a trie of the pieces whose final arcs emit an id and return to the root, with a
-  *byte fallback* arc for any character that is not a piece;
+  costly *byte fallback* arc for every byte;
 - for a BPE model, a *filter* whose state is the last piece. A sequence of pieces is BPE's own
   exactly if every two neighbours in it are, so any other step has infinite weight.
 
 Weights are in the tropical semiring: they add along a path, and the least total wins. A piece of a
-unigram model weighs its negative log probability, and a piece of a BPE model weighs 1.
+unigram model weighs its negative log probability; in a BPE model only the fallback and the filter
+have weight.
+
+Every path is back at the root between two bytes that no piece joins. Texts are cut there, and the
+parts that are new in a block of texts are composed with the machine side by side, as arrays.
 """
 
-import re
-import string
 import struct
-import sys
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import pairwise
-from math import inf
+from collections.abc import Iterator
+from itertools import count, pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from platelens.llm import blocks
+from platelens.llm.merge_filter import MergeFilter, PairTest
 
 SPACE = "\u2581"
 
@@ -34,10 +40,10 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 _UNKNOWN_PENALTY = 10
 _UNKNOWN_SURFACE = " \u2047 "
 
-_FINAL = ""
-_NO_PIECE = -1
-_REMEMBERED_WORDS = 170_000
-_REMEMBERED_PAIRS = 80_000
+_NEVER_IN_UTF8 = 0xFF
+_CONTINUATION_BYTES = range(0x80, 0xC0)
+_STARTS_AT_ONCE = 1 << 15
+_REMEMBERED_BYTES = 8 << 20
 
 
 class PieceTransducer:
@@ -68,103 +74,153 @@ class PieceTransducer:
         self.starts_word = [text.startswith(SPACE) for text in texts]
         self.unknown = kinds.index(_UNKNOWN)
         self._squeezes = bool(normaliser.get(_SQUEEZE_SPACES, True))
-        self._bytes = {self.surfaces[n][0]: n for n, kind in enumerate(kinds) if kind == _BYTE}
 
-        pieces = {texts[n]: n for n, kind in enumerate(kinds) if kind == _NORMAL}
-        self._cost = {text: costs[piece] for text, piece in pieces.items()}
-        self._fallback_weight = max(self._cost.values(), default=0) + _UNKNOWN_PENALTY
-        self._parts = _independent_parts(pieces)
-        self._merges = {}
+        spellings = [text.replace(SPACE, " ") for text in texts]
+        pieces = {spellings[n]: n for n, kind in enumerate(kinds) if kind == _NORMAL}
+        fallback_weight = max((costs[n] for n in pieces.values()), default=0) + _UNKNOWN_PENALTY
+        self._filter = None
         if trainer.get(_MODEL_TYPE) == _BPE:
-            self._merges = {piece: self._merge_steps(text) for text, piece in pieces.items()}
-            pieces = {text: n for text, n in pieces.items() if self._merges[n][-1][1] == text}
-            costs, self._fallback_weight = [1] * len(texts), 1
-        self._root = {}
-        for text, piece in pieces.items():
-            state = self._root
-            for character in text:
-                state = state.setdefault(character, {})
-            state[_FINAL] = piece, costs[piece]
-
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its ids as 32-bit integers, which remembers recent words."""
-        may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
-
-        @lru_cache(_REMEMBERED_WORDS)
-        def path(part: str) -> bytes:
-            ids = self._shortest_path(part, may_follow)
-            return struct.pack(f"{len(ids)}i", *ids)
-
-        return lambda text: b"".join(map(path, self._parts.findall(self._normalise(text))))
-
-    def _normalise(self, text: str) -> str:
+            self._filter = MergeFilter(pieces, costs)
+            pieces = {text: n for text, n in pieces.items() if self._filter.is_reachable[n]}
+            costs, fallback_weight = [0] * len(texts), 1
+
+        byte_ids = {self.surfaces[n][0]: n for n, kind in enumerate(kinds) if kind == _BYTE}
+        outputs = {text.encode(): (n, costs[n]) for text, n in pieces.items()}
+        for byte in range(256):
+            weight = 0 if byte in _CONTINUATION_BYTES else fallback_weight
+            outputs.setdefault(bytes([byte]), (byte_ids.get(byte, self.unknown), weight))
+        self._lexicon = _Lexicon(outputs)
+        self._emits_unknown = len(byte_ids) < 256
+
+    def encoder(self) -> blocks.BlockWork:
+        """A function from texts to the lists of their ids, which remembers recent parts' paths."""
+        may_follow = self._filter and self._filter.remembering()
+        known, solved = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+        def encode(texts: pa.Array) -> pa.Array:
+            nonlocal known, solved
+            if known.nbytes > _REMEMBERED_BYTES:
+                known, solved = known[:0], solved[:0]
+            parts, first_parts = self._lexicon.independent_parts(self._normalise(texts))
+            coded = pa.concat_arrays([known, parts]).dictionary_encode()
+            new, codes = coded.dictionary[len(known) :], coded.indices[len(known) :]
+            known = coded.dictionary
+            solved = pa.concat_arrays([solved, self._shortest_paths(new, may_follow)])
+            paths = solved.take(codes)
+            ids, bounds = paths.flatten().to_numpy(), paths.offsets.to_numpy()[first_parts]
+            if self._emits_unknown:
+                ids, bounds = self._join_unknowns(ids, bounds)
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=texts.is_null())
+
+        return encode
+
+    def _normalise(self, texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string()).fill_null("")
         if self._squeezes:
-            text = re.sub(" +", " ", text.lstrip(" ")).rstrip(" " + SPACE)
-        return (SPACE if text and self.adds_prefix else "") + text.replace(" ", SPACE)
+            texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), " +", " ")
+            texts = pc.utf8_rtrim(texts, " " + SPACE)
+        prefix = pc.if_else(pc.not_equal(texts, ""), " " if self.adds_prefix else "", "")
+        return pc.binary_join_element_wise(prefix, pc.replace_substring(texts, SPACE, " "), "")
 
-    def _shortest_path(self, text: str, may_follow: Callable[[int, int], bool]) -> list[int]:
-        """Compose the machine with a text on the fly, settling each position by its best arc.
+    def _shortest_paths(self, parts: pa.Array, may_follow: PairTest | None) -> pa.ListArray:
+        """The ids on each part's best path, found by relaxing its arcs from the left.
 
-        Positions are settled from the left. The filter leaves only one path to each, so under it
-        the search may as well go depth first.
+        The filter leaves one best path to a position, so that path's last piece is its state.
         """
-        size, direction = len(text), -1 if self._merges else 1
-        arrival, arcs = {0: (0, _NO_PIECE)}, []
-        at = distance = 0
-        while at < size:
-            state, end = self._root.get(text[at], ()), at + 1
-            if _FINAL not in state:
-                heappush(arcs, (direction * end, distance + self._fallback_weight, at, _NO_PIECE))
-            while state:
-                if _FINAL in state:
-                    piece, weight = state[_FINAL]
-                    heappush(arcs, (direction * end, distance + weight, at, piece))
-                state = end < size and state.get(text[end])
-                end += 1
-            while at in arrival:
-                order, distance, start, piece = heappop(arcs)
-                if may_follow(arrival[start][1], piece):
-                    at = direction * order
-            arrival[at] = start, piece
-
-        backwards = []
-        while size:
-            size, piece = arrival[size]
-            if piece != _NO_PIECE:
-                backwards.append(piece)
-            elif self._bytes:
-                backwards += [self._bytes[byte] for byte in reversed(text[size].encode())]
-            elif backwards[-1:] != [self.unknown]:
-                backwards.append(self.unknown)
-        return backwards[::-1]
-
-    def _merge_steps(self, text: str) -> list[tuple[float, str, str]]:
-        """BPE on a piece alone: each merge's cost, with the first and last symbol before it."""
-        symbols, steps = list(text), []
-        while True:
-            costs = [self._cost.get(left + right, inf) for left, right in pairwise(symbols)]
-            steps.append((min(costs, default=inf), symbols[0], symbols[-1]))
-            if steps[-1][0] == inf:
-                return steps
-            at = costs.index(steps[-1][0])
-            symbols[at : at + 2] = [sys.intern(symbols[at] + symbols[at + 1])]
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        """The filter's arc: whether BPE builds both pieces without merging across their border."""
-        if left not in self._merges or right not in self._merges:
-            return True
-        lefts, rights = iter(self._merges[left]), iter(self._merges[right])
-        (left_cost, _, before), (right_cost, after, _) = next(lefts), next(rights)
-        while True:
-            across = self._cost.get(before + after, inf)
-            if across < left_cost and across <= right_cost:
-                return False
-            if left_cost == right_cost == inf:
-                return True
-            if left_cost <= right_cost:
-                left_cost, _, before = next(lefts)
-            else:
-                right_cost, after, _ = next(rights)
+        data, bounds = blocks.raw_bytes(parts)
+        data, sizes = np.insert(data, bounds[1:], _NEVER_IN_UTF8), np.diff(bounds)
+        bounds = blocks.offsets_of(sizes + 1)
+        distance = np.full(len(data), np.inf)
+        distance[bounds[:-1]] = 0
+        origin, last = np.full(len(data), -1, np.int32), np.full(len(data), self.unknown, np.int32)
+        for start, end, piece, weight in self._lexicon.arcs_by_offset(data, bounds[:-1], sizes):
+            total = distance[start] + weight
+            is_better = total < distance[end]
+            if may_follow:
+                is_better &= may_follow(last[start], piece)
+            (better,) = is_better.nonzero()
+            end = end[better]
+            distance[end], origin[end], last[end] = total[better], start[better], piece[better]
+
+        is_on_path, at = np.zeros(len(data), bool), bounds[1:] - 1
+        while len(at := at[origin[at] >= 0]):
+            is_on_path[at], at = True, origin[at]
+        ends = np.flatnonzero(is_on_path)
+        return blocks.lists_of(last[ends], np.diff(np.searchsorted(ends, bounds)))
+
+    def _join_unknowns(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Without byte pieces, a run of unknown characters in a text is one unknown piece."""
+        is_known = np.append(ids != self.unknown, True)
+        is_kept = is_known | np.roll(is_known, 1)
+        is_kept[bounds] = True
+        return ids[is_kept[:-1]], blocks.offsets_of(is_kept)[bounds]
+
+
+class _Lexicon:
+    """A trie of byte strings, each of which has an id and a weight. State 0 is its root."""
+
+    def __init__(self, outputs: dict[bytes, tuple[int, float]]):
+        arcs, finals = {}, {}
+        for spelling, output in outputs.items():
+            state = 0
+            for byte in spelling:
+                state = arcs.setdefault(state << 8 | byte, len(arcs) + 1)
+            finals[state] = output
+        self._arcs = pd.Index(list(arcs))
+        self._piece, self._weight = np.full(len(arcs) + 1, -1, np.int32), np.zeros(len(arcs) + 1)
+        self._piece[list(finals)], self._weight[list(finals)] = zip(*finals.values())
+
+        may_cut = np.ones((256, 256), bool)
+        may_cut[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for spelling in outputs for pair in pairwise(spelling)}:
+            may_cut[pair] = False
+        self._may_cut = may_cut.ravel()
+
+    def independent_parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut wherever no piece crosses, and the parts at which they start and end."""
+        data, bounds = blocks.raw_bytes(texts)
+        is_cut = np.empty(len(data) + 1, bool)
+        is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return parts, np.searchsorted(cuts, bounds)
+
+    def arcs_by_offset(
+        self, data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[list[np.ndarray]]:
+        """The start, end, id and weight of each match in some parts, an offset in them at a time.
+
+        No two arcs that come together have the same end.
+        """
+        longest_first = firsts[np.argsort(-sizes, kind="stable")]
+        # Starts are numbered by offset, and within one offset by part.
+        numbered = blocks.offsets_of(len(sizes) - np.cumsum(np.bincount(sizes)))
+        for low in range(0, numbered[-1], _STARTS_AT_ONCE):
+            number = np.arange(low, min(low + _STARTS_AT_ONCE, numbered[-1]))
+            offset = np.searchsorted(numbered, number, "right") - 1
+            starts = longest_first[number - numbered[offset]] + offset
+            row, end, state = self._matches(data, starts)
+            arcs = starts[row], end, self._piece[state], self._weight[state]
+            steps = np.flatnonzero(np.diff(offset[row])) + 1
+            for first, after in pairwise([0, *steps.tolist(), len(row)]):
+                yield [values[first:after] for values in arcs]
+
+    def _matches(self, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """Walk the trie from all starts: each final state's start number, end and state."""
+        row, state, found = np.arange(len(starts)), np.zeros(len(starts), np.int64), []
+        for depth in count():
+            at = starts[row] + depth
+            state = self._arcs.get_indexer(state << 8 | data[at]) + 1
+            (final,) = (self._piece[state] >= 0).nonzero()
+            found.append((row[final], at[final] + 1, state[final]))
+            (alive,) = (state > 0).nonzero()
+            row, state = row[alive], state[alive]
+            if not len(row):
+                columns = [np.concatenate(column) for column in zip(*found)]
+                order = np.argsort(columns[0], kind="stable")
+                return [column[order] for column in columns]
 
 
 def _surface(text: str, kind: int) -> bytes:
@@ -173,18 +229,6 @@ def _surface(text: str, kind: int) -> bytes:
     return {_UNKNOWN: _UNKNOWN_SURFACE, _CONTROL: ""}.get(kind, text).replace(SPACE, " ").encode()
 
 
-def _independent_parts(pieces: dict[str, int]) -> re.Pattern:
-    """Cut a text where every path returns to the root: between letters, other signs and spaces."""
-    bodies = [set(piece.lstrip(SPACE)) for piece in pieces]
-    if any(SPACE in body for body in bodies):
-        return re.compile(".+", re.DOTALL)
-    letters = set(string.ascii_letters)
-    while joined := set().union(*(body for body in bodies if body & letters)) - letters:
-        letters |= joined
-    listed = re.escape("".join(sorted(letters)))
-    return re.compile(f"{SPACE}*+(?:[{listed}]+|[^{listed}{SPACE}]+)|{SPACE}+")
-
-
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer message."""
     at = 0

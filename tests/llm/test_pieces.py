@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from platelens.llm import queries
-from platelens.llm.pieces import decode_pieces, encode_pieces
+from platelens.llm import queries, transducer
+from platelens.llm.pieces import decode_pieces, encode_and_verify, encode_pieces
 from platelens.llm.transducer import PieceTransducer
 from tests.llm.corpus import documents, table
 from tests.support import load, tuples
@@ -28,8 +28,11 @@ def library(model_path):
 
 def assert_same_ids(model, texts):
     encode, library = PieceTransducer(model).encoder(), SentencePieceProcessor(model_proto=model)
-    for text in texts:
-        assert memoryview(encode(text)).cast("i").tolist() == library.encode(text), repr(text)
+    texts = list(texts)
+    for block in (texts[::2], texts[1::2], [""], []):
+        found = encode(pa.array(block, pa.string())).to_pylist()
+        for text, ids in zip(block, found, strict=True):
+            assert ids == library.encode(text), repr(text)
 
 
 def field(number, value):
@@ -62,6 +65,23 @@ def test_a_unigram_model_takes_its_likeliest_path():
     assert_same_ids(model, ("".join(draw.choices("aabb  z", k=n % 30)) for n in range(2000)))
 
 
+def test_ids_do_not_depend_on_what_is_remembered_or_searched_at_once(model_path, monkeypatch):
+    monkeypatch.setattr(transducer, "_REMEMBERED_BYTES", 0)
+    monkeypatch.setattr(transducer, "_STARTS_AT_ONCE", 7)
+    texts = ["naïve café", "the naïve reader", "", "日本語 and 🫠", "the the the", "=" * 99]
+    assert_same_ids(Path(model_path).read_bytes(), texts)
+
+
+def test_only_a_text_with_the_space_mark_fails_its_round_trip(spark, model_path, library):
+    texts = [None, "", " two  spaces ", "é🫠\0", "a▁b"]
+    given = documents(spark, list(enumerate(texts)))
+    verified = given.select("doc_id", encode_and_verify(F.col("text"), model_path).alias("pieces"))
+    assert sorted(tuples(verified.select("doc_id", "pieces.*"))) == [
+        (n, None if text is None else library.encode(text), text != "a▁b")
+        for n, text in enumerate(texts)
+    ]
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     with pytest.raises(ValueError, match="character map"):
         PieceTransducer(piece("<unk>", kind=2) + field(3, field(2, b"rules")))
