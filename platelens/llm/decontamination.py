@@ -14,6 +14,7 @@ shingles by weight.
 """
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,7 +164,6 @@ def _windows(segments: DataFrame, lightest: dict, width: int, threshold: float)
     shingles_end = end - width + 1
     last_start = F.least(F.lit(max(lightest) - 1), F.size("hits") - width)
     weights, tallies = F.col("weights"), F.col("tallies")
-    tally = F.zip_with(tallies[end], tallies[start], lambda after, before: after - before)
     return (
         compute_once(
             segments,
@@ -173,7 +173,8 @@ def _windows(segments: DataFrame, lightest: dict, width: int, threshold: float)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .select("*", F.inline(listed))
         .where((weights[shingles_end] - weights[start]) / F.col("lightest") >= threshold)
-        .transform(compute_once, fingerprint=_fingerprint(tally))
+        .transform(compute_once, before=tallies[start], after=tallies[end])
+        .transform(compute_once, fingerprint=_fingerprint(F.col("before"), F.col("after")))
         .select(
             *KEY,
             "doc_id",
@@ -216,7 +217,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
 
 def simhash(words: Column) -> Column:
     """The 60-bit SimHash of an array of words. A word has a vote per letter, up to eight."""
-    return _fingerprint(F.aggregate(words, _no_votes(), _add_votes))
+    return F.aggregate(words, _no_votes(), _add_votes, lambda last: _fingerprint(_no_votes(), last))
 
 
 def _no_votes() -> Column:
@@ -231,15 +232,17 @@ def _add_votes(tally: Column, word: Column) -> Column:
     return F.transform(tally, add)
 
 
-def _fingerprint(tally: Column) -> Column:
-    """One bit per lane: whether its sum is positive, so that the bias carries into its top bit."""
+def _fingerprint(before: Column, after: Column) -> Column:
+    """One bit per lane: whether it rose between two tallies, so that the bias carries to its top.
+
+    The lanes are spelled out. An array function would end the generated code here, and every
+    window would leave it as a row with a copy of all its segment's tallies.
+    """
     top = _LANE_BITS - 1
     bias = ((1 << top) - 1) * _LANE_ONES
-    return F.aggregate(
-        tally,
-        F.lit(0).cast("long"),
-        lambda bits, lanes: 2 * bits + F.shiftright(lanes + bias, top).bitwiseAND(_LANE_ONES),
-    )
+    biased = (after[at] - before[at] + bias for at in range(_LANE_BITS))
+    signs = (F.shiftright(lanes, top).bitwiseAND(_LANE_ONES) for lanes in biased)
+    return reduce(lambda bits, sign: 2 * bits + sign, signs)
 
 
 def _words() -> Column:
