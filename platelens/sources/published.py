@@ -66,7 +66,8 @@ def published_records(files: DataFrame) -> DataFrame:
     files = _with_layout(_split(files), "header")
     records = files.select("*", F.posexplode("records").alias("index", "record"))
     position = F.struct("file_id", (F.col("index").cast("long") + 1).alias("record_no"))
-    return coalesce_aliases(records.withColumn("src_seq", position))
+    records = records.select(position.alias("src_seq"), "positions", "width", "record")
+    return coalesce_aliases(compute_once(records, cells=csv_cells("record")))
 
 
 def read_published(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -82,13 +83,13 @@ def _with_layout(files: DataFrame, header: str) -> DataFrame:
 
 
 def coalesce_aliases(records: DataFrame) -> DataFrame:
-    """Each field as the first non-empty cell among its headers, chosen record by record."""
+    """Each field as the first non-empty of the ``cells`` under its headers, record by record."""
 
     def cell_under(header: str) -> Column:
         position = F.col("positions")[_KNOWN_HEADERS.index(header)]
         return non_empty(F.get("cells", position.cast("int")))
 
-    return compute_once(records, cells=csv_cells("record")).select(
+    return records.select(
         "src_seq",
         *(
             F.coalesce(*map(cell_under, headers), F.lit("")).alias(field)
