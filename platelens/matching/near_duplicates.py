@@ -1,6 +1,7 @@
 """Place keys that nearly match, found by MinHash banding and confirmed exactly."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from platelens.functions.text import character_runs, jaccard
 from platelens.lookup.places import with_place_key
 from platelens.plans.joins import candidate_pairs, lookup_join
+from platelens.plans.ranking import number_rows
 from platelens.plans.staging import Measured, compute_once, materialize, measure, spread
 
 CROWDED_BUCKET = 128
 
+# Buckets are dealt into lanes of about this many eight-byte entries, each sorted by one task.
+LANE_ENTRIES = 1 << 19
+
 # Two branches of one chain share about this much, and a key may meet this many such per band.
 _RELATED_SIMILARITY = 0.35
 _RELATED_PER_BAND = 16
@@ -41,14 +46,12 @@ def near_duplicate_places(
 ) -> DataFrame:
     """The pairs of place keys whose sets of trigrams have at least this Jaccard similarity."""
     keys = with_place_key(rows.select("name", "address").distinct()).select("place_key").distinct()
-    keys = measure(keys.where(F.length("place_key") >= 3).withColumn("id", F.xxhash64("place_key")))
+    keys = measure(number_rows(keys.where(F.length("place_key") >= 3), ["place_key"], "id"))
     hashes, bands = band_shape(keys.rows, threshold, miss_rate)
-    buckets = materialize(_buckets(spread(keys, "id"), hashes, bands))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(lookup_join(buckets, sizes, ["bucket"], spread_by="id"))
-    shared = _split_crowded(shared, keys, threshold, crowded_bucket)
+    # Near duplicates meet in many bands, and buckets with the same members count only once.
+    shared = materialize(_shared_buckets(keys, hashes, bands).distinct())
 
-    pairs = candidate_pairs(shared, "bucket", "id").drop("bucket")
+    pairs = _pairs_within(shared, keys, threshold, crowded_bucket)
     pairs = spread(measure(pairs.distinct()), "id_a", "id_b")
     for own, other in ("ab", "ba"):
         named = keys.renamed(f"text_{own}", f"id_{own}")
@@ -62,41 +65,79 @@ def near_duplicate_places(
     )
 
 
-def _buckets(keys: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """Each key's bucket in each band: the least of its trigrams under each of the band's orders.
+def _shared_buckets(keys: Measured, hashes: int, bands: int) -> DataFrame:
+    """The rising ``ids`` in each bucket of more than one key. The keys are numbered from 1.
+
+    A key's bucket in a band is the least of its trigrams under each of the band's orders. An order
+    is a multiplication by an odd number modulo 2 ** 64. There are hundreds of them, and NumPy
+    applies each to a whole batch of keys at once.
 
-    An order is a multiplication by an odd number modulo 2 ** 64. There are hundreds of them, and
-    NumPy applies each to a whole batch of keys at once.
+    Nearly all buckets hold one key, so they are shuffled once, in arrays, and never stored. An
+    entry has the bucket's hash in its high bits and the key's id in the others. Two buckets that
+    this confuses only add candidates.
     """
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype="uint64") | 1
-
-    @F.arrow_udf("array<bigint>")
-    def min_hashes(trigram_sets: pa.Array) -> pa.Array:
-        values = trigram_sets.flatten().to_numpy().view("uint64")
-        sizes = trigram_sets.value_lengths().to_numpy()
-        starts = sizes.cumsum() - sizes
-        buckets = [
-            sum(np.minimum.reduceat(values * multiplier, starts) for multiplier in band)
-            for band in multipliers
-        ]
-        per_key = np.column_stack(buckets).view("int64").ravel()
-        return pa.FixedSizeListArray.from_arrays(per_key, bands).cast(pa.list_(pa.int64()))
+    lanes = keys.rows * bands // LANE_ENTRIES + 1
+    id_bits = keys.rows.bit_length()
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["trigrams"].flatten().to_numpy().view("uint64")
+            sizes = batch["trigrams"].value_lengths().to_numpy()
+            starts = sizes.cumsum() - sizes
+            per_band = [
+                sum(np.minimum.reduceat(values * multiplier, starts) for multiplier in band)
+                for band in multipliers
+            ]
+            buckets = np.stack(per_band).view("int64")
+            entries = ((buckets >> id_bits << id_bits) | batch["id"].to_numpy()).ravel()
+            lane = buckets.ravel() % lanes
+            order = lane.argsort()
+            used, firsts = np.unique(lane[order], return_index=True)
+            packed = pa.ListArray.from_arrays(np.append(firsts, len(order)), entries[order])
+            yield pa.record_batch({"lane": used, "entries": packed})
+
+    def shared(lane: pa.Table) -> pa.Table:
+        entries = np.sort(lane["entries"].combine_chunks().flatten().to_numpy())
+        sizes = np.unique(entries >> id_bits, return_counts=True)[1]
+        ids = entries[np.repeat(sizes > 1, sizes)] & ((1 << id_bits) - 1)
+        bounds = np.append(0, sizes[sizes > 1].cumsum())
+        return pa.table({"ids": pa.ListArray.from_arrays(bounds, ids)})
 
     trigrams = F.transform(character_runs("place_key", 3), lambda trigram: F.xxhash64(trigram))
-    return keys.select("id", F.explode(min_hashes(trigrams)).alias("bucket"))
+    return (
+        spread(keys, "id")
+        .select("id", trigrams.alias("trigrams"))
+        .mapInArrow(dealt, "lane long, entries array<long>")
+        .groupBy("lane")
+        .applyInArrow(shared, "ids array<long>")
+    )
 
 
-def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit: int) -> DataFrame:
-    """Split each bucket of more than ``limit`` keys by its rarest trigrams, losing no true pair.
+def _pairs_within(buckets: DataFrame, keys: Measured, threshold: float, limit: int) -> DataFrame:
+    """Candidates as ``id_a`` below ``id_b``. Buckets over ``limit`` keys are split first."""
+    is_crowded = F.size("ids") > limit
+    later = F.slice("ids", F.col("index") + 2, F.size("ids"))
+    pairs = (
+        buckets.where(~is_crowded)
+        .select("ids", F.posexplode("ids").alias("index", "id_a"))
+        .select("id_a", F.explode(later).alias("id_b"))
+    )
+    crowded = buckets.where(is_crowded).withColumn("bucket", F.xxhash64("ids"))
+    if crowded.isEmpty():
+        return pairs
+    members = spread(measure(crowded.select("bucket", F.explode("ids").alias("id"))), "id")
+    split = candidate_pairs(_split_crowded(members, keys, threshold), "bucket", "id")
+    return pairs.unionByName(split.drop("bucket"))
+
+
+def _split_crowded(crowded: DataFrame, keys: Measured, threshold: float) -> DataFrame:
+    """Split each bucket by its rarest trigrams, losing no true pair.
 
     A key can lack only a small share of a near duplicate's trigrams, so under any common order the
     two share one of their first few. What crowds a bucket, such as a chain's name, is commonest
     within it and comes last.
     """
-    crowded = buckets.where(F.col("size") > limit)
-    roomy = buckets.where(F.col("size") <= limit).select("id", "bucket")
-    if crowded.isEmpty():
-        return roomy
     members = lookup_join(crowded, keys, ["id"], spread_by="bucket").select(
         "id", "bucket", F.explode(character_runs("place_key", 3)).alias("trigram")
     )
@@ -110,4 +151,4 @@ def _split_crowded(buckets: DataFrame, keys: Measured, threshold: float, limit:
         .where("is_rare")
         .select("id", F.xxhash64("bucket", "trigram").alias("bucket"))
     )
-    return materialize(roomy.unionByName(split))
+    return materialize(split)

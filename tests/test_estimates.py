@@ -79,6 +79,22 @@ def test_splitting_the_buckets_of_a_chain_loses_no_pair(strained, tmp_path):
     assert split == check_near_duplicates(strained, folder, crowded_bucket=1000) != set()
 
 
+def test_buckets_are_not_stored_and_lanes_change_no_pair(
+    spark, tmp_path, stored_tables, monkeypatch
+):
+    draw = random.Random(8)
+    names = ["".join(draw.choices(string.ascii_lowercase, k=30)) for _ in range(300)]
+    rows = [feed_row(name, "1 St") for name in names]
+    rows += [feed_row(name, "1 Str") for name in names[:40]]
+    folder = write_tables(tmp_path, inspection_feed=feed(*rows))
+    found = check_near_duplicates(spark, folder)
+    assert len(found) == 40
+    assert max(table.count() for table in stored_tables) <= len(rows)
+
+    monkeypatch.setattr("platelens.matching.near_duplicates.LANE_ENTRIES", 20)
+    assert check_near_duplicates(spark, folder) == found
+
+
 @pytest.mark.parametrize("keys", [0, 10**4, 10**10])
 def test_bands_keep_their_recall_at_any_size(keys):
     hashes, bands = band_shape(keys, threshold=0.8, miss_rate=0.005)
