@@ -44,7 +44,9 @@ def venue_violations(features: DataFrame) -> DataFrame:
     for (path, expected), field in zip(_PROPERTY_TYPES.items(), values.schema):
         is_mistyped = F.lit(not isinstance(field.dataType, expected))
         rules[f"properties.{path}"] = F.when(is_mistyped | F.isnull(field.name), "invalid")
-    return values.select("premise_id", F.explode(_broken(rules)).alias("path", "problem"))
+    # Building the map of problems is slow, and sound venues need none.
+    faulty = values.where(F.coalesce(*rules.values()).isNotNull())
+    return faulty.select("premise_id", F.explode(_broken(rules)).alias("path", "problem"))
 
 
 def document_violations(documents: DataFrame) -> DataFrame:
